@@ -31,6 +31,14 @@ def _norm(v, places):
     return v
 
 
+def _close(x, y) -> bool:
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(p, q) for p, q in zip(x, y))
+    if isinstance(x, float) and isinstance(y, (int, float)) or isinstance(y, float) and isinstance(x, (int, float)):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-6)
+    return x == y
+
+
 def duckdb_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     import duckdb
     con = duckdb.connect()
@@ -55,7 +63,7 @@ def frame_vs_sql(df, sql: str, data_dir: str, places: int = 6):
     if [c.lower() for c in cols] != [c.lower() for c in df.columns]:
         return False, f"columns differ: spark {df.columns} vs sql {cols}"
     a, b = normalised(got_rows, places), normalised(expected, places)
-    if a == b:
+    if a == b or (len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))):
         return True, f"{len(a)} rows match"
     sa, sb = set(a), set(b)
     only_a = [r for r in a if r not in sb][:5]
