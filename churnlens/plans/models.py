@@ -13,7 +13,8 @@ from churnlens.operators import metrics as M
 from churnlens.operators import reports as R
 from churnlens.operators import resample as RS
 from churnlens.operators import trees as TR
-from churnlens.plans.accounts import current_accounts, table_path
+from churnlens.plans.accounts import current_accounts, table_path, with_current
+from churnlens.plans.reports import WITH_SEGMENTS_SQL
 from churnlens.schema import REPORT_RULES
 from churnlens.session import cut_lineage, run_dir
 from churnlens.sources import uploads as UP
@@ -267,3 +268,39 @@ SELECT upload_id, file_name, len(list_filter(r, lambda c: NOT list_contains(head
        CAST(len(list_filter(lines[2:], lambda l: l <> '')) AS BIGINT) AS n_rows
 FROM h, req
 """
+
+_MODEL_FEATURES_SQL = """
+, nodes AS (SELECT DISTINCT ON (tree_id, node_id) * FROM model_nodes WHERE model_id = (SELECT max(model_id) FROM model_nodes))
+, feats AS (SELECT DISTINCT feature FROM nodes WHERE feature IS NOT NULL)
+, cat AS (UNPIVOT (SELECT customerID, gender, MultipleLines, InternetService, OnlineSecurity, OnlineBackup, DeviceProtection,
+                          TechSupport, StreamingTV, StreamingMovies, Contract, PaymentMethod FROM seg)
+          ON COLUMNS(* EXCLUDE customerID) INTO NAME col VALUE val)
+, dummies AS (SELECT feature, split_part(feature, '_', 1) AS col, substr(feature, strpos(feature, '_') + 1) AS v
+              FROM feats WHERE strpos(feature, '_') > 0 AND NOT starts_with(feature, 'segment_'))
+, fv AS (
+  SELECT customerID, 'SeniorCitizen' AS feature, CAST(SeniorCitizen AS DOUBLE) AS value FROM seg
+  UNION ALL SELECT customerID, 'tenure', CAST(tenure AS DOUBLE) FROM seg
+  UNION ALL SELECT customerID, 'MonthlyCharges', CASE WHEN isnan(MonthlyCharges) THEN NULL ELSE MonthlyCharges END FROM seg
+  UNION ALL SELECT customerID, 'TotalCharges', TotalCharges FROM seg
+  UNION ALL SELECT customerID, 'Partner', CASE Partner WHEN 'Yes' THEN 1.0 WHEN 'No' THEN 0.0 END FROM seg
+  UNION ALL SELECT customerID, 'Dependents', CASE Dependents WHEN 'Yes' THEN 1.0 WHEN 'No' THEN 0.0 END FROM seg
+  UNION ALL SELECT customerID, 'PhoneService', CASE PhoneService WHEN 'Yes' THEN 1.0 WHEN 'No' THEN 0.0 END FROM seg
+  UNION ALL SELECT customerID, 'PaperlessBilling', CASE PaperlessBilling WHEN 'Yes' THEN 1.0 WHEN 'No' THEN 0.0 END FROM seg
+  UNION ALL SELECT customerID, 'segment_' || CAST(k AS VARCHAR), CASE WHEN segment = k THEN 1.0 ELSE 0.0 END
+            FROM seg, (SELECT unnest(range(4)) AS k)
+  UNION ALL SELECT s.customerID, d.feature, CASE WHEN c.val IS NOT NULL THEN 1.0 ELSE 0.0 END
+            FROM seg s CROSS JOIN dummies d LEFT JOIN cat c ON c.customerID = s.customerID AND c.col = d.col AND c.val = d.v)
+, walk AS (
+  SELECT s.customerID, t.tree_id, 0 AS node_id FROM seg s, (SELECT DISTINCT tree_id FROM nodes) t
+  UNION ALL
+  SELECT w.customerID, w.tree_id,
+         CASE WHEN coalesce(fv.value < n.threshold, n.missing_left) THEN n.left_child ELSE n.right_child END
+  FROM walk w JOIN nodes n ON n.tree_id = w.tree_id AND n.node_id = w.node_id AND n.feature IS NOT NULL
+  LEFT JOIN fv ON fv.customerID = w.customerID AND fv.feature = n.feature)
+"""
+
+SCORE_ACCOUNTS_WITH_MODEL_SQL = with_current(f", {WITH_SEGMENTS_SQL}" + _MODEL_FEATURES_SQL + """
+SELECT s.customerID, s.segment, s.risk_count, 1 / (1 + exp(-sum(n.leaf_value))) AS churn_prob
+FROM walk w JOIN nodes n ON n.tree_id = w.tree_id AND n.node_id = w.node_id AND n.feature IS NULL
+JOIN seg s ON s.customerID = w.customerID GROUP BY ALL
+""").replace("WITH current AS", "WITH RECURSIVE current AS", 1)
