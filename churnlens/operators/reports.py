@@ -21,14 +21,14 @@ from churnlens.operators.ordering import top_k_sum
 from churnlens.schema import Rules, Signal
 
 # Overlapping risk conditions of the overview page, in display order.
-FACTORS: list[tuple[str, Column]] = [
-    ("PaymentMethod = Electronic check", F.col("PaymentMethod") == "Electronic check"),
-    ("Contract = Month-to-month", F.col("Contract") == "Month-to-month"),
-    ("InternetService = Fiber optic", F.col("InternetService") == "Fiber optic"),
-    ("SeniorCitizen = 1", F.col("SeniorCitizen") == 1),
-    ("PaperlessBilling = Yes", F.col("PaperlessBilling") == "Yes"),
-    ("OnlineSecurity = No", F.col("OnlineSecurity") == "No"),
-    ("TechSupport = No", F.col("TechSupport") == "No"),
+FACTORS: list[tuple[str, str]] = [
+    ("PaymentMethod = Electronic check", "PaymentMethod = 'Electronic check'"),
+    ("Contract = Month-to-month", "Contract = 'Month-to-month'"),
+    ("InternetService = Fiber optic", "InternetService = 'Fiber optic'"),
+    ("SeniorCitizen = 1", "SeniorCitizen = 1"),
+    ("PaperlessBilling = Yes", "PaperlessBilling = 'Yes'"),
+    ("OnlineSecurity = No", "OnlineSecurity = 'No'"),
+    ("TechSupport = No", "TechSupport = 'No'"),
 ]
 
 # Attribute-value pairs compared between holders and non-holders.
@@ -115,11 +115,12 @@ def tenure_curve(accounts: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n"), _rate().alias("churn_rate")))
 
 
-def factor_rates(accounts: DataFrame, factors: Sequence[tuple[str, Column]] = FACTORS) -> DataFrame:
-    """Rate and count under overlapping conditions in one pass; rank 1 = highest rate."""
+def factor_rates(accounts: DataFrame, factors: Sequence[tuple[str, str]] = FACTORS) -> DataFrame:
+    """Rate and count under overlapping conditions (SQL predicates) in one pass;
+    rank 1 = highest rate, ties in the order given."""
     aggs = []
     for i, (_, cond) in enumerate(factors):
-        held = F.coalesce(cond, F.lit(False))
+        held = F.coalesce(F.expr(cond), F.lit(False))
         aggs += [F.count_if(held).alias(f"n{i}"), F.avg(F.when(held, F.col("label"))).alias(f"r{i}")]
     wide = accounts.agg(*aggs)
     stack = ", ".join(f"'{name}', {i}, n{i}, r{i}" for i, (name, _) in enumerate(factors))
