@@ -24,23 +24,24 @@ def _col(c) -> Column:
 
 def trimmed_text(c) -> Column:
     """No-break spaces read as spaces, then surrounding spaces removed."""
-    return F.trim(F.translate(_col(c), NBSP, " "))
+    return F.trim(F.replace(_col(c), F.lit(NBSP), F.lit(" ")))
 
 
 def canonical_text(c, domain: Sequence[str], collapse: bool = True) -> Column:
     """Trim and map a value case-insensitively onto its domain spelling.
 
+    One lookup in a literal map (lower-case text -> spelling) per value.
     Values outside the domain keep their trimmed text. With ``collapse``,
     the "No internet service" / "No phone service" placeholders become "No".
     """
     t = trimmed_text(c)
-    low = F.lower(t)
-    expr = None
+    pairs = []
     for value in domain:
         target = "No" if (collapse and value in COLLAPSE_TO_NO) else value
-        cond = low == F.lit(value.lower())
-        expr = F.when(cond, F.lit(target)) if expr is None else expr.when(cond, F.lit(target))
-    return expr.otherwise(t) if expr is not None else t
+        pairs += [F.lit(value.lower()), F.lit(target)]
+    if not pairs:
+        return t
+    return F.coalesce(F.try_element_at(F.create_map(*pairs), F.lower(t)), t)
 
 
 def parse_charges(c) -> Column:

@@ -34,15 +34,15 @@ def ordered_cumulative(df: DataFrame, order_col: str, sum_cols: Sequence[str] =
     ``order_col`` must be numeric; ``descending`` orders it from the largest.
     The result is exact; the buckets only decide how the work is spread.
     """
+    if not by:
+        grouped = ordered_cumulative(df.withColumn("_g0", F.lit(0)), order_col, sum_cols, ["_g0"],
+                                     descending, tiebreak, n_buckets, pos_col)
+        return grouped.drop("_g0")
     key = "_okey"
     base = df.withColumn(key, (-F.col(order_col) if descending else F.col(order_col)).cast("double"))
     bounds = _bucket_bounds(base, key, by, n_buckets)
-    if by:
-        base = base.join(bounds, list(by), "left")
-    else:
-        row = bounds.first()
-        arr = row["_bounds"] if row is not None and row["_bounds"] is not None else []
-        base = base.withColumn("_bounds", F.array(*[F.lit(float(b)) for b in arr]).cast("array<double>"))
+    # one row of bucket bounds per group: a small table, joined back on the group keys
+    base = base.join(F.broadcast(bounds) if len(by) == 1 and by[0] == "_g0" else bounds, list(by), "left")
     base = base.withColumn(
         "_bucket", F.size(F.filter(F.col("_bounds"), lambda b: b < F.col(key)))).drop("_bounds")
     groups = list(by) + ["_bucket"]
@@ -54,8 +54,6 @@ def ordered_cumulative(df: DataFrame, order_col: str, sum_cols: Sequence[str] =
         *groups,
         F.coalesce(F.sum("_bn").over(w_off), F.lit(0)).alias("_off__rows"),
         *[F.coalesce(F.sum(f"_bs_{c}").over(w_off), F.lit(0)).alias(f"_off_{c}") for c in sum_cols])
-    if not by:
-        offsets = F.broadcast(offsets)
     joined = base.join(offsets, groups, "left")
     order = [F.col(key)] + [F.col(c) for c in tiebreak]
     w_in = Window.partitionBy(*groups).orderBy(*order)

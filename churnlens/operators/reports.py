@@ -66,23 +66,23 @@ def with_segments(accounts: DataFrame, rules: Rules) -> DataFrame:
     })
 
 
-def charge_percentile(accounts: DataFrame, q: float = 0.7, col: str = "MonthlyCharges") -> float | None:
-    """Linearly interpolated percentile of a charge over all rows (nulls ignored).
+def charge_percentile(accounts: DataFrame, q: float = 0.7, col: str = "MonthlyCharges") -> Column:
+    """Linearly interpolated percentile of a charge over all rows (nulls ignored),
+    as a scalar subquery column, so it stays in the same plan as its use.
 
     Values are counted first (a partial aggregation), so the exact percentile
     runs over distinct values with their frequencies only.
     """
     hist = accounts.filter(F.col(col).isNotNull() & ~F.isnan(col)).groupBy(col).count()
-    row = hist.agg(F.percentile(F.col(col), F.lit(q), F.col("count")).alias("p")).first()
-    return None if row is None else row["p"]
+    return hist.agg(F.percentile(F.col(col), F.lit(q), F.col("count")).alias("p")).scalar()
 
 
 def high_charge_flag(accounts: DataFrame, q: float = 0.7) -> DataFrame:
     """customerID, threshold, high_charge ('High' at or above the percentile)."""
-    thr = charge_percentile(accounts, q)
-    t = F.lit(thr).cast("double")
-    flag = F.when(F.col("MonthlyCharges") >= t, F.lit("High")).otherwise(F.lit("Low"))
-    return accounts.select("customerID", t.alias("threshold"), flag.alias("high_charge"))
+    t = charge_percentile(accounts, q)
+    flag = F.when(F.col("MonthlyCharges") >= F.col("threshold"), F.lit("High")).otherwise(F.lit("Low"))
+    return accounts.select("customerID", "MonthlyCharges", t.alias("threshold")).select(
+        "customerID", "threshold", flag.alias("high_charge"))
 
 
 def enrich_scored(accounts: DataFrame, rules: Rules, prob: str = "churn_prob",
@@ -93,8 +93,7 @@ def enrich_scored(accounts: DataFrame, rules: Rules, prob: str = "churn_prob",
     The high-charge cut is the q-th percentile over all the given accounts,
     computed before any scope filter.
     """
-    thr = charge_percentile(accounts, q)
-    t = F.lit(thr).cast("double")
+    t = charge_percentile(accounts, q)
     return with_segments(accounts, rules).withColumns({
         "expected_loss": F.col("MonthlyCharges") * F.col(prob),
         "high_charge": F.when(F.col("MonthlyCharges") >= t, F.lit("High")).otherwise(F.lit("Low")),
