@@ -9,10 +9,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+# Local-mode fallback folders, one per Spark context.
+_LOCAL_DIRS: dict[int, str] = {}
 
 
 def build_session(app_name: str = "churnlens", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, checkpoint_dir: str | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the operators assume.
 
     AQE is enabled so shuffle partition counts and join strategies are
@@ -31,6 +33,8 @@ def build_session(app_name: str = "churnlens", master: str | None = None,
                .config("spark.ui.showConsoleProgress", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if checkpoint_dir:
+        builder = builder.config(CHECKPOINT_CONF, checkpoint_dir)
     return builder.getOrCreate()
 
 
@@ -38,8 +42,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     When the setting is absent and Spark runs in local mode, a fresh local
-    folder is created and recorded in the session (and as the checkpoint
-    directory) so later calls reuse it. On a cluster the setting is required.
+    folder is created once per Spark context and reused by later calls. On a
+    cluster the setting is required.
     """
     conf = spark.sparkContext.getConf()
     path = spark.conf.get(CHECKPOINT_CONF, None) or conf.get(CHECKPOINT_CONF, None)
@@ -48,10 +52,11 @@ def shared_dir(spark: SparkSession) -> str:
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError(f"{CHECKPOINT_CONF} must name a shared folder on a cluster")
-    path = tempfile.mkdtemp(prefix="churnlens-")
-    spark.conf.set(CHECKPOINT_CONF, path)
-    spark.sparkContext.setCheckpointDir(os.path.join(path, "rdd"))
-    return path
+    key = id(spark.sparkContext)
+    if key not in _LOCAL_DIRS:
+        _LOCAL_DIRS[key] = tempfile.mkdtemp(prefix="churnlens-")
+        spark.sparkContext.setCheckpointDir(os.path.join(_LOCAL_DIRS[key], "rdd"))
+    return _LOCAL_DIRS[key]
 
 
 def run_dir(spark: SparkSession, name: str) -> str:

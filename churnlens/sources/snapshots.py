@@ -16,12 +16,18 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from churnlens.functions.columns import canonical_text, churn_label, parse_charges, trimmed_text
 from churnlens.schema import CLEAN_COLUMNS, DOMAINS, SNAPSHOT_SCHEMA
 
 QUARANTINE_COLUMNS = [f.name for f in SNAPSHOT_SCHEMA.fields] + ["reason"]
 
+# Schema of a cleaned row: TotalCharges is a number and ``label`` is added.
+CLEAN_SCHEMA = T.StructType(
+    [T.StructField(f.name, T.DoubleType()) if f.name == "TotalCharges" else f for f in SNAPSHOT_SCHEMA.fields]
+    + [T.StructField("label", T.IntegerType())])
+
 
 def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
     """Read raw exports with the fixed schema; columns are matched by name."""
@@ -101,7 +107,8 @@ def write_clean_snapshots(raw: DataFrame, out_dir: str) -> CleanOutput:
         norm.unpersist()
 
 
-def _newest_key(df: DataFrame) -> F.Column:
+def newest_key() -> F.Column:
+    """Ordering struct of a cleaned row; the newest row of an account is its max."""
     # Ordering struct: as_of, loaded_at, then every other column so that full
     # ties resolve the same way on every run.
     rest = [c for c in CLEAN_COLUMNS if c not in ("customerID", "as_of", "loaded_at")]
@@ -115,7 +122,7 @@ def latest_state(cleaned: DataFrame) -> DataFrame:
     row for an older month never replaces a newer month.
     """
     picked = (cleaned.groupBy("customerID")
-              .agg(F.max(_newest_key(cleaned)).alias("_row")))
+              .agg(F.max(newest_key()).alias("_row")))
     return picked.select("customerID", "_row.*").select(*CLEAN_COLUMNS)
 
 

@@ -1,5 +1,4 @@
 import os
-import tempfile
 
 import pytest
 
@@ -10,8 +9,6 @@ from churnlens.session import build_session
 def spark():
     spark = build_session("churnlens-tests", master="local[4]", shuffle_partitions=4)
     spark.sparkContext.setLogLevel("ERROR")
-    if not spark.conf.get("spark.checkpoint.dir", None):
-        spark.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="churnlens-tests-"))
     yield spark
 
 
