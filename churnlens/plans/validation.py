@@ -200,3 +200,8 @@ def gap_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     cols = ["n", "point_estimate", "ci_width", "theory_width", "statistic_type"]
     path = _append_gaps(spark, data_dir, [a.select(*cols), b.select(*cols)])
     return spark.read.parquet(path)
+
+
+def observed_fold_auc(acc: DataFrame, grouping: str) -> float:
+    """Five-fold AUC of the classifier whose only input is ``grouping``."""
+    return RS.observed_fold_statistic(fold_cells(acc, grouping), ["test"]).first()["observed"]
