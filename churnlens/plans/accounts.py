@@ -24,7 +24,7 @@ def table_path(data_dir: str, name: str) -> str:
 def current_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current state of every account, computed from all exports."""
     raw = snap.read_snapshots(spark, table_path(data_dir, "account_snapshots"))
-    return snap.latest_state(snap.clean_snapshots(raw))
+    return snap.current_state(raw)
 
 
 def clean_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -126,6 +126,16 @@ def latest_state(cleaned: DataFrame) -> DataFrame:
     return picked.select("customerID", "_row.*").select(*CLEAN_COLUMNS)
 
 
+def current_state(raw: DataFrame) -> DataFrame:
+    """Newest cleaned row per account straight from raw exports.
+
+    Exact repeats cannot change a max, so no separate de-duplication (and
+    no extra shuffle) is needed before the pick.
+    """
+    cleaned = normalize_values(raw).filter(usable_tenure()).select(*CLEAN_COLUMNS)
+    return latest_state(cleaned)
+
+
 def merge_state(current: DataFrame | None, updates: DataFrame) -> DataFrame:
     """Upsert cleaned rows into a current-state table.
 
