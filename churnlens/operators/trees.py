@@ -18,6 +18,8 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -179,3 +181,77 @@ def root_split_counts(nodes: DataFrame, group_prefix: str = "segment_") -> DataF
         F.count_if(F.col("feature").startswith(group_prefix)).alias("n_trees")).select(
         "model_id", F.lit(group_prefix + "*").alias("feature"), "n_trees")
     return per.unionByName(seg)
+
+
+def _tree_arrays(tree: Mapping[int, Node], fidx: Mapping[str, int]):
+    size = max(tree) + 1
+    feat = np.full(size, -1, dtype=np.int64)
+    thr = np.zeros(size)
+    left = np.zeros(size, dtype=np.int64)
+    right = np.zeros(size, dtype=np.int64)
+    miss = np.zeros(size, dtype=bool)
+    leaf = np.zeros(size)
+    for nid, n in tree.items():
+        if n.is_leaf:
+            leaf[nid] = n.leaf_value or 0.0
+        else:
+            feat[nid], thr[nid], left[nid], right[nid] = fidx[n.feature], n.threshold, n.left, n.right
+            miss[nid] = bool(n.missing_left)
+    return feat, thr, left, right, miss, leaf
+
+
+def tree_margins(X: np.ndarray, model: TreeModel, features: Sequence[str], cuts: Sequence[int]) -> np.ndarray:
+    """(rows x len(cuts)) margins of the first ``cuts[j]`` trees; NaN is missing."""
+    fidx = {f: i for i, f in enumerate(features)}
+    out = np.zeros((len(X), len(cuts)))
+    total = np.zeros(len(X))
+    ids = sorted(model.trees)
+    rows = np.arange(len(X))
+    for t_i, tid in enumerate(ids, start=1):
+        feat, thr, left, right, miss, leaf = _tree_arrays(model.trees[tid], fidx)
+        node = np.zeros(len(X), dtype=np.int64)
+        active = feat[node] >= 0
+        while active.any():
+            idx = rows[active]
+            nd = node[idx]
+            x = X[idx, feat[nd]]
+            go = np.where(np.isnan(x), miss[nd], x < thr[nd])
+            node[idx] = np.where(go, left[nd], right[nd])
+            active = feat[node] >= 0
+        total += leaf[node]
+        for j, c in enumerate(cuts):
+            if t_i == c:
+                out[:, j] = total
+    for j, c in enumerate(cuts):
+        if c > len(ids):
+            out[:, j] = total
+    return out
+
+
+def margins_by_tree_count(accounts: DataFrame, model: TreeModel, boundaries: Sequence[float],
+                          cuts: Sequence[int], keep: Sequence[str] = ("customerID", "label"),
+                          missing_binary_as_zero: bool = False) -> DataFrame:
+    """(keep..., n_trees, churn_prob) for each tree count in ``cuts``.
+
+    Each task walks its Arrow batches through the model's trees with numpy;
+    the model (a bounded node table) travels with the task, so plans stay
+    small however many and however deep the trees are.
+    """
+    import pandas as pd
+    features = model.features
+    feats, names = with_features(accounts, features, boundaries, missing_binary_as_zero)
+    cols = [names[f] for f in features]
+    data = feats.select(*keep, *[F.col(c).cast("double").alias(c) for c in cols])
+    schema = ", ".join([f"{k} {t}" for k, t in data.select(*keep).dtypes] + ["n_trees int", "churn_prob double"])
+
+    def run(batches):
+        for pdf in batches:
+            X = pdf[cols].to_numpy(dtype=float, na_value=np.nan)
+            m = tree_margins(X, model, features, cuts)
+            for j, c in enumerate(cuts):
+                out = pdf[list(keep)].copy()
+                out["n_trees"] = int(c)
+                out["churn_prob"] = 1.0 / (1.0 + np.exp(-m[:, j]))
+                yield out
+
+    return data.mapInPandas(run, schema)

@@ -56,3 +56,38 @@ def test_logistic_regularisation_matches_unit_strength(spark):
     assert abs(model.getRegParam() - 1.0 / 300) < 1e-15
     probs = [r["churn_prob"] for r in T.positive_prob(model.transform(data)).collect()]
     assert all(0.0 <= p <= 1.0 for p in probs)
+
+
+def _test_auc(spark, small_dir, scores):
+    from churnlens.operators import metrics as M
+    split = T.prepared(spark, small_dir)[0]
+    test = split.filter(F.col("part") == "test").select("customerID", "label")
+    return M.roc_auc(test.join(scores, "customerID")).first()["auc"]
+
+
+def test_logistic_scores_every_account_and_generalises(spark, small_dir):
+    scores = T.train_logistic(spark, small_dir).persist()
+    current = T.prepared(spark, small_dir)[0]
+    assert scores.count() == current.count() == scores.select("customerID").distinct().count()
+    assert _test_auc(spark, small_dir, scores) >= 0.65
+
+
+def test_perceptron_generalises(spark, data_root):
+    # the perceptron needs the larger tables: the smallest has under 2,000 training accounts
+    tables = data_root + "/sf0.01"
+    scores = T.train_mlp(spark, tables)
+    assert _test_auc(spark, tables, scores) >= 0.6
+
+
+def test_batch_tree_scoring_equals_compiled_expression(spark, small_dir):
+    from churnlens.plans.accounts import current_accounts
+    nodes = spark.read.parquet(small_dir + "/model_nodes.parquet")
+    model = TR.load_model(nodes, TR.model_ids(nodes)[-1])
+    acc = current_accounts(spark, small_dir)
+    batch = TR.margins_by_tree_count(acc, model, REPORT_RULES.boundaries, [10, len(model.trees)])
+    for k in (10, len(model.trees)):
+        want = TR.score_with_model(acc, model, REPORT_RULES.boundaries, n_trees=k).select(
+            "customerID", F.col("churn_prob").alias("want"))
+        got = batch.filter(F.col("n_trees") == k).join(want, "customerID")
+        assert got.count() == acc.count()
+        assert got.agg(F.max(F.abs(F.col("churn_prob") - F.col("want")))).first()[0] < 1e-12
