@@ -79,7 +79,45 @@ def load_model(nodes: DataFrame, model_id: int, max_nodes: int = MAX_MODEL_NODES
         trees.setdefault(r["tree_id"], {})[r["node_id"]] = Node(
             r["node_id"], r["feature"], r["threshold"], r["left_child"], r["right_child"],
             r["missing_left"], r["gain"], r["cover"], r["leaf_value"])
-    return TreeModel(model_id, trees)
+    return TreeModel(model_id, {t: normalized_tree(nodes_) for t, nodes_ in trees.items()})
+
+
+def normalized_tree(tree: Mapping[int, Node]) -> dict[int, Node]:
+    """A tree every walker can follow without special cases.
+
+    A split without a threshold sends every row the way of ``missing_left``
+    (right when unset), so it is replaced by that child; a missing child ends
+    the path, which becomes a leaf worth 0; a leaf without a value is worth
+    0; an unset ``missing_left`` means right. Node 0 stays the root.
+    """
+    spare = [max(tree) + 1 if tree else 1]
+
+    def zero_leaf(cover=0.0) -> int:
+        nid = spare[0]
+        spare[0] += 1
+        out[nid] = Node(nid, None, None, None, None, None, None, cover, 0.0)
+        return nid
+
+    def resolve(nid, depth=0) -> int:
+        if nid is None or nid not in tree or depth > 128:
+            return zero_leaf()
+        n = tree[nid]
+        if n.feature is not None and n.threshold is None:
+            return resolve(n.left if n.missing_left else n.right, depth + 1)
+        return nid
+
+    out: dict[int, Node] = {}
+    for nid, n in tree.items():
+        if n.feature is None:
+            out[nid] = Node(nid, None, None, None, None, None, None, n.cover, n.leaf_value or 0.0)
+        elif n.threshold is not None:
+            out[nid] = Node(nid, n.feature, n.threshold, resolve(n.left),
+                            resolve(n.right), bool(n.missing_left), n.gain, n.cover, None)
+    root = resolve(0) if 0 in tree else zero_leaf()
+    if root != 0:
+        r = out[root]
+        out[0] = Node(0, r.feature, r.threshold, r.left, r.right, r.missing_left, r.gain, r.cover, r.leaf_value)
+    return out
 
 
 def _double(v: float) -> str:

@@ -91,3 +91,20 @@ def test_batch_tree_scoring_equals_compiled_expression(spark, small_dir):
         got = batch.filter(F.col("n_trees") == k).join(want, "customerID")
         assert got.count() == acc.count()
         assert got.agg(F.max(F.abs(F.col("churn_prob") - F.col("want")))).first()[0] < 1e-12
+
+
+def test_damaged_trees_follow_the_walk_rules():
+    N = TR.Node
+    # Made-up damaged tree: the root has no threshold (all rows go right, since missing_left is unset),
+    # node 2 lost its left child, and leaf 4 has no value.
+    tree = {0: N(0, "a", None, 1, 2, None, 1.0, 10.0, None),
+            1: N(1, None, None, None, None, None, None, 5.0, 9.0),
+            2: N(2, "b", 0.5, None, 4, True, 1.0, 5.0, None),
+            4: N(4, None, None, None, None, None, None, 2.0, None)}
+    t = TR.normalized_tree(tree)
+    model = TR.TreeModel(1, {0: t})
+    X = np.array([[0.0, 0.0], [0.0, 1.0], [np.nan, np.nan]])
+    m = TR.tree_margins(X, model, ["a", "b"], [1])[:, 0]
+    # b < 0.5 or missing goes to the lost left child (0); otherwise the valueless leaf (0)
+    assert list(m) == [0.0, 0.0, 0.0]
+    assert t[0].feature == "b"
