@@ -164,3 +164,20 @@ def test_stream_state_survives_restarts_and_late_rows(spark):
     # a restart with nothing new changes nothing
     ST.await_all(ST.start_current_state(ST.read_export_stream(spark, landing), paths))
     assert ST.read_current_state(spark, paths).count() == 2
+
+
+def test_permutation_batches_do_not_change_the_answer(spark):
+    from churnlens.plans.discovery import sequential_permutation_test
+    # Made-up driver cells for two segments: one with a strong driver, one with none.
+    rows = []
+    for seg, strong in ((0, True), (1, False)):
+        for x0 in range(4):
+            pos = (10 + 25 * x0) if strong else 30
+            rows.append((seg, float(x0), None, None, float(pos), float(120 - pos)))
+    cells = spark.createDataFrame(rows, "segment int, x0 double, x1 double, x2 double, pos double, neg double")
+    observed = spark.createDataFrame([(0, 0.70), (1, 0.52)], "segment int, observed double")
+    one = sequential_permutation_test(spark, cells, observed, batches=(60,)).orderBy("segment").collect()
+    many = sequential_permutation_test(spark, cells, observed, batches=(20, 40, 60)).orderBy("segment").collect()
+    assert [(r["n_permutations"], r["n_exceed"], r["p_value"]) for r in one] == \
+        [(r["n_permutations"], r["n_exceed"], r["p_value"]) for r in many]
+    assert one[0]["p_value"] < 0.05
