@@ -7,7 +7,6 @@ import tempfile
 from datetime import date, datetime
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from churnlens.operators import cart, discovery as D, shap as SH, trees as TR
 from churnlens.schema import SNAPSHOT_SCHEMA
