@@ -461,3 +461,13 @@ def campaign_totals(roi: DataFrame) -> DataFrame:
         .alias("breakeven_segments"))
     roi_col = F.when(F.col("cost") > 0, 100.0 * F.col("net") / F.col("cost"))
     return g.select("offer_id", "n", "cost", "saved", "net", roi_col.alias("roi"), "breakeven_segments")
+
+
+def in_scope(df: DataFrame, segments: Sequence[int] | None = None, customer: str | None = None) -> DataFrame:
+    """Narrow a table to some segments and/or one customer (filters reach the scan when they can)."""
+    out = df
+    if segments is not None:
+        out = out.filter(F.col("segment").isin(*[int(s) for s in segments]))
+    if customer is not None:
+        out = out.filter(F.col("customerID") == F.lit(customer))
+    return out

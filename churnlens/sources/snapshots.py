@@ -196,3 +196,40 @@ class StateTable:
         merged = merge_state(current, updates)
         merged.write.mode("overwrite").parquet(self._version_path(version))
         return version
+
+
+class MissingColumnsError(ValueError):
+    """A customer file lacks required columns; ``missing`` lists them in schema order."""
+
+    def __init__(self, missing: list[str]):
+        super().__init__(f"missing required columns: {', '.join(missing)}")
+        self.missing = missing
+
+
+def read_customer_csv(spark: SparkSession, path: str, required: list[str] | None = None) -> DataFrame:
+    """Read headed customer CSV files and cast their columns by name.
+
+    Every column is read as text (no inference), header names are trimmed
+    and a leading byte-order mark is dropped, so column order and extra
+    columns do not matter. Files without one of the required columns are
+    rejected with the list of what is missing. Numbers are cast only when
+    they are plain numbers; other columns of the snapshot schema that the
+    file lacks (such as load metadata) are null.
+    """
+    required = required or [c for c in CLEAN_COLUMNS if c not in ("as_of", "loaded_at", "label")]
+    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    renamed = raw.toDF(*[c.replace("\ufeff", "").strip() for c in raw.columns])
+    missing = [c for c in required if c not in renamed.columns]
+    if missing:
+        raise MissingColumnsError(missing)
+    cols = []
+    for f in SNAPSHOT_SCHEMA.fields:
+        if f.name not in renamed.columns:
+            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+        elif isinstance(f.dataType, (T.IntegerType, T.DoubleType)):
+            text = trimmed_text(f.name)
+            pattern = r"^-?[0-9]+$" if isinstance(f.dataType, T.IntegerType) else r"^-?[0-9]+(\.[0-9]+)?$"
+            cols.append(F.when(text.rlike(pattern), text.cast(f.dataType)).alias(f.name))
+        else:
+            cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
+    return renamed.select(*cols)

@@ -180,3 +180,29 @@ def test_permutation_batches_do_not_change_the_answer(spark):
     assert [(r["n_permutations"], r["n_exceed"], r["p_value"]) for r in one] == \
         [(r["n_permutations"], r["n_exceed"], r["p_value"]) for r in many]
     assert one[0]["p_value"] < 0.05
+
+
+def test_customer_csv_is_read_by_header_name(spark):
+    import pytest
+    from churnlens.sources.snapshots import MissingColumnsError, read_customer_csv
+    from churnlens.schema import CUSTOMER_COLUMNS
+    folder = tempfile.mkdtemp(prefix="csv-test-")
+    # Made-up customer file: byte-order mark, reordered columns, a header with a trailing space,
+    # an extra Notes column, a blank TotalCharges and a non-numeric tenure.
+    cols = list(reversed(CUSTOMER_COLUMNS)) + ["Notes"]
+    values = {c: "No" for c in CUSTOMER_COLUMNS}
+    values.update(customerID="1234-ABCDE", gender="Male", SeniorCitizen="0", tenure="7", MonthlyCharges="70.5",
+                  TotalCharges=" ", Contract="Month-to-month", InternetService="DSL", PaymentMethod="Mailed check")
+    header = ",".join(("\ufeff" if i == 0 else "") + (c + " " if c == "gender" else c) for i, c in enumerate(cols))
+    line1 = ",".join(values.get(c, "note") for c in cols)
+    line2 = line1.replace("1234-ABCDE", "9999-ZZZZZ").replace(",7,", ",x,")
+    with open(os.path.join(folder, "a.csv"), "w", encoding="utf-8") as fh:
+        fh.write(header + "\r\n" + line1 + "\r\n" + line2 + "\r\n")
+    rows = {r["customerID"]: r for r in read_customer_csv(spark, folder).collect()}
+    assert rows["1234-ABCDE"]["tenure"] == 7 and rows["1234-ABCDE"]["MonthlyCharges"] == 70.5
+    assert rows["1234-ABCDE"]["gender"] == "Male" and rows["9999-ZZZZZ"]["tenure"] is None
+    with open(os.path.join(folder, "a.csv"), "w", encoding="utf-8") as fh:
+        fh.write("customerID,tenure\n1-A,3\n")
+    with pytest.raises(MissingColumnsError) as err:
+        read_customer_csv(spark, folder)
+    assert "Churn" in err.value.missing and "tenure" not in err.value.missing
