@@ -206,3 +206,26 @@ def test_customer_csv_is_read_by_header_name(spark):
     with pytest.raises(MissingColumnsError) as err:
         read_customer_csv(spark, folder)
     assert "Churn" in err.value.missing and "tenure" not in err.value.missing
+
+
+def test_replayed_batch_is_applied_once(spark):
+    root = tempfile.mkdtemp(prefix="stream-replay-")
+    landing = os.path.join(root, "landing")
+    # Made-up export rows for two accounts, one with a later correction.
+    rows = [_export_row("0001-AAAAA", 5, date(2025, 3, 31), datetime(2025, 4, 2)),
+            _export_row("0001-AAAAA", 5, date(2025, 3, 31), datetime(2025, 4, 9), charge="31.0"),
+            _export_row("0004-DDDDD", 2, date(2025, 3, 31), datetime(2025, 4, 3))]
+    spark.createDataFrame(rows, SNAPSHOT_SCHEMA).write.mode("append").parquet(landing)
+    paths = ST.StreamPaths(os.path.join(root, "out"))
+    ST.await_all(ST.start_current_state(ST.read_export_stream(spark, landing), paths))
+    before = sorted(tuple(r) for r in ST.read_current_state(spark, paths).collect())
+    # Simulate a crash after the last batch wrote its output but before it was committed:
+    # this test removes the commit marker it created, so the restart runs that batch again.
+    commits = os.path.join(paths.checkpoint("current_state"), "commits")
+    last = max(int(f) for f in os.listdir(commits) if f.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    ST.await_all(ST.start_current_state(ST.read_export_stream(spark, landing), paths))
+    after = sorted(tuple(r) for r in ST.read_current_state(spark, paths).collect())
+    assert after == before and len(after) == 2
