@@ -72,7 +72,7 @@ def _sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         sets = [shingle_set(text, hashes) for text in batch["text"]]
         yield pd.DataFrame({
-            "doc_id": batch["doc_id"], "n_shingles": [len(s) for s in sets],
+            "doc_id": batch["doc_id"], "text_hash": batch["text_hash"], "n_shingles": [len(s) for s in sets],
             "node": [_set_key(s) if len(s) else None for s in sets],
             "bands": [band_keys(sketch(s)) if len(s) else None for s in sets]})
 
@@ -153,15 +153,15 @@ def _groups(nodes: DataFrame, docs: DataFrame) -> DataFrame | None:
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """`doc_id`, `n_shingles`, `component_id` (smallest doc_id that links lead to), `kept`
-    (doc_id = component_id) and `group_key`, which names the component.
+    (doc_id = component_id), `group_key`, which names the component, and `text_hash` (xxhash64).
 
     Null and empty texts and texts of white space have no shingles and are linked with nothing:
     their component is their own doc_id and their group_key is null. Rows that repeat a doc_id are
     documents of their own. A null doc_id is passed over when the smallest is taken; where a
     component has no other, component_id is null and kept is false. Other columns are ignored.
     """
-    rows = stored(docs.select("doc_id", "text").mapInPandas(
-        _sketches, "doc_id long, n_shingles long, node binary, bands array<long>"), "sketches")
+    rows = stored(docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInPandas(
+        _sketches, "doc_id long, text_hash long, n_shingles long, node binary, bands array<long>"), "sketches")
     nodes = stored(rows.filter("node is not null").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")),
         "nodes")
@@ -176,7 +176,20 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
         F.coalesce(F.when(F.col("node").isNull(), F.col("doc_id").isNotNull())
                    .otherwise(F.col("doc_id") == F.col("component_id")), F.lit(False)).alias("kept"),
-        F.lower(F.hex("root")).alias("group_key"))
+        F.lower(F.hex("root")).alias("group_key"), "text_hash")
+
+
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """`docs` with one document of each group: that of the smallest doc_id, of equal ones any.
+    Documents without words have no duplicates and stay."""
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash"))
+    chosen = near_duplicates(docs).filter("group_key is not null").groupBy("group_key").agg(first.alias("of")).select(
+        F.col("of.doc_id").alias("_id"), F.col("of.text_hash").alias("_hash"))
+    rows = docs.withColumn("_text_hash", F.xxhash64("text"))
+    words = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    kept = (rows.filter(words).join(chosen, F.expr("doc_id <=> _id and _text_hash = _hash"), "left_semi")
+            .dropDuplicates(["doc_id", "_text_hash"]))
+    return kept.unionByName(rows.filter(~words)).drop("_text_hash")
 
 
 def documents_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
