@@ -3,10 +3,10 @@
 A document is the set of its distinct word shingles. Its sketch is the smallest hash in each of
 64 bins of one permutation; an empty bin takes the value of a bin chosen by a hash that is the same
 for all documents (optimal densification). Bands of the sketch name buckets. Instead of all pairs, a
-bucket proposes a star: its members against one hub. Members that no star has joined are tried again
-with four times as many hubs, until each bucket is one component or all its members have been hubs,
-so a group that belongs together costs one edge a member and no pair is left untested. Links are
-confirmed on the full shingle sets. Documents with equal sets are one node throughout.
+bucket proposes a star: its members against the most central one, which shares the largest buckets.
+What a star leaves apart is tried again without the members and pairs that cannot be similar enough,
+given the shingles that nothing else in question has. No pair that could be a link is left untested.
+Links are confirmed on the full shingle sets. Documents with equal sets are one node throughout.
 """
 
 from __future__ import annotations
@@ -118,7 +118,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def _groups(nodes: DataFrame, docs: DataFrame) -> DataFrame | None:
     """(node, root) of the nodes that have links."""
     members = nodes.select("node", "n_shingles", F.explode("bands").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("hub")).filter("size > 1")
+    shared = members.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1")
     members = stored(members.join(shared, "bucket"), "buckets")
     if members.isEmpty():
         return None
@@ -127,28 +127,42 @@ def _groups(nodes: DataFrame, docs: DataFrame) -> DataFrame | None:
     sets = stored(texts.select("node", "text").mapInPandas(_full_sets, "node binary, shingles array<long>")
                   .dropDuplicates(["node"]), "sets")
 
-    links, roots, hubs = None, None, 1
-    members = members.withColumns({"root": F.col("node"), "turn": F.expr("pmod(xxhash64(node, bucket), size)")})
-    is_hub = F.expr("node = hub")
-    while True:
-        h = members.filter(is_hub).select("bucket", F.col("node").alias("h"), F.col("root").alias("h_root"),
-                                          F.col("n_shingles").alias("h_n"))
-        sizes_fit = (100 * F.least("n_shingles", "h_n") >= SIMILARITY_PERCENT * F.greatest("n_shingles", "h_n"))
-        pairs = (members.join(h, "bucket").filter(sizes_fit & F.expr("root != h_root"))
-                 .select(F.least("h", "node").alias("a"), F.greatest("h", "node").alias("b")).distinct())
-        found = stored(_confirmed(pairs, sets), "confirmed")
-        if not found.isEmpty():
-            links = found if links is None else links.unionByName(found)
-            roots = components(links)
-            members = members.drop("root").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        open_buckets = (members.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-                        .filter("low != high").select("bucket"))
-        members = stored(members.filter(F.col("size") > (hubs if hubs > 1 else 2))
-                         .join(open_buckets, "bucket", "left_semi"), "open")
-        if members.isEmpty():
-            return roots
-        is_hub = (F.col("turn") < 4 * hubs) & (F.col("turn") >= (hubs if hubs > 1 else 0))
-        hubs *= 4
+    n, size = F.col("n_shingles"), F.struct("node", "n_shingles")
+    central = members.groupBy("node").agg(F.sum("size").alias("central"))
+    hubs = members.join(central, "node").groupBy("bucket").agg(F.max_by(size, F.struct("central", "node")).alias("hub"))
+    hub_n = F.col("hub.n_shingles")
+    stars = (members.join(hubs, "bucket").filter(F.col("node") != F.col("hub.node"))
+             .filter(100 * F.least(n, hub_n) >= SIMILARITY_PERCENT * F.greatest(n, hub_n))
+             .select(F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b")).distinct())
+    links = stored(_confirmed(stars, sets), "confirmed")
+    roots = components(links)
+    apart = members.filter("size > 2").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    apart = _still_possible(_still_possible(apart.withColumn("own", F.lit(0)), sets), sets)
+    more = stored(_confirmed(_possible_pairs(apart, nodes), sets), "confirmed")
+    return roots if more.isEmpty() else components(links.unionByName(more))
+
+
+def _still_possible(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """The members (bucket, node, root, n_shingles) of buckets with several roots that can still have a
+    link, with `own`: their shingles that no other of these nodes has."""
+    several = members.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high")
+    members = stored(members.drop("own").join(several.select("bucket"), "bucket", "left_semi"), "apart")
+    shingles = members.select("node").distinct().join(sets, "node").select("node", F.explode("shingles").alias("shingle"))
+    alone = shingles.groupBy("shingle").agg(F.count("*").alias("n"), F.min("node").alias("node")).filter("n = 1")
+    members = members.join(alone.groupBy("node").agg(F.count("*").alias("own")), "node", "left").fillna(0, ["own"])
+    return members.filter(100 * (F.col("n_shingles") - F.col("own")) >= SIMILARITY_PERCENT * F.col("n_shingles"))
+
+
+def _possible_pairs(members: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Pairs of members of a bucket with different roots that can be similar enough, each from the
+    smallest bucket number that both are in."""
+    members = stored(members.select("bucket", "node", "root", "n_shingles", "own")
+                     .join(nodes.select("node", "bands"), "node"), "possible")
+    common = F.least(F.expr("x.n_shingles - x.own"), F.expr("y.n_shingles - y.own"))
+    similar = 100 * common >= SIMILARITY_PERCENT * (F.expr("x.n_shingles + y.n_shingles") - common)
+    once = F.expr("array_min(array_intersect(x.bands, y.bands)) = x.bucket")
+    return members.alias("x").join(members.alias("y"), F.expr("x.bucket = y.bucket and x.node < y.node and x.root != y.root")
+                                   & similar & once).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
