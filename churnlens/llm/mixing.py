@@ -137,7 +137,8 @@ def mix_sources(docs: DataFrame) -> DataFrame:
     end = F.least((F.col("at") + 1) * BLOCK_WORDS - F.col("start"), "size")
     pieces = pieces.select("row", "source_index", (F.col("first_block") + F.col("at")).alias("block"),
                            begin.alias("start"), (end - begin).alias("words"))
-    mix = pieces.join(picked, ["source_index", "block"]).groupBy("row").agg(
+    # Both sides grow with the corpus, which Spark can't tell from the small table of draws.
+    mix = pieces.join(picked.hint("merge"), ["source_index", "block"]).groupBy("row").agg(
         F.sum("words").alias("taken"),
         F.array_sort(F.collect_list(F.struct("turn", "start", "words", "out_shard"))).alias("pieces"))
     return _with_source(rows, sources).join(mix, "row", "left").select("doc.*", F.struct(
