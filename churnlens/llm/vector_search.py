@@ -103,7 +103,8 @@ def highest_inner_products(vectors: DataFrame, is_query: str) -> DataFrame:
         F.col("block").alias("query_block"), F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors"))
     # Every block of queries meets every block of the index.
     n = index.agg(F.max("blocks")).first()[0] or 1
-    pairs = stored(queries, "queries").withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n - 1)))).join(index, "block")
+    pairs = stored(queries, "queries").withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n - 1)))).join(
+        index.hint("merge"), "block")
     found = pairs.select("query_block", "query_ids", "query_vectors", "ids", "vectors").repartition(
         "query_block", "ids").mapInPandas(
         _search, "query_block long, query_row long, query_id long, own_score long, vec_id long, score long")
