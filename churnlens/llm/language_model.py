@@ -12,12 +12,12 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-import tiktoken
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +30,8 @@ HEAD_WORDS = 500_000
 #: Rounds of training and averaging, and the fewest steps of a task in one.
 ROUNDS, STEPS = 3, 100
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
-SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: Bytes of the longest leading subword, with the space before the word.
+LONGEST_LEAD = 8
 #: The end of a text counts as a word; no word is empty.
 END, END_LEAD = b"", -1
 
@@ -40,28 +41,38 @@ class Vocabulary:
     too many of them, it starts again."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.encoding = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.ranks = ranks
         self.numbers: dict[bytes, int] = {}
-        self.hashes, self.leads = [], []
+        self.hashes, self.leads = array("q"), array("q")
 
     def _add(self, word: bytes) -> int:
         self.hashes.append(xxhash.xxh3_64_intdigest(word) - (1 << 63))
-        self.leads.append(self.encoding.encode_ordinary(" " + word.decode())[0] if word else END_LEAD)
+        self.leads.append(self._lead(b" " + word) if word else END_LEAD)
         number = self.numbers[word] = len(self.numbers)
         return number
 
-    def of(self, words: list[bytes]) -> tuple[np.ndarray, int]:
-        """Numbers of the words, and how many of all numbers are known."""
+    def _lead(self, word: bytes) -> int:
+        """Id of the longest subword that begins the word; every single byte is a subword."""
+        n = min(len(word), LONGEST_LEAD)
+        while word[:n] not in self.ranks:
+            n -= 1
+        return self.ranks[word[:n]]
+
+    def of(self, words: list[bytes]) -> np.ndarray:
+        """Numbers of the words."""
         known, add = self.numbers.get, self._add
         return np.array([n if (n := known(w)) is not None else add(w) for w in words], np.int64)
 
+    def hash_array(self) -> np.ndarray:
+        """Hashes of all numbers."""
+        return np.frombuffer(self.hashes, np.int64).copy()
+
     def full(self) -> bool:
         return len(self.numbers) > MEMO_WORDS
 
     def clear(self) -> None:
         self.numbers.clear()
-        self.hashes.clear()
-        self.leads.clear()
+        self.hashes, self.leads = array("q"), array("q")
 
 
 def _tokens(text: str | None) -> list[bytes]:
@@ -76,7 +87,7 @@ def count_words(texts: DataFrame, ranks) -> DataFrame:
 
         def counted() -> pd.DataFrame:
             at = vocabulary.of(list(counts))
-            return pd.DataFrame({"word": np.array(vocabulary.hashes, np.int64)[at],
+            return pd.DataFrame({"word": vocabulary.hash_array()[at],
                                  "lead": np.array(vocabulary.leads, np.int32)[at], "n": list(counts.values())})
 
         for batch in batches:
@@ -110,7 +121,7 @@ class Model:
         self.weights = new_model(CLASSES)
         self.head, self.head_counts = np.empty(0, np.int64), np.empty(0, np.int64)
 
-    def class_of(self, leads: list[int]) -> np.ndarray:
+    def class_of(self, leads: Sequence[int]) -> np.ndarray:
         """Classes of leading subwords; those that training texts lack are in the shared class."""
         leads = np.array(leads, np.int64)
         return self.classes[np.where(leads < len(self.classes) - 1, leads, 0)] * (leads < len(self.classes) - 1)
@@ -167,16 +178,20 @@ def train(windows: DataFrame, weights: dict[str, np.ndarray]) -> dict[str, np.nd
 def _score(ranks, model):
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         vocabulary, m = Vocabulary(ranks.value), model.value
+        known = class_of = np.empty(0, np.int64)  # counts and classes of the vocabulary's words
         for batch in batches:
             for i in range(0, len(batch), 256):
                 rows = batch.iloc[i:i + 256]
                 texts = [vocabulary.of(_tokens(text)) for text in rows["text"]]
-                new, hashes = np.concatenate(texts), np.array(vocabulary.hashes, np.int64)
+                new, hashes = np.concatenate(texts), vocabulary.hash_array()
                 lengths = np.array([len(t) for t in texts])
                 owner = np.repeat(np.arange(len(texts)), lengths)
-                classes = m.class_of(vocabulary.leads)[new]
-                at = np.minimum(np.searchsorted(m.head, hashes), max(0, len(m.head) - 1))
-                counts = (np.where(m.head[at] == hashes, m.head_counts[at], 0) if len(m.head) else 0 * hashes)[new]
+                fresh = slice(len(known), None)
+                at = np.minimum(np.searchsorted(m.head, hashes[fresh]), max(0, len(m.head) - 1))
+                found = np.where(m.head[at] == hashes[fresh], m.head_counts[at], 0) if len(m.head) else 0 * hashes[fresh]
+                known = np.concatenate((known, found))
+                class_of = np.concatenate((class_of, m.class_of(vocabulary.leads[fresh])))
+                classes, counts = class_of[new], known[new]
                 logs = np.where(counts > 0, np.log10(counts + 0.5), 0)
                 context = text_scores(m.weights, np.split(classes, np.cumsum(lengths)[:-1]))
                 context -= np.bincount(owner, m.class_size[classes], len(texts))
@@ -188,6 +203,7 @@ def _score(ranks, model):
                     "rare": np.split(hashes[new][rare], np.cumsum(np.bincount(owner[rare], minlength=len(texts)))[:-1])})
                 if vocabulary.full():
                     vocabulary.clear()
+                    known = class_of = np.empty(0, np.int64)
 
     return score
 

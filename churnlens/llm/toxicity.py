@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterator
 
 import numpy as np
 import pandas as pd
@@ -38,8 +38,10 @@ _PLAIN_WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 class Lexicon:
     """Trie of terms that a Levenshtein automaton can be intersected with."""
 
-    def __init__(self, terms: Iterable[str]):
+    def __init__(self, terms: Collection[str]):
         self.root: dict = {}
+        # One edit of a term leaves its first two letters or its last three alone.
+        self.starts, self.ends = {t[:2] for t in terms}, {t[-3:] for t in terms}
         for term in terms:
             node = self.root
             for letter in term:
@@ -53,6 +55,8 @@ class Lexicon:
         The automaton's state is a pair of bit sets: the places in `word` that can be reached with
         no edit and with one. Without an accepted path the walk ends at the first hopeless letter.
         """
+        if word[:2] not in self.starts and word[-3:] not in self.ends:
+            return None
         places = {c: sum(1 << i for i, x in enumerate(word) if x == c) for c in set(word)}
         end, best = 1 << len(word), None
         stack = [(self.root, 1, 0b10)]
