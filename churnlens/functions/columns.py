@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from churnlens.schema import COLLAPSE_TO_NO, Signal
 
 NBSP = "\u00a0"
+WHITE_SPACE = " \t\n\r\x0b\x0c"
 # A plain decimal number: optional minus, digits, optional fraction.
 PLAIN_NUMBER = r"^-?[0-9]+(\.[0-9]+)?$"
 
@@ -23,8 +24,8 @@ def _col(c) -> Column:
 
 
 def trimmed_text(c) -> Column:
-    """No-break spaces read as spaces, then surrounding spaces removed."""
-    return F.trim(F.replace(_col(c), F.lit(NBSP), F.lit(" ")))
+    """No-break spaces read as spaces, then surrounding white space removed."""
+    return F.trim(F.replace(_col(c), F.lit(NBSP), F.lit(" ")), F.lit(WHITE_SPACE))
 
 
 def canonical_text(c, domain: Sequence[str], collapse: bool = True) -> Column:

@@ -316,11 +316,11 @@ def loss_concentration_total(scored: DataFrame, frac: float = 0.2) -> DataFrame:
 
 
 def loss_kpis(scored: DataFrame, frac: float = 0.2) -> DataFrame:
-    """Total, mean and top-fifth loss for every segment and overall ('all' = null segment)."""
-    per = scored.groupBy("segment").agg(F.coalesce(F.sum("expected_loss"), F.lit(0.0)).alias("total_loss"),
-                                        F.avg("expected_loss").alias("mean_loss"))
-    overall = scored.agg(F.coalesce(F.sum("expected_loss"), F.lit(0.0)).alias("total_loss"),
-                         F.avg("expected_loss").alias("mean_loss"))
+    """Total, mean and top-fifth loss for every segment and overall ('all' = null segment).
+    The mean is over all accounts; one without a charge adds no loss."""
+    total = F.coalesce(F.sum("expected_loss"), F.lit(0.0))
+    sums = [total.alias("total_loss"), F.try_divide(total, F.count("*")).alias("mean_loss")]
+    per, overall = scored.groupBy("segment").agg(*sums), scored.agg(*sums)
     conc_seg = loss_concentration(scored.filter(F.col("segment").isNotNull()), frac, by=["segment"])
     conc_all = loss_concentration(scored, frac)
     grand = F.sum(F.when(F.col("segment").isNull(), F.col("total_loss"))).over(Window.partitionBy())

@@ -256,12 +256,25 @@ def proportion_bootstrap(groups: DataFrame, keys: Sequence[str], n_reps: int = 3
     return groups.groupBy(*key_list).applyInPandas(run, schema)
 
 
+#: Probabilities that a row of a bootstrap sample is drawn once, twice, ...; more than twelve times never matters.
+_TIMES = np.arange(1, 13)
+_TIMES_P = np.array([1 / math.factorial(int(t)) for t in _TIMES])
+_TIMES_P = _TIMES_P / _TIMES_P.sum()
+
+
+def bootstrap_split(rng: np.random.Generator, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """In-bag weight and out-of-bag rows of cells with `counts` rows. Each row is either out of the bag,
+    with probability 1/e, or drawn once or more."""
+    counts = counts.astype(np.int64)
+    out = rng.binomial(counts, math.exp(-1))
+    return rng.multinomial(counts - out, _TIMES_P) @ _TIMES, out
+
+
 def group_auc_bootstrap(cells: DataFrame, keys: Sequence[str], n_reps: int = 300, seed: int = SEED,
                         min_oob: int = 10) -> DataFrame:
     """Out-of-bag AUC of the group-rate classifier per bootstrap draw.
 
-    Poisson(1) row weights: a cell of c rows gets in-bag weight Poisson(c) and
-    Binomial(c, e^-1) out-of-bag rows. The classifier is fitted on the in-bag
+    Each row gets a Poisson(1) weight; those with 0 are out of the bag. The classifier is fitted on the in-bag
     weights (group churn rate) and scores the out-of-bag rows. A draw with
     fewer than ``min_oob`` out-of-bag rows, or one class on either side, is
     skipped (null statistic). ``cells``: keys, group, pos, neg.
@@ -276,8 +289,7 @@ def group_auc_bootstrap(cells: DataFrame, keys: Sequence[str], n_reps: int = 300
         stats = []
         for r in range(n_reps):
             rng = np.random.default_rng(_seed_for(seed, "oob", *kv, r + 1))
-            wp, wn = rng.poisson(pos), rng.poisson(neg)
-            op, on = rng.binomial(pos, math.exp(-1)), rng.binomial(neg, math.exp(-1))
+            (wp, op), (wn, on) = bootstrap_split(rng, pos), bootstrap_split(rng, neg)
             if op.sum() + on.sum() < min_oob or op.sum() == 0 or on.sum() == 0 or wp.sum() == 0 or wn.sum() == 0:
                 stats.append(float("nan"))
                 continue

@@ -58,8 +58,11 @@ def latest_account_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- reference SQL (DuckDB) -------------------------------------------------
 
+_WHITE_SPACE_SQL = "' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"
+
+
 def _canonical_sql(col: str, domain: list[str]) -> str:
-    t = f"trim(replace({col}, chr(160), ' '))"
+    t = f"trim(replace({col}, chr(160), ' '), {_WHITE_SPACE_SQL})"
     whens = " ".join(
         f"WHEN lower({t}) = '{v.lower()}' THEN "
         f"'{'No' if v in ('No internet service', 'No phone service') else v}'"
@@ -74,11 +77,11 @@ def _clean_select_sql() -> str:
         if n in DOMAINS:
             cols.append(_canonical_sql(n, DOMAINS[n]))
         elif n == "TotalCharges":
-            t = "trim(replace(TotalCharges, chr(160), ' '))"
+            t = f"trim(replace(TotalCharges, chr(160), ' '), {_WHITE_SPACE_SQL})"
             cols.append(f"CASE WHEN regexp_full_match({t}, '-?[0-9]+(\\.[0-9]+)?') "
                         f"THEN CAST({t} AS DOUBLE) ELSE 0.0 END AS TotalCharges")
         elif n == "customerID":
-            cols.append("trim(replace(customerID, chr(160), ' ')) AS customerID")
+            cols.append(f"trim(replace(customerID, chr(160), ' '), {_WHITE_SPACE_SQL}) AS customerID")
         else:
             cols.append(n)
     return ",\n       ".join(cols)

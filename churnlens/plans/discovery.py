@@ -184,7 +184,7 @@ def sequential_bootstrap_batches(spark: SparkSession, draw, ceilings: DataFrame,
         new = draw(pending, start, end)
         reps = cut_lineage(new if reps is None else reps.unionByName(new))
         res = RS.sequential_bootstrap(reps, ceilings, [key], max_iter=end)
-        pending = res.filter(F.col("reason") == "max_iter").select(key)
+        pending = ceilings.select(key).join(res.filter(F.col("reason") != "max_iter"), key, "left_anti")
         start = end + 1
     return RS.sequential_bootstrap(reps, ceilings, [key], max_iter=start - 1)
 

@@ -27,6 +27,8 @@ def build_session(app_name: str = "churnlens", master: str | None = None,
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
+               # Larger generated methods, such as those of tree models, would run without being compiled.
+               .config("spark.sql.codegen.hugeMethodLimit", "8000")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.execution.arrow.pyspark.enabled", "true")
                .config("spark.ui.enabled", "false")

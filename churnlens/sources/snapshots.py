@@ -11,6 +11,8 @@ existing state equals recomputing from all rows.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import os
 from dataclasses import dataclass
 
@@ -217,7 +219,17 @@ def read_customer_csv(spark: SparkSession, path: str, required: list[str] | None
     file lacks (such as load metadata) are null.
     """
     required = required or [c for c in CLEAN_COLUMNS if c not in ("as_of", "loaded_at", "label")]
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"),
+                                         F.monotonically_increasing_id().alias("at"))
+    headers = lines.groupBy("file").agg(F.min_by("value", "at").alias("header"))
+    files = [r["files"] for r in headers.groupBy("header").agg(F.collect_list("file").alias("files")).collect()]
+    parts = [_read_alike(spark, f, required) for f in files or [path]]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _read_alike(spark: SparkSession, files: str | list[str], required: list[str]) -> DataFrame:
+    """CSV files that share one header."""
+    raw = spark.read.option("header", True).option("inferSchema", False).csv(files)
     renamed = raw.toDF(*[c.replace("\ufeff", "").strip() for c in raw.columns])
     missing = [c for c in required if c not in renamed.columns]
     if missing:

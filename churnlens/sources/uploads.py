@@ -24,7 +24,7 @@ UPLOAD_ROW_COLUMNS = ["upload_id", "line_no"] + CUSTOMER_COLUMNS + ["label"]
 
 
 def _lines(content: Column) -> Column:
-    text = F.when(content.startswith(BOM), F.substring(content, 2, 1 << 30)).otherwise(content)
+    text = F.when(content.startswith(BOM), content.substr(F.lit(2), F.length(content))).otherwise(content)
     return F.split(text, "\r?\n")
 
 
