@@ -40,8 +40,11 @@ class Lexicon:
 
     def __init__(self, terms: Collection[str]):
         self.root: dict = {}
-        # One edit of a term leaves its first two letters or its last three alone.
-        self.starts, self.ends = {t[:2] for t in terms}, {t[-3:] for t in terms}
+        self.terms, self.lengths = set(terms), sorted({len(t) for t in terms})
+        # One edit of a longer term leaves its first two letters or its last three alone, and adds or
+        # takes one letter at most. Other words need no walk.
+        self.near = {(part, len(t) + d) for t in terms if len(t) >= MIN_MISSPELLED_LETTERS
+                     for part in (t[:2], t[-3:]) for d in (-1, 0, 1)}
         for term in terms:
             node = self.root
             for letter in term:
@@ -55,7 +58,9 @@ class Lexicon:
         The automaton's state is a pair of bit sets: the places in `word` that can be reached with
         no edit and with one. Without an accepted path the walk ends at the first hopeless letter.
         """
-        if word[:2] not in self.starts and word[-3:] not in self.ends:
+        if any(word[:n] in self.terms for n in self.lengths):
+            return 0
+        if (word[:2], len(word)) not in self.near and (word[-3:], len(word)) not in self.near:
             return None
         places = {c: sum(1 << i for i, x in enumerate(word) if x == c) for c in set(word)}
         end, best = 1 << len(word), None
