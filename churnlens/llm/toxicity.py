@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 from churnlens.llm.corpus import MEMO_WORDS, id_fold, plain_words, stored, table
 
+#: Labels that are learned from, about; of more, a random part is drawn. It is broadcast, so no text is shuffled.
+TRAINING_LABELS = 50_000
 #: A term occurs in this share of the toxic documents at least, and is so many times as frequent there.
 MIN_SHARE, MIN_RATIO = 0.01, 20.0
 MIN_TERM_LETTERS, MAX_TERM_LETTERS = 4, 12
@@ -189,16 +191,25 @@ def _inputs(cells: pd.DataFrame) -> np.ndarray:
     return np.column_stack((np.ones(len(cells)), hits > 0, np.log1p(hits)))
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, trains_on: str = "true") -> DataFrame:
+def _drawn(labels: DataFrame, most: int) -> DataFrame:
+    """The labels (`doc_id`, `toxic`), each once; if there are more than `most`, a part of about that size that
+    the ids decide."""
+    labels = labels.filter("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int")).distinct()
+    share = min(1.0, most / max(1, labels.count()))
+    return labels.filter(F.abs(F.xxhash64("doc_id") / 2.0 ** 63) <= share)
+
+
+def score_toxicity(docs: DataFrame, labels: DataFrame, trains_on: str = "true",
+                   training_labels: int = TRAINING_LABELS) -> DataFrame:
     """`docs` with a struct column `toxicity`: `exact`, `misspelled`, `reported` (hits of each kind, up
     to a bound) and `score` (0 to 1).
 
     Learns from the rows of `docs` that fulfil the SQL condition `trains_on` and have a label (`doc_id`,
-    `toxic` 0 or 1) that isn't null; a document with several labels counts with each. Null, empty and
-    very short texts have no hits and get the score of other texts without hits. Without labels every
-    score is 0. A column that is called `toxicity` already is replaced.
+    `toxic` 0 or 1) that isn't null, of which about `training_labels` are drawn if there are more; a document
+    with both labels counts with each. Null, empty and very short texts have no hits and get the score of
+    other texts without hits. Without labels every score is 0. A column that is called `toxicity` already is replaced.
     """
-    labels = labels.filter("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int"))
+    labels = F.broadcast(_drawn(labels, training_labels))
     training = stored(docs.filter(trains_on).select("doc_id", "text").join(labels, "doc_id").drop("doc_id"), "labelled")
     lexicon = docs.sparkSession.sparkContext.broadcast(Lexicon(learn_lexicon(training)))
 

@@ -250,3 +250,11 @@ def test_toxicity_of_held_out_texts(spark, odd_docs):
     assert toxicity.hit_counts("a zorkhaed, Zorkhead and zorkhed", lexicon) == (1, 1, 0)
     assert toxicity.hit_counts('they wrote "such a zorkhead" to me', lexicon) == (0, 0, 1)
     assert plain_words("Ab-é1") == ["ab".encode(), "é1".encode()]
+
+
+def test_toxicity_learns_from_a_bounded_number_of_labels(spark):
+    docs = spark.range(4000).selectExpr(
+        "id doc_id", "if(id % 4 = 0, 'what a zorkhead they are', 'a calm and sunny day') text", "int(id % 4 = 0) toxic")
+    got = toxicity.score_toxicity(docs.drop("toxic"), docs.select("doc_id", "toxic"), training_labels=400)
+    assert got.filter("(toxicity.score >= 0.5) != (doc_id % 4 = 0)").count() == 0
+    assert 300 < toxicity._drawn(docs.union(docs).select("doc_id", "toxic"), 400).count() < 500
