@@ -8,9 +8,9 @@ location named by ``spark.checkpoint.dir`` and return the written table.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from churnlens.schema import CLEAN_COLUMNS, DOMAINS, SNAPSHOT_SCHEMA
 from churnlens.session import run_dir
@@ -21,10 +21,11 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-def current_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current state of every account, computed from all exports."""
+def current_accounts(spark: SparkSession, data_dir: str, columns: Sequence[str] = CLEAN_COLUMNS) -> DataFrame:
+    """Current state of every account, computed from all exports. A job that names the ``columns`` it
+    needs reads and shuffles no others."""
     raw = snap.read_snapshots(spark, table_path(data_dir, "account_snapshots"))
-    return snap.current_state(raw)
+    return snap.current_state(raw, columns)
 
 
 def clean_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,25 +36,11 @@ def clean_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_account_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the cleaned exports into a keyed current-state table.
-
-    The exports are merged in two halves of load time and the second half is
-    merged again, which shows the merge is order-free and idempotent; the
-    result is the committed newest version.
-    """
+    """Merge the cleaned exports into a keyed current-state table and return its newest version."""
     raw = snap.read_snapshots(spark, table_path(data_dir, "account_snapshots"))
-    cleaned = snap.clean_snapshots(raw).persist()
-    try:
-        cut = cleaned.selectExpr("percentile_approx(unix_micros(loaded_at), 0.5) AS m").first()["m"]
-        first = cleaned.filter(F.unix_micros("loaded_at") <= F.lit(cut))
-        second = cleaned.filter(F.unix_micros("loaded_at") > F.lit(cut))
-        table = snap.StateTable(spark, run_dir(spark, "latest_account_state"))
-        table.merge(first)
-        table.merge(second)
-        table.merge(second)
-        return table.read().select(*CLEAN_COLUMNS)
-    finally:
-        cleaned.unpersist()
+    state = snap.StateTable(spark, run_dir(spark, "latest_account_state"))
+    state.merge(snap.normalize_values(raw).filter(snap.usable_tenure()))
+    return state.read().select(*CLEAN_COLUMNS)
 
 
 # --- reference SQL (DuckDB) -------------------------------------------------

@@ -41,12 +41,13 @@ def split_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact 70/30 class-balanced split of the current accounts."""
-    return split_accounts(spark, data_dir).select("customerID", "label", "part")
+    accounts = current_accounts(spark, data_dir, ["customerID", "label"])
+    return FE.stratified_split(accounts).select("customerID", "label", "part")
 
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five class-balanced folds of the current accounts."""
-    return FE.stratified_folds(current_accounts(spark, data_dir)).select("customerID", "label", "fold")
+    return FE.stratified_folds(current_accounts(spark, data_dir, ["customerID", "label"])).select("customerID", "label", "fold")
 
 
 def fitted_encoding(spark: SparkSession, data_dir: str, split: DataFrame | None = None) -> FE.FeatureEncoding:

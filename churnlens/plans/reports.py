@@ -16,6 +16,8 @@ from churnlens.plans.accounts import current_accounts, with_current
 from churnlens.schema import REPORT_RULES
 
 RULES = REPORT_RULES
+#: What the segments, risk signals and churn rates of the rules are made from.
+RULE_COLUMNS = ["customerID", "tenure", *[s.attribute for s in RULES.signals], "label"]
 
 # segment and risk_count of the report rules, as SQL over the current rows
 SEGMENT_SQL = "(CAST(tenure > 10.5 AS INT) + CAST(tenure > 22.5 AS INT) + CAST(tenure > 54.5 AS INT))"
@@ -27,7 +29,7 @@ WITH_SEGMENTS_SQL = f"seg AS (SELECT *, {SEGMENT_SQL} AS segment, {RISK_COUNT_SQ
 
 def tenure_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn rate and account count at each tenure month."""
-    return R.tenure_curve(current_accounts(spark, data_dir))
+    return R.tenure_curve(current_accounts(spark, data_dir, ["tenure", "label"]))
 
 
 TENURE_CURVE_SQL = with_current(
@@ -36,7 +38,9 @@ TENURE_CURVE_SQL = with_current(
 
 def factor_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn rate and count under seven overlapping risk conditions."""
-    return R.factor_rates(current_accounts(spark, data_dir))
+    return R.factor_rates(current_accounts(
+        spark, data_dir, ["SeniorCitizen", "InternetService", "OnlineSecurity", "TechSupport", "Contract",
+                          "PaperlessBilling", "PaymentMethod", "label"]))
 
 
 FACTOR_RATES_SQL = with_current("""
@@ -54,7 +58,7 @@ SELECT factor, n, r AS churn_rate, CAST(row_number() OVER (ORDER BY r DESC NULLS
 
 def segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account count and churn rate per lifecycle segment, with names."""
-    return R.segment_profile(current_accounts(spark, data_dir), RULES)
+    return R.segment_profile(current_accounts(spark, data_dir, ["tenure", "label"]), RULES)
 
 
 SEGMENT_PROFILE_SQL = with_current(f""", {WITH_SEGMENTS_SQL}
@@ -64,7 +68,7 @@ FROM seg GROUP BY segment""")
 
 def risk_count_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account count and churn rate per number of risk signals held."""
-    return R.risk_count_distribution(current_accounts(spark, data_dir), RULES)
+    return R.risk_count_distribution(current_accounts(spark, data_dir, RULE_COLUMNS), RULES)
 
 
 RISK_COUNT_DISTRIBUTION_SQL = with_current(f""", {WITH_SEGMENTS_SQL}
@@ -73,7 +77,7 @@ SELECT risk_count, count(*) AS n, avg(label) AS churn_rate FROM seg GROUP BY ris
 
 def top_group_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn rate of accounts holding all three signals over the overall rate."""
-    return R.top_group_lift(current_accounts(spark, data_dir), RULES, top=3)
+    return R.top_group_lift(current_accounts(spark, data_dir, RULE_COLUMNS), RULES, top=3)
 
 
 TOP_GROUP_LIFT_SQL = with_current(f""", {WITH_SEGMENTS_SQL}
@@ -85,7 +89,7 @@ FROM g""")
 
 def segment_attribute_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn rate and count per value of six attributes within each segment."""
-    return R.segment_attribute_breakdown(current_accounts(spark, data_dir), RULES)
+    return R.segment_attribute_breakdown(current_accounts(spark, data_dir, ["tenure", *R.BREAKDOWN_ATTRIBUTES, "label"]), RULES)
 
 
 SEGMENT_ATTRIBUTE_BREAKDOWN_SQL = with_current(f""", {WITH_SEGMENTS_SQL}
@@ -102,7 +106,7 @@ SELECT *, CAST(row_number() OVER (PARTITION BY segment, attribute ORDER BY churn
 
 def holder_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn rate of holders vs non-holders of six attribute values."""
-    return R.holder_contrast(current_accounts(spark, data_dir))
+    return R.holder_contrast(current_accounts(spark, data_dir, [*[a for a, _ in R.CONTRAST_PAIRS], "label"]))
 
 
 def _contrast_row(a: str, v: str) -> str:
@@ -118,7 +122,7 @@ HOLDER_CONTRAST_SQL = with_current(
 
 def false_negative_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue lost per missed churner."""
-    return R.false_negative_cost(current_accounts(spark, data_dir))
+    return R.false_negative_cost(current_accounts(spark, data_dir, ["tenure", "MonthlyCharges", "label"]))
 
 
 FALSE_NEGATIVE_COST_SQL = with_current("""
@@ -130,7 +134,7 @@ SELECT *, (mean_tenure_stayed - mean_tenure_churned) * mean_charge_churned AS co
 
 def core_cause(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main churn cause of every account."""
-    return R.core_causes(current_accounts(spark, data_dir), RULES)
+    return R.core_causes(current_accounts(spark, data_dir, RULE_COLUMNS), RULES)
 
 
 CAUSE_SQL = ("CASE WHEN segment = 0 AND risk_count <= 2 THEN 'Early tenure' "
@@ -144,7 +148,7 @@ SELECT customerID, segment, risk_count, {CAUSE_SQL} AS cause FROM seg""")
 
 def high_charge_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag accounts at or above the 70th percentile of monthly charges."""
-    return R.high_charge_flag(current_accounts(spark, data_dir))
+    return R.high_charge_flag(current_accounts(spark, data_dir, ["customerID", "MonthlyCharges"]))
 
 
 HIGH_CHARGE_FLAG_SQL = with_current("""
@@ -155,7 +159,7 @@ FROM current, t""")
 
 def rate_standard_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wald standard error of churn rates per segment and per signal count."""
-    acc = R.with_segments(current_accounts(spark, data_dir), RULES)
+    acc = R.with_segments(current_accounts(spark, data_dir, RULE_COLUMNS), RULES)
     parts = []
     for grouping in ("segment", "risk_count"):
         g = acc.groupBy(F.col(grouping).alias("group")).agg(F.count(F.lit(1)).alias("n"),
@@ -174,7 +178,7 @@ SELECT grouping, "group", n, rate, sqrt(rate * (1 - rate) / n) AS se, 3.92 * sqr
 
 def rate_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sample variance of per-group churn rates, for segments and signal counts."""
-    acc = R.with_segments(current_accounts(spark, data_dir), RULES)
+    acc = R.with_segments(current_accounts(spark, data_dir, RULE_COLUMNS), RULES)
     parts = []
     for grouping in ("segment", "risk_count"):
         rates = acc.groupBy(grouping).agg(F.avg(F.col("label").cast("double")).alias("rate"))
@@ -193,7 +197,7 @@ UNION ALL SELECT 'risk_count', count(*), CASE WHEN count(*) >= 2 THEN var_samp(r
 
 def top_signals_by_risk_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most-held risk signals among accounts with each signal count."""
-    acc = R.with_segments(current_accounts(spark, data_dir), RULES)
+    acc = R.with_segments(current_accounts(spark, data_dir, RULE_COLUMNS), RULES)
     return R.top_signals_by_risk_count(acc, RULES)
 
 
@@ -207,7 +211,7 @@ SELECT * FROM r WHERE rank <= 3""")
 
 def risk_attribute_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holders and churn rate of each signal in each segment, with totals."""
-    acc = R.with_segments(current_accounts(spark, data_dir), RULES)
+    acc = R.with_segments(current_accounts(spark, data_dir, RULE_COLUMNS), RULES)
     return R.risk_attribute_by_segment(acc, RULES)
 
 
@@ -229,7 +233,7 @@ SELECT attribute, CAST(segment AS INT) AS segment, n, churn_rate FROM ({_signal_
 
 def customer_risk_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's held signals split into core risks of its segment and other risks."""
-    acc = current_accounts(spark, data_dir)
+    acc = current_accounts(spark, data_dir, [*RULE_COLUMNS, "MonthlyCharges"])
     flags = R.high_charge_flag(acc).select("customerID", "high_charge")
     return R.customer_risk_detail(R.with_segments(acc, RULES).join(flags, "customerID"), RULES)
 

@@ -17,6 +17,7 @@ from churnlens.operators import metrics as M
 from churnlens.operators import reports as R
 from churnlens.operators import resample as RS
 from churnlens.plans.accounts import current_accounts, table_path
+from churnlens.plans.reports import RULE_COLUMNS
 from churnlens.schema import REPORT_RULES
 from churnlens.session import run_dir
 
@@ -25,7 +26,7 @@ FALLBACK_GAP = {"auc_hanley_mcneil": 1.3, "proportion_wilson": 1.1}
 
 
 def _accounts(spark, data_dir) -> DataFrame:
-    return R.with_segments(current_accounts(spark, data_dir), RULES)
+    return R.with_segments(current_accounts(spark, data_dir, RULE_COLUMNS), RULES)
 
 
 def group_cells(acc: DataFrame, grouping: str) -> DataFrame:

@@ -11,10 +11,10 @@ existing state equals recomputing from all rows.
 
 from __future__ import annotations
 
-from functools import reduce
-
 import os
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,50 +92,39 @@ class CleanOutput:
 def write_clean_snapshots(raw: DataFrame, out_dir: str) -> CleanOutput:
     """Write the cleaned table and the quarantine table under ``out_dir``.
 
-    Both are projections of one normalisation; the normalised rows are
-    cached so the source is scanned once.
+    Each reads the source with its own filter on ``tenure``, which reaches the
+    Parquet scan; a cache of the whole history would cost more than the second scan.
     """
-    norm = normalize_values(raw).persist()
-    try:
-        cleaned = norm.filter(usable_tenure()).dropDuplicates().select(*CLEAN_COLUMNS)
-        quarantine = (norm.filter(~usable_tenure())
-                      .withColumn("reason", quarantine_reason())
-                      .select(*QUARANTINE_COLUMNS))
-        out = CleanOutput(os.path.join(out_dir, "cleaned"), os.path.join(out_dir, "quarantine"))
-        cleaned.write.mode("overwrite").parquet(out.cleaned_path)
-        quarantine.write.mode("overwrite").parquet(out.quarantine_path)
-        return out
-    finally:
-        norm.unpersist()
-
-
-def newest_key() -> F.Column:
-    """Ordering struct of a cleaned row; the newest row of an account is its max."""
-    # Ordering struct: as_of, loaded_at, then every other column so that full
-    # ties resolve the same way on every run.
-    rest = [c for c in CLEAN_COLUMNS if c not in ("customerID", "as_of", "loaded_at")]
-    return F.struct(F.col("as_of"), F.col("loaded_at"), *[F.col(c) for c in rest])
-
-
-def latest_state(cleaned: DataFrame) -> DataFrame:
+    out = CleanOutput(os.path.join(out_dir, "cleaned"), os.path.join(out_dir, "quarantine"))
+    clean_snapshots(raw).write.mode("overwrite").parquet(out.cleaned_path)
+    quarantined_snapshots(raw).write.mode("overwrite").parquet(out.quarantine_path)
+    return out
+
+
+def newest_key(columns: Sequence[str] = CLEAN_COLUMNS) -> F.Column:
+    """Ordering struct of a cleaned row; the newest row of an account is its max. After the two dates
+    come the other columns, so that full ties resolve the same way on every run."""
+    return F.struct("as_of", "loaded_at", *[c for c in columns if c not in ("customerID", "as_of", "loaded_at")])
+
+
+def latest_state(cleaned: DataFrame, columns: Sequence[str] = CLEAN_COLUMNS) -> DataFrame:
     """One row per customerID: newest ``as_of``, then newest ``loaded_at``.
 
     A correction (same month, later load) replaces the row it corrects; a late
     row for an older month never replaces a newer month.
     """
-    picked = (cleaned.groupBy("customerID")
-              .agg(F.max(newest_key()).alias("_row")))
-    return picked.select("customerID", "_row.*").select(*CLEAN_COLUMNS)
+    picked = cleaned.groupBy("customerID").agg(F.max(newest_key(columns)).alias("_row"))
+    return picked.select("customerID", "_row.*").select(*columns)
 
 
-def current_state(raw: DataFrame) -> DataFrame:
-    """Newest cleaned row per account straight from raw exports.
+def current_state(raw: DataFrame, columns: Sequence[str] = CLEAN_COLUMNS) -> DataFrame:
+    """Newest cleaned row per account straight from raw exports, with the named columns.
 
     Exact repeats cannot change a max, so no separate de-duplication (and
-    no extra shuffle) is needed before the pick.
+    no extra shuffle) is needed before the pick. Other columns than the named
+    ones are neither read nor shuffled.
     """
-    cleaned = normalize_values(raw).filter(usable_tenure()).select(*CLEAN_COLUMNS)
-    return latest_state(cleaned)
+    return latest_state(normalize_values(raw).filter(usable_tenure()), columns)
 
 
 def merge_state(current: DataFrame | None, updates: DataFrame) -> DataFrame:

@@ -53,3 +53,9 @@ def test_boosting_learns_a_rule():
     fits = np.arange(2000) % 5 > 0
     margins = boosted_margins(binned(x), y, fits, 2, 0.2, [5, 40])
     assert ((margins[40] > 0) == (y > 0))[~fits].mean() > 0.97 and sorted(margins) == [5, 40]
+
+
+def test_reports_read_only_the_columns_they_use(spark, small_dir):
+    plan = reports.tenure_curve(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "tenure" in plan and "Churn" in plan
+    assert "MonthlyCharges" not in plan and "Contract" not in plan
