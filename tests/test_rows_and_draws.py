@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from churnlens.functions.columns import canonical_text, parse_charges
 from churnlens.operators import reports, resample
 from churnlens.operators.boosting import binned, boosted_margins
+from churnlens.plans.reports import tenure_curve
 from churnlens.schema import CUSTOMER_COLUMNS
 from churnlens.sources.snapshots import read_customer_csv
 from churnlens.streaming.snapshots import row_hash
@@ -56,6 +57,6 @@ def test_boosting_learns_a_rule():
 
 
 def test_reports_read_only_the_columns_they_use(spark, small_dir):
-    plan = reports.tenure_curve(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    plan = tenure_curve(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "tenure" in plan and "Churn" in plan
     assert "MonthlyCharges" not in plan and "Contract" not in plan
