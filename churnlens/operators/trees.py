@@ -198,16 +198,16 @@ def score_with_model(accounts: DataFrame, model: TreeModel, boundaries: Sequence
     return feats.withColumn(prob_col, 1.0 / (1.0 + F.exp(-margin))).drop(*names.values())
 
 
-def gain_importance(nodes: DataFrame, top: int = 15) -> DataFrame:
-    """Mean gain per split of each feature, scaled to sum to one per model; top n ranked."""
+def gain_importance(nodes: DataFrame, top: int | None = 15) -> DataFrame:
+    """Mean gain per split of each feature, scaled to sum to one per model; the top n ranked, or all."""
     splits = (nodes.dropDuplicates(["model_id", "tree_id", "node_id"])
               .filter(F.col("feature").isNotNull() & F.col("gain").isNotNull()))
     mean = splits.groupBy("model_id", "feature").agg(F.avg("gain").alias("_m"))
     total = F.sum("_m").over(Window.partitionBy("model_id"))
     imp = mean.withColumn("importance", F.col("_m") / total)
     w = Window.partitionBy("model_id").orderBy(F.desc("importance"), "feature")
-    return (imp.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= top)
-            .select("model_id", "rank", "feature", "importance"))
+    ranked = imp.select("model_id", F.row_number().over(w).alias("rank"), "feature", "importance")
+    return ranked if top is None else ranked.filter(F.col("rank") <= top)
 
 
 def root_split_counts(nodes: DataFrame, group_prefix: str = "segment_") -> DataFrame:

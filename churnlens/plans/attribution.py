@@ -47,7 +47,7 @@ def segment_feature_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the segment features stand among all features of the served model."""
     nodes, model = _served(spark, data_dir)
     served_nodes = nodes.filter(F.col("model_id") == model.model_id)
-    gain = TR.gain_importance(served_nodes, top=10_000).select("feature", "importance", F.col("rank").cast("int"))
+    gain = TR.gain_importance(served_nodes, top=None).select("feature", "importance", F.col("rank").cast("int"))
     shap = shap_importance(spark, data_dir)
     features = sorted(set(model.features) | {f"{SEGMENT_PREFIX}{k}" for k in range(len(RULES.boundaries) + 1)})
     return feature_ranking(gain, shap, features)
