@@ -99,8 +99,10 @@ def highest_inner_products(vectors: DataFrame, is_query: str) -> DataFrame:
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     vectors = vectors.filter(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & finite)
     index = stored(_blocks(vectors, INDEX_ROWS), "vectors")
+    # A block that spans several Arrow batches comes in several packs, so each pack has a number of its own.
     queries = _blocks(vectors.filter(is_query), QUERY_ROWS).select(
-        F.col("block").alias("query_block"), F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors"))
+        F.monotonically_increasing_id().alias("query_block"), F.col("ids").alias("query_ids"),
+        F.col("vectors").alias("query_vectors"))
     # Every block of queries meets every block of the index.
     n = index.agg(F.max("blocks")).first()[0] or 1
     pairs = stored(queries, "queries").withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n - 1)))).join(

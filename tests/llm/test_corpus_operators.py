@@ -119,6 +119,24 @@ def test_vector_search_equals_brute_force(spark):
     assert vector_search.highest_inner_products(df.limit(0), "true").count() == 0
 
 
+def test_vector_search_of_queries_in_many_batches(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "QUERY_ROWS", 40)
+    rng = np.random.default_rng(2)
+    values = rng.integers(-99, 99, (300, 4))
+    df = spark.createDataFrame([(i, (v / 64).tolist()) for i, v in enumerate(values)], "vec_id long, embedding array<float>")
+    want = []
+    for row in range(0, 300, 2):
+        scores = values @ values[row]
+        best = [i for i in np.lexsort((np.arange(300), -scores)) if i != row][:20]
+        want += [(row, k + 1, int(i), int(scores[i])) for k, i in enumerate(best)]
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 16)
+    try:
+        got = vector_search.highest_inner_products(df, "vec_id % 2 = 0").collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert sorted(map(tuple, got)) == want
+
+
 def test_shards_hold_all_rows(odd_docs):
     docs = odd_docs.unionByName(odd_docs).repartition(3)
     got = sharding.shuffled_shards(docs, shards=3, bucket_bytes=1000)
