@@ -3,7 +3,8 @@
 Conversations that begin alike form a prefix tree. Its turns are written depth first into one text, so
 a shared turn stands there once. Each turn has the position ids that it would have in its own
 conversation, and the intervals of the text that it may attend to: itself and its ancestors. Trees of
-more than a bounded number of conversations are split, and each part writes its shared turns itself.
+more than a bounded number of conversations are split between neighbours in an order that keeps shared
+turns together, so only the turns above a split are written again.
 
 A turn reads `<|turn|>role<|text|>text<|end|>`. Inside roles and texts, a backslash precedes each
 backslash and the bar of each `<|`, so no text can imitate a mark.
@@ -74,10 +75,25 @@ def written_tree(conversations: list[tuple[int | None, list[tuple[str, str]]]])
     return {"text": "".join(text), "turns": turns, "learned": learned, "conversations": ends}
 
 
-def _write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        yield pd.DataFrame([written_tree([
-            (c["conv_id"], [(t["role"], t["text"]) for t in c["turns"]]) for c in tree]) for tree in batch["tree"]])
+def _write(size: int):
+    """Writes a tree for each run of rows with the same root, or several of at most `size` conversations."""
+
+    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        tree, root = [], None
+        for batch in batches:
+            rows = []
+            for conv_id, turns, own in zip(batch["conv_id"], batch["turns"], batch["root"]):
+                if tree and (own != root or len(tree) == size):
+                    rows.append(written_tree(tree))
+                    tree = []
+                root = own
+                tree.append((None if pd.isna(conv_id) else int(conv_id), [(t["role"], t["text"]) for t in turns]))
+            if rows:
+                yield pd.DataFrame(rows)
+        if tree:
+            yield pd.DataFrame([written_tree(tree)])
+
+    return write
 
 
 def format_conversations(turns: DataFrame) -> DataFrame:
@@ -90,14 +106,18 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     conversation must fit into memory. Other columns are ignored; an empty table has no trees.
     """
     turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    whole = stored(turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns")).withColumn(
-        "root", F.xxhash64(F.col("turns")[0]["role"], F.col("turns")[0]["text"])), "conversations")
+    whole = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    path = F.transform("turns", lambda t: F.xxhash64(t["role"], t["text"]))
+    whole = stored(whole.withColumn("path", path).withColumn("root", F.col("path")[0]), "conversations")
     # At most one row for each TREE_CONVERSATIONS conversations.
     large = stored(whole.groupBy("root").agg(F.count("*").alias("n")).filter(F.col("n") > TREE_CONVERSATIONS), "large")
-    part = F.pmod(F.xxhash64("conv_id"), F.ceil(2 * F.coalesce("n", F.lit(0)) / TREE_CONVERSATIONS) + 1)
-    trees = whole.join(F.broadcast(large), "root", "left").groupBy("root", part.alias("part")).agg(
-        F.collect_list(F.struct("conv_id", "turns")).alias("tree"))
-    return trees.select("tree").mapInPandas(_write, TREE)
+    # Conversations that begin alike are neighbours in the order of their paths. Only large trees may lie in
+    # several partitions; conv_id parts those of equal conversations.
+    split = F.col("n").isNotNull()
+    rows = whole.join(F.broadcast(large), "root", "left").repartitionByRange(
+        "root", F.when(split, F.col("path")), F.when(split, F.col("conv_id"))).sortWithinPartitions("path", "conv_id")
+    # As text, since a null would turn the ids of a batch into floating-point numbers.
+    return rows.select(F.col("conv_id").cast("string"), "turns", "root").mapInPandas(_write(TREE_CONVERSATIONS), TREE)
 
 
 def read_conversation(tree, last_turn: int) -> tuple[str, list[tuple[str, str]], str]:

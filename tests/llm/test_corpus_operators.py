@@ -237,6 +237,19 @@ def test_conversations_read_back(spark, monkeypatch):
     assert len(trees.collect()) < 40
 
 
+def test_large_trees_keep_shared_turns_together(spark, monkeypatch):
+    monkeypatch.setattr(conversations, "TREE_CONVERSATIONS", 8)
+    # Made-up turns: all conversations share the first, each ten of them the next six, and the last is their own.
+    rows = [(conv, k, "user", "hi" if k == 0 else f"{conv % 20} {k}" if k < 7 else f"own {conv}")
+            for conv in range(200) for k in range(8)] + [(None, 0, "user", "hi")]
+    trees = conversations.format_conversations(
+        spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    assert sorted((c.conv_id for t in trees for c in t.conversations), key=str) == sorted([None, *range(200)], key=str)
+    assert max(len(t.conversations) for t in trees) <= 8
+    # Each split repeats the seven turns above it at most.
+    assert sum(len(t.turns) for t in trees) <= 1 + 20 * 6 + 200 + 7 * (len(trees) - 1) and len(trees) <= 200 / 8 + 4
+
+
 def distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
