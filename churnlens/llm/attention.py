@@ -75,14 +75,23 @@ def gradients(m: dict[str, np.ndarray], inputs: np.ndarray, targets: np.ndarray)
     return loss, g
 
 
+def windows_of(symbols: np.ndarray) -> np.ndarray:
+    """Consecutive windows of WINDOW + 1 symbols, in which each symbol but the first is a target once;
+    negative ones follow the end."""
+    n = -(-(len(symbols) - 1) // WINDOW)
+    padded = np.full(n * WINDOW + 1, -1, symbols.dtype)
+    padded[:len(symbols)] = symbols
+    return padded[np.arange(n)[:, None] * WINDOW + np.arange(WINDOW + 1)]
+
+
 def trained(m: dict[str, np.ndarray], windows: np.ndarray, steps: int, rate: float, seed: int) -> dict[str, np.ndarray]:
-    """The model after `steps` steps of Adam, or one pass over `windows` if that is more. A window has
-    WINDOW + 1 symbols; negative ones follow the end of a text."""
+    """The model after as many passes over all `windows` as make up `steps` steps of Adam, at least one."""
     rng, m = np.random.default_rng(seed), {k: v.copy() for k, v in m.items()}
     mean, square = {k: np.zeros_like(v) for k, v in m.items()}, {k: np.zeros_like(v) for k, v in m.items()}
     size = 64
-    for step in range(1, max(steps, len(windows) // size) + 1):
-        batch = windows[rng.integers(0, len(windows), size)]
+    order = np.concatenate([rng.permutation(len(windows)) for _ in range(-(-steps * size // len(windows)))])
+    for step, first in enumerate(range(0, len(order), size), 1):
+        batch = windows[order[first:first + size]].astype(np.int64)
         _, g = gradients(m, np.maximum(batch[:, :-1], 0), batch[:, 1:])
         for k in m:
             mean[k] += 0.1 * (g[k] - mean[k])

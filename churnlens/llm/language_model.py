@@ -2,8 +2,9 @@
 
 A word's class is its leading subword: the most frequent subwords have a class each, the others share
 one. The attention model gives the probability of the next class from the classes before it; the word's
-share of its class comes from the counts of all training documents. Training is data parallel: every
-training document gives one window, each task trains on its own, and the weights are averaged.
+share of its class comes from the counts of all training documents. Training is data parallel: training
+documents are cut into windows that cover all their words, each task trains on its own, and the weights
+are averaged.
 
 Counts of frequent words, at most HEAD_WORDS, are broadcast. All other words are joined to their counts.
 """
@@ -22,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm.attention import LEARNING_RATE, WINDOW, new_model, text_scores, trained
+from churnlens.llm.attention import LEARNING_RATE, WINDOW, new_model, text_scores, trained, windows_of
 from churnlens.llm.corpus import MEMO_WORDS, id_fold, spaced_words, stored, table
 
 CLASSES = 64
@@ -128,19 +129,15 @@ class Model:
 
 
 def _windows(texts: DataFrame, ranks, model) -> DataFrame:
-    """One window of classes of each text, at a place that depends on the text."""
+    """The windows of classes that cover each text."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         vocabulary = Vocabulary(ranks.value)
         for batch in batches:
             rows = []
             for text in batch["text"]:
-                words = _tokens(text)
-                at = xxhash.xxh3_64_intdigest(text or "") % max(1, len(words) - WINDOW + 1)
-                own = vocabulary.of(words[max(0, at - 1):at + WINDOW])
-                symbols = model.value.class_of([vocabulary.leads[i] for i in own])
-                symbols = symbols if at else np.concatenate(([CLASSES], symbols))
-                rows.append(np.concatenate((symbols, np.full(WINDOW + 1 - len(symbols), -1))).astype(np.int16).tobytes())
+                symbols = model.value.class_of([vocabulary.leads[i] for i in vocabulary.of(_tokens(text))])
+                rows.append(windows_of(np.append(CLASSES, symbols).astype(np.int16)).tobytes())
             if vocabulary.full():
                 vocabulary.clear()
             yield pd.DataFrame({"symbols": rows})
@@ -158,7 +155,7 @@ def train(windows: DataFrame, weights: dict[str, np.ndarray]) -> dict[str, np.nd
         def one(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             model, n, value = start.value, 0, None
             for i, batch in enumerate(batches):
-                symbols = np.frombuffer(b"".join(batch["symbols"]), np.int16).reshape(-1, WINDOW + 1).astype(np.int64)
+                symbols = np.frombuffer(b"".join(batch["symbols"]), np.int16).reshape(-1, WINDOW + 1)
                 model = trained(model, symbols, STEPS, LEARNING_RATE / 2 ** turn, i)
                 n += len(symbols)
             if n:

@@ -199,6 +199,22 @@ def test_attention_gradients():
         assert (losses[0] - losses[1]) / 2e-5 == pytest.approx(gradient[name][at], abs=1e-6)
 
 
+def test_language_model_trains_on_all_words(spark, monkeypatch):
+    seen = []
+    train = language_model.train
+
+    def watched(windows, *rest):
+        seen.extend(np.frombuffer(r["symbols"], np.int16).reshape(-1, attention.WINDOW + 1) for r in windows.collect())
+        return train(windows, *rest)
+
+    monkeypatch.setattr(language_model, "train", watched)
+    sizes = [0, 1, 31, 32, 33, 5000]
+    docs = spark.createDataFrame([(i, prose(random.Random(i), n)) for i, n in enumerate(sizes)], "doc_id long, text string")
+    language_model.score_texts(docs)
+    # Every word and every end is a target once.
+    assert sum(int((x[:, 1:] >= 0).sum()) for x in seen) >= sum(n + 1 for n in sizes)
+
+
 @pytest.mark.parametrize("head", [0, 500_000])
 def test_language_model_counts(spark, monkeypatch, head):
     monkeypatch.setattr(language_model, "HEAD_WORDS", head)  # all words through the join, or none
