@@ -1,7 +1,13 @@
-"""A small causal self-attention model in numpy: one layer, one head, from symbols to the next symbol."""
+"""A small causal self-attention model in numpy: one layer, one head, from symbols to the next symbol.
+
+The next symbol is found by choices between two sides on a path through a Huffman tree. Its probability is
+the product of theirs, so those of all symbols add up to one, at the cost of a few choices for each.
+"""
 
 from __future__ import annotations
 
+import heapq
+
 import numpy as np
 
 #: Positions of a window, and how many of them only give context to the next ones.
@@ -14,12 +20,48 @@ LEARNING_RATE = 0.01
 _MASK = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
 
 
-def new_model(symbols: int, seed: int = 5) -> dict[str, np.ndarray]:
-    """Weights for `symbols` symbols; one more input symbol stands for the start of a text."""
-    rng = np.random.default_rng(seed)
+class Tree:
+    """The paths from the root to each symbol; the more frequent a symbol, the shorter its path."""
+
+    def __init__(self, counts: np.ndarray):
+        """`counts`: a positive number for each of two or more symbols."""
+        n = len(counts)
+        parents, sides, odds = np.zeros(2 * n - 1, np.int32), np.zeros(2 * n - 1, np.float32), np.zeros(n - 1, np.float32)
+        heap = [(float(count), i) for i, count in enumerate(counts)]
+        heapq.heapify(heap)
+        for node in range(n, 2 * n - 1):
+            (a, left), (b, right) = heapq.heappop(heap), heapq.heappop(heap)
+            parents[[left, right]], sides[[left, right]] = node, (-1, 1)
+            odds[node - n] = np.log(b / a)
+            heapq.heappush(heap, (a + b, node))
+        at, symbols, steps = np.arange(n), np.arange(n), []
+        while len(at):
+            steps.append((symbols, parents[at] - n, sides[at]))
+            at = parents[at]
+            symbols, at = symbols[at < 2 * n - 2], at[at < 2 * n - 2]
+        symbols, nodes, sides = map(np.concatenate, zip(*steps))
+        order = np.argsort(symbols, kind="stable")
+        self.nodes, self.sides, self.lengths = nodes[order], sides[order], np.bincount(symbols)
+        self.first = np.cumsum(self.lengths) - self.lengths
+        #: Logarithm of the odds of each node's second side, from the counts.
+        self.odds = odds
+
+    def paths(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Nodes and sides of the symbols' paths, one after the other, with their lengths and beginnings."""
+        lengths = self.lengths[symbols]
+        starts = np.cumsum(lengths) - lengths
+        at = np.arange(lengths.sum()) + np.repeat(self.first[symbols] - starts, lengths)
+        return self.nodes[at], self.sides[at], lengths, starts
+
+
+def new_model(tree: Tree, seed: int = 5) -> dict[str, np.ndarray]:
+    """Weights for the symbols of `tree`; one more input symbol stands for the start of a text. Without
+    training, probabilities are close to the shares of the counts."""
+    rng, symbols = np.random.default_rng(seed), len(tree.lengths)
     shapes = {"symbol": (symbols + 1, WIDTH), "position": (WINDOW, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH),
-              "value": (WIDTH, WIDTH), "mixed": (WIDTH, WIDTH), "out": (WIDTH, symbols), "bias": (symbols,)}
-    return {k: (rng.standard_normal(s) * (0 if k == "bias" else 0.2)).astype(np.float32) for k, s in shapes.items()}
+              "value": (WIDTH, WIDTH), "mixed": (WIDTH, WIDTH)}
+    model = {k: (rng.standard_normal(s) * 0.2).astype(np.float32) for k, s in shapes.items()}
+    return model | {"out": np.zeros((symbols - 1, WIDTH), np.float32), "bias": tree.odds.copy()}
 
 
 def _exponentials(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -37,30 +79,44 @@ def _softmax(x: np.ndarray) -> np.ndarray:
 
 
 def _forward(m: dict[str, np.ndarray], inputs: np.ndarray) -> tuple[np.ndarray, ...]:
-    """All intermediate results, up to the logits of the next symbols."""
+    """All intermediate results, up to the vectors that the choices depend on."""
     h = m["symbol"][inputs] + m["position"]
     q, k, v = h @ m["query"], h @ m["key"], h @ m["value"]
     attention = _softmax(q @ k.transpose(0, 2, 1) * np.float32(WIDTH ** -0.5) + _MASK)
     seen = attention @ v
     z = h + seen @ m["mixed"]
-    return h, q, k, v, attention, seen, z, z @ m["out"] + m["bias"]
+    return h, q, k, v, attention, seen, z
+
+
+def _losses(x: np.ndarray) -> np.ndarray:
+    """Negative logarithm of the probability of choices with the log odds `x`."""
+    return np.log1p(np.exp(-np.maximum(x, -60)))
+
+
+def _summed(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows, and the sums of their values."""
+    order = np.argsort(rows, kind="stable")
+    rows = rows[order]
+    first = np.flatnonzero(np.concatenate(([True], rows[1:] != rows[:-1])))
+    return rows[first], np.add.reduceat(values[order], first)
 
 
-def gradients(m: dict[str, np.ndarray], inputs: np.ndarray, targets: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:
-    """Mean loss (natural logarithm) over the targets that aren't negative, and its gradients."""
-    h, q, k, v, attention, seen, z, logits = _forward(m, inputs)
-    p = _softmax(logits)
+def gradients(m: dict[str, np.ndarray], tree: Tree, inputs: np.ndarray, targets: np.ndarray) -> tuple[float, dict]:
+    """Mean loss (natural logarithm) over the targets that aren't negative, of which there is one at least,
+    and its gradients: for each name the rows that have one, and their values."""
+    h, q, k, v, attention, seen, z = _forward(m, inputs)
     real = targets >= 0
-    n = max(1, int(real.sum()))
-    rows, columns = np.nonzero(real)
-    at = targets[real]
-    loss = -float(np.log(p[rows, columns, at] + 1e-30).sum()) / n
-    d = p * real[..., None]
-    d[rows, columns, at] -= 1
-    d /= n
+    n = int(real.sum())
+    nodes, sides, lengths, starts = tree.paths(targets[real])
+    ends, out = np.repeat(z[real], lengths, axis=0), m["out"][nodes]
+    x = sides * (np.einsum("ij,ij->i", ends, out) + m["bias"][nodes])
+    loss = float(_losses(x).sum()) / n
+    d = (-sides / (1 + np.exp(np.minimum(x, 60))) / n)[:, None]
+    at, sums = _summed(nodes, np.concatenate((d * ends, d), axis=1))
+    rows, g = {"out": at, "bias": at}, {"out": sums[:, :-1], "bias": sums[:, -1]}
+    dz = np.zeros_like(z)
+    dz[real] = np.add.reduceat(d * out, starts)
     flat = lambda x: x.reshape(-1, x.shape[-1])
-    g = {"out": flat(z).T @ flat(d), "bias": flat(d).sum(axis=0)}
-    dz = d @ m["out"].T
     g["mixed"] = flat(seen).T @ flat(dz)
     dseen = dz @ m["mixed"].T
     dv = attention.transpose(0, 2, 1) @ dseen
@@ -70,9 +126,8 @@ def gradients(m: dict[str, np.ndarray], inputs: np.ndarray, targets: np.ndarray)
     g |= {"query": flat(h).T @ flat(dq), "key": flat(h).T @ flat(dk), "value": flat(h).T @ flat(dv)}
     dh = dz + dq @ m["query"].T + dk @ m["key"].T + dv @ m["value"].T
     g["position"] = dh.sum(axis=0)
-    g["symbol"] = np.zeros_like(m["symbol"])
-    np.add.at(g["symbol"], inputs, dh)
-    return loss, g
+    rows["symbol"], g["symbol"] = _summed(inputs.ravel(), flat(dh))
+    return loss, {name: (rows.get(name, slice(None)), values) for name, values in g.items()}
 
 
 def windows_of(symbols: np.ndarray) -> np.ndarray:
@@ -84,7 +139,8 @@ def windows_of(symbols: np.ndarray) -> np.ndarray:
     return padded[np.arange(n)[:, None] * WINDOW + np.arange(WINDOW + 1)]
 
 
-def trained(m: dict[str, np.ndarray], windows: np.ndarray, steps: int, rate: float, seed: int) -> dict[str, np.ndarray]:
+def trained(m: dict[str, np.ndarray], tree: Tree, windows: np.ndarray, steps: int, rate: float,
+            seed: int) -> dict[str, np.ndarray]:
     """The model after as many passes over all `windows` as make up `steps` steps of Adam, at least one."""
     rng, m = np.random.default_rng(seed), {k: v.copy() for k, v in m.items()}
     mean, square = {k: np.zeros_like(v) for k, v in m.items()}, {k: np.zeros_like(v) for k, v in m.items()}
@@ -92,15 +148,15 @@ def trained(m: dict[str, np.ndarray], windows: np.ndarray, steps: int, rate: flo
     order = np.concatenate([rng.permutation(len(windows)) for _ in range(-(-steps * size // len(windows)))])
     for step, first in enumerate(range(0, len(order), size), 1):
         batch = windows[order[first:first + size]].astype(np.int64)
-        _, g = gradients(m, np.maximum(batch[:, :-1], 0), batch[:, 1:])
-        for k in m:
-            mean[k] += 0.1 * (g[k] - mean[k])
-            square[k] += 0.001 * (g[k] ** 2 - square[k])
-            m[k] -= rate * (mean[k] / (1 - 0.9 ** step)) / (np.sqrt(square[k] / (1 - 0.999 ** step)) + 1e-8)
+        _, g = gradients(m, tree, np.maximum(batch[:, :-1], 0), batch[:, 1:])
+        for k, (at, values) in g.items():
+            mean[k][at] += 0.1 * (values - mean[k][at])
+            square[k][at] += 0.001 * (values ** 2 - square[k][at])
+            m[k][at] -= rate * (mean[k][at] / (1 - 0.9 ** step)) / (np.sqrt(square[k][at] / (1 - 0.999 ** step)) + 1e-8)
     return m
 
 
-def text_scores(m: dict[str, np.ndarray], texts: list[np.ndarray]) -> np.ndarray:
+def text_scores(m: dict[str, np.ndarray], tree: Tree, texts: list[np.ndarray]) -> np.ndarray:
     """Log10 probability of each text's symbols. Windows overlap, and every symbol is scored in one."""
     start = m["symbol"].shape[0] - 1
     lengths = np.array([len(t) for t in texts])
@@ -114,9 +170,9 @@ def text_scores(m: dict[str, np.ndarray], texts: list[np.ndarray]) -> np.ndarray
         own, begin = text[i:i + BATCH], first[i:i + BATCH, None] + np.arange(WINDOW)
         real = begin < lengths[own][:, None]
         at = offsets[own][:, None] + np.minimum(begin, lengths[own][:, None] - 1)
-        logits = _forward(m, stream[at])[-1]
-        target = np.minimum(np.take_along_axis(logits, stream[at + 1][..., None], axis=2), 60)
-        logs = (target - np.log(_exponentials(logits)[1]))[..., 0]
         real[:, :OVERLAP] &= first[i:i + BATCH, None] == 0
-        total += np.bincount(own, np.where(real, logs, 0).sum(axis=1), len(texts)) / np.log(10)
+        nodes, sides, steps, _ = tree.paths(stream[at + 1][real])
+        ends = np.repeat(_forward(m, stream[at])[-1][real], steps, axis=0)
+        losses = _losses(sides * (np.einsum("ij,ij->i", ends, m["out"][nodes]) + m["bias"][nodes]))
+        total -= np.bincount(np.repeat(np.repeat(own, real.sum(axis=1)), steps), losses, len(texts)) / np.log(10)
     return total

@@ -1,10 +1,8 @@
-"""Log probability of documents under a causal self-attention model and word counts.
+"""Log probability of documents under causal self-attention over subwords, and under word counts.
 
-A word's class is its leading subword: the most frequent subwords have a class each, the others share
-one. The attention model gives the probability of the next class from the classes before it; the word's
-share of its class comes from the counts of all training documents. Training is data parallel: training
-documents are cut into windows that cover all their words, each task trains on its own, and the weights
-are averaged.
+A text is the sequence of all subwords of its words, and an end. The attention model gives the probability
+of each from those before it. Training is data parallel: training documents are cut into windows that cover
+all their subwords, each task trains on its own, and the weights are averaged.
 
 Counts of frequent words, at most HEAD_WORDS, are broadcast. All other words are joined to their counts.
 """
@@ -15,50 +13,43 @@ import base64
 import os
 from array import array
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import tiktoken
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm.attention import LEARNING_RATE, WINDOW, new_model, text_scores, trained, windows_of
+from churnlens.llm.attention import LEARNING_RATE, WINDOW, Tree, new_model, text_scores, trained, windows_of
 from churnlens.llm.corpus import MEMO_WORDS, id_fold, spaced_words, stored, table
 
-CLASSES = 64
 HEAD_WORDS = 500_000
 #: Rounds of training and averaging, and the fewest steps of a task in one.
 ROUNDS, STEPS = 3, 100
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
-#: Bytes of the longest leading subword, with the space before the word.
-LONGEST_LEAD = 8
+#: How the tokenizer of these ranks parts a text before it looks for subwords.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Parts of the weights that are averaged on their own.
+PARTS = 256
 #: The end of a text counts as a word; no word is empty.
-END, END_LEAD = b"", -1
+END = b""
 
 
 class Vocabulary:
-    """Hash and leading subword of the words that a task meets. The words have numbers; when there are
-    too many of them, it starts again."""
+    """Hashes of the words that a task meets. The words have numbers; when there are too many of them, it
+    starts again."""
 
-    def __init__(self, ranks: dict[bytes, int]):
-        self.ranks = ranks
+    def __init__(self):
         self.numbers: dict[bytes, int] = {}
-        self.hashes, self.leads = array("q"), array("q")
+        self.hashes = array("q")
 
     def _add(self, word: bytes) -> int:
         self.hashes.append(xxhash.xxh3_64_intdigest(word) - (1 << 63))
-        self.leads.append(self._lead(b" " + word) if word else END_LEAD)
         number = self.numbers[word] = len(self.numbers)
         return number
 
-    def _lead(self, word: bytes) -> int:
-        """Id of the longest subword that begins the word; every single byte is a subword."""
-        n = min(len(word), LONGEST_LEAD)
-        while word[:n] not in self.ranks:
-            n -= 1
-        return self.ranks[word[:n]]
-
     def of(self, words: list[bytes]) -> np.ndarray:
         """Numbers of the words."""
         known, add = self.numbers.get, self._add
@@ -73,23 +64,34 @@ class Vocabulary:
 
     def clear(self) -> None:
         self.numbers.clear()
-        self.hashes, self.leads = array("q"), array("q")
+        self.hashes = array("q")
 
 
 def _tokens(text: str | None) -> list[bytes]:
     return [*spaced_words(text), END]
 
 
-def count_words(texts: DataFrame, ranks) -> DataFrame:
-    """(word, lead, n): the hash, leading subword and count of each word of all texts."""
+class Subwords:
+    """Symbols of texts: the tokenizer's ids of the words, in lower case and each after a space, and an end."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.encoding = tiktoken.Encoding("subwords", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.end = len(ranks)
+
+    def of(self, text: str | None) -> np.ndarray:
+        words = b"".join(b" " + word for word in spaced_words(text)).decode()
+        return np.array([*self.encoding.encode_ordinary(words), self.end], np.int32)
+
+
+def count_words(texts: DataFrame) -> DataFrame:
+    """(word, n): the hash and count of each word of all texts."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        vocabulary, counts = Vocabulary(ranks.value), Counter()
+        vocabulary, counts = Vocabulary(), Counter()
 
         def counted() -> pd.DataFrame:
             at = vocabulary.of(list(counts))
-            return pd.DataFrame({"word": vocabulary.hash_array()[at],
-                                 "lead": np.array(vocabulary.leads, np.int32)[at], "n": list(counts.values())})
+            return pd.DataFrame({"word": vocabulary.hash_array()[at], "n": list(counts.values())})
 
         for batch in batches:
             for text in batch["text"]:
@@ -101,81 +103,90 @@ def count_words(texts: DataFrame, ranks) -> DataFrame:
         if counts:
             yield counted()
 
-    counts = texts.select("text").mapInPandas(count, "word long, lead int, n long")
-    return stored(counts.groupBy("word").agg(F.first("lead").alias("lead"), F.sum("n").alias("n")), "words")
+    counts = texts.select("text").mapInPandas(count, "word long, n long")
+    return stored(counts.groupBy("word").agg(F.sum("n").alias("n")), "words")
 
 
 class Model:
-    """What a task needs to score texts: classes of subwords, counts and the attention weights."""
-
-    def __init__(self, leads: pd.DataFrame):
-        """`leads`: `lead`, `n` (occurrences) and `words` (distinct words) of each leading subword."""
-        leads = leads.sort_values(["n", "lead"], ascending=[False, True])
-        self.classes = np.zeros(max(leads["lead"].max(), 0) + 2, np.int64)  # the last place is that of END_LEAD
-        top = [END_LEAD, *leads["lead"][leads["lead"] != END_LEAD][:CLASSES - 2]]
-        self.classes[top] = np.arange(1, len(top) + 1)
-        own = self.classes[leads["lead"]]
-        totals = np.bincount(own, leads["n"], CLASSES) + 0.5 * (np.bincount(own, leads["words"], CLASSES) + 1)
-        self.class_size = np.log10(totals)
-        self.tokens, self.words = int(leads["n"].sum()), int(leads["words"].sum())
-        self.size = np.log10(self.tokens + 0.5 * (self.words + 1))
-        self.weights = new_model(CLASSES)
-        self.head, self.head_counts = np.empty(0, np.int64), np.empty(0, np.int64)
+    """What a task needs to score texts: counts, the tree of subwords and the attention weights."""
 
-    def class_of(self, leads: Sequence[int]) -> np.ndarray:
-        """Classes of leading subwords; those that training texts lack are in the shared class."""
-        leads = np.array(leads, np.int64)
-        return self.classes[np.where(leads < len(self.classes) - 1, leads, 0)] * (leads < len(self.classes) - 1)
+    def __init__(self, tokens: int, words: int, tree: Tree, weights: dict[str, np.ndarray]):
+        """`tokens` and `words`: all and distinct words of the training texts."""
+        self.tokens, self.size = tokens, np.log10(tokens + 0.5 * (words + 1))
+        self.tree, self.weights = tree, weights
+        self.head, self.head_counts = np.empty(0, np.int64), np.empty(0, np.int64)
 
 
-def _windows(texts: DataFrame, ranks, model) -> DataFrame:
-    """The windows of classes that cover each text."""
+def _windows(texts: DataFrame, ranks) -> DataFrame:
+    """The windows of subwords that cover each text."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        vocabulary = Vocabulary(ranks.value)
+        subwords = Subwords(ranks.value)
         for batch in batches:
-            rows = []
-            for text in batch["text"]:
-                symbols = model.value.class_of([vocabulary.leads[i] for i in vocabulary.of(_tokens(text))])
-                rows.append(windows_of(np.append(CLASSES, symbols).astype(np.int16)).tobytes())
-            if vocabulary.full():
-                vocabulary.clear()
-            yield pd.DataFrame({"symbols": rows})
+            yield pd.DataFrame({"symbols": [
+                windows_of(np.append(np.int32(subwords.end + 1), subwords.of(text))).tobytes() for text in batch["text"]]})
 
     return stored(texts.select("text").mapInPandas(cut, "symbols binary"), "windows")
 
 
-def train(windows: DataFrame, weights: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+def _read(batch: pd.DataFrame) -> np.ndarray:
+    return np.frombuffer(b"".join(batch["symbols"]), np.int32).reshape(-1, WINDOW + 1)
+
+
+def _tree(windows: DataFrame, symbols: int) -> Tree:
+    """The tree of all subwords and the end, by their counts in the windows."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = np.zeros(symbols, np.int64)
+        for batch in batches:
+            targets = _read(batch)[:, 1:]
+            counts += np.bincount(targets[targets >= 0], minlength=symbols)
+        found = np.flatnonzero(counts)
+        yield pd.DataFrame({"symbol": found, "n": counts[found]})
+
+    found = windows.mapInPandas(count, "symbol long, n long").groupBy("symbol").agg(F.sum("n").alias("n")).toPandas()
+    return Tree(np.bincount(found["symbol"].astype(int), found["n"], symbols) + 0.5)
+
+
+def _average(parts: pd.DataFrame) -> pd.DataFrame:
+    values = np.zeros(len(parts["weights"].iloc[0]) // 4)
+    for weights, n in zip(parts["weights"], parts["n"]):
+        values += np.frombuffer(weights, np.float32) * (n / parts["n"].sum())
+    return pd.DataFrame({"part": parts["part"].iloc[:1], "weights": [values.astype(np.float32).tobytes()]})
+
+
+def train(windows: DataFrame, tree: Tree, weights: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
     """Weights after ROUNDS rounds in which each task trains on its windows and the results are
     averaged by their numbers of windows."""
     names, shapes = list(weights), [w.shape for w in weights.values()]
+    paths = windows.sparkSession.sparkContext.broadcast(tree)
     for turn in range(ROUNDS):
         start = windows.sparkSession.sparkContext.broadcast(weights)
 
         def one(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            model, n, value = start.value, 0, None
+            model, n = start.value, 0
             for i, batch in enumerate(batches):
-                symbols = np.frombuffer(b"".join(batch["symbols"]), np.int16).reshape(-1, WINDOW + 1)
-                model = trained(model, symbols, STEPS, LEARNING_RATE / 2 ** turn, i)
+                symbols = _read(batch)
+                model = trained(model, paths.value, symbols, STEPS, LEARNING_RATE / 2 ** turn, i)
                 n += len(symbols)
             if n:
-                value = np.concatenate([model[k].ravel() for k in names]).astype(float)
-                yield pd.DataFrame({"place": np.arange(len(value)), "total": value * n, "n": n})
+                parts = np.array_split(np.concatenate([model[k].ravel() for k in names]), PARTS)
+                yield pd.DataFrame({"part": range(PARTS), "weights": [p.tobytes() for p in parts], "n": n})
 
-        sums = windows.mapInPandas(one, "place long, total double, n long").groupBy("place").agg(
-            (F.sum("total") / F.sum("n")).alias("value")).toPandas()
-        if not len(sums):
+        parts = windows.mapInPandas(one, "part int, weights binary, n long").groupBy("part").applyInPandas(
+            _average, "part int, weights binary").toPandas()
+        if not len(parts):
             return weights
-        flat = sums.sort_values("place")["value"].to_numpy(np.float32)
-        parts = np.split(flat, np.cumsum([int(np.prod(s)) for s in shapes])[:-1])
-        weights = {k: p.reshape(s) for k, p, s in zip(names, parts, shapes)}
+        flat = np.frombuffer(b"".join(parts.sort_values("part")["weights"]), np.float32)
+        own = np.split(flat, np.cumsum([int(np.prod(s)) for s in shapes])[:-1])
+        weights = {k: p.reshape(s) for k, p, s in zip(names, own, shapes)}
     return weights
 
 
 def _score(ranks, model):
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        vocabulary, m = Vocabulary(ranks.value), model.value
-        known = class_of = np.empty(0, np.int64)  # counts and classes of the vocabulary's words
+        vocabulary, subwords, m = Vocabulary(), Subwords(ranks.value), model.value
+        known = np.empty(0, np.int64)  # counts of the vocabulary's words
         for batch in batches:
             for i in range(0, len(batch), 256):
                 rows = batch.iloc[i:i + 256]
@@ -187,27 +198,26 @@ def _score(ranks, model):
                 at = np.minimum(np.searchsorted(m.head, hashes[fresh]), max(0, len(m.head) - 1))
                 found = np.where(m.head[at] == hashes[fresh], m.head_counts[at], 0) if len(m.head) else 0 * hashes[fresh]
                 known = np.concatenate((known, found))
-                class_of = np.concatenate((class_of, m.class_of(vocabulary.leads[fresh])))
-                classes, counts = class_of[new], known[new]
+                counts = known[new]
                 logs = np.where(counts > 0, np.log10(counts + 0.5), 0)
-                context = text_scores(m.weights, np.split(classes, np.cumsum(lengths)[:-1]))
-                context -= np.bincount(owner, m.class_size[classes], len(texts))
                 rare = counts == 0
                 yield pd.DataFrame({
                     "row": rows["row"].to_numpy(), "doc_id": rows["doc_id"].to_numpy(), "n_tokens": lengths,
                     "known": np.bincount(owner, counts > 0, len(texts)).astype(np.int64),
-                    "logs": np.bincount(owner, logs, len(texts)), "context": context,
+                    "logs": np.bincount(owner, logs, len(texts)),
+                    "score": text_scores(m.weights, m.tree, [subwords.of(text) for text in rows["text"]]),
                     "rare": np.split(hashes[new][rare], np.cumsum(np.bincount(owner[rare], minlength=len(texts)))[:-1])})
                 if vocabulary.full():
                     vocabulary.clear()
-                    known = class_of = np.empty(0, np.int64)
+                    known = np.empty(0, np.int64)
 
     return score
 
 
 def score_texts(docs: DataFrame, trains_on: str = "true", tokenizer_dir: str | None = None) -> DataFrame:
     """`doc_id`, `n_tokens`, `n_known` (tokens that the training texts have), `train_tokens`, `base_score`
-    (log10 probability from smoothed word counts alone) and `score` (the model's) for each row of `docs`.
+    (log10 probability from smoothed word counts) and `score` (that from attention over all subwords of the
+    same words) for each row of `docs`.
 
     Learns from the rows that fulfil the SQL condition `trains_on`. Tokens are the words and one end, so a
     null or empty text has one. Repeated rows stay apart; other columns are ignored. Without training
@@ -218,10 +228,11 @@ def score_texts(docs: DataFrame, trains_on: str = "true", tokenizer_dir: str | N
     with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS_FILE), "rb") as f:
         ranks = spark.sparkContext.broadcast({base64.b64decode(a): int(b) for a, b in map(bytes.split, f)})
     training = docs.filter(trains_on).select("text")
-    words = count_words(training, ranks)
-    leads = words.groupBy("lead").agg(F.sum("n").alias("n"), F.count("*").alias("words")).toPandas()
-    model = Model(leads if len(leads) else pd.DataFrame({"lead": [END_LEAD], "n": [0], "words": [0]}))
-    model.weights = train(_windows(training, ranks, spark.sparkContext.broadcast(model)), model.weights)
+    words = count_words(training)
+    total = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("words")).first()
+    windows = _windows(training, ranks)
+    tree = _tree(windows, len(ranks.value) + 1)
+    model = Model(total["n"], total["words"], tree, train(windows, tree, new_model(tree)))
 
     level = F.floor(F.log2("n")).alias("level")
     levels, least, head = words.groupBy(level).agg(F.count("*").alias("words")).orderBy(F.desc("level")).collect(), None, 0
@@ -236,7 +247,7 @@ def score_texts(docs: DataFrame, trains_on: str = "true", tokenizer_dir: str | N
 
     scored = stored(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInPandas(
         _score(ranks, spark.sparkContext.broadcast(model)),
-        "row long, doc_id long, n_tokens long, known long, logs double, context double, rare array<long>"), "scored")
+        "row long, doc_id long, n_tokens long, known long, logs double, score double, rare array<long>"), "scored")
     rare = scored.select("row", F.explode("rare").alias("word")).groupBy("row", "word").agg(F.count("*").alias("times"))
     rare = rare.join(words.filter(~frequent).select("word", "n"), "word", "left")
     rare = rare.groupBy("row").agg(F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("rare_known"),
@@ -245,7 +256,7 @@ def score_texts(docs: DataFrame, trains_on: str = "true", tokenizer_dir: str | N
     return scored.drop("rare").join(rare, "row", "left").select(
         "doc_id", "n_tokens", (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(model.tokens).cast("long").alias("train_tokens"),
-        (logs - F.col("n_tokens") * float(model.size)).alias("base_score"), (logs + F.col("context")).alias("score"))
+        (logs - F.col("n_tokens") * float(model.size)).alias("base_score"), "score")
 
 
 def documents_language_model(spark: SparkSession, data_dir: str) -> DataFrame:

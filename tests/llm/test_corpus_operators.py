@@ -186,25 +186,46 @@ def test_languages_of_held_out_texts(spark, odd_docs):
 
 
 def test_attention_gradients():
-    rng, m = np.random.default_rng(0), {k: v.astype(float) for k, v in attention.new_model(5).items()}
+    rng, tree = np.random.default_rng(0), attention.Tree(np.array([5, 1, 3, 1, 2]))
+    m = {k: v + rng.standard_normal(v.shape) / 5 for k, v in attention.new_model(tree).items()}
     inputs, targets = rng.integers(0, 6, (3, attention.WINDOW)), rng.integers(-1, 5, (3, attention.WINDOW))
-    _, gradient = attention.gradients(m, inputs, targets)
+    gradient = {k: np.zeros_like(v) for k, v in m.items()}
+    for name, (rows, values) in attention.gradients(m, tree, inputs, targets)[1].items():
+        gradient[name][rows] = values
     for name, weights in m.items():
         at = tuple(rng.integers(0, n) for n in weights.shape)
         losses = []
         for step in (1e-5, -2e-5):
             weights[at] += step
-            losses.append(attention.gradients(m, inputs, targets)[0])
+            losses.append(attention.gradients(m, tree, inputs, targets)[0])
         weights[at] += 1e-5
         assert (losses[0] - losses[1]) / 2e-5 == pytest.approx(gradient[name][at], abs=1e-6)
 
 
+def test_attention_probabilities_add_up_to_one():
+    counts = np.array([5, 1, 3, 1, 2])
+    tree = attention.Tree(counts)
+    m = attention.new_model(tree)
+    shares = 10 ** attention.text_scores(m, tree, [np.array([i]) for i in range(5)])
+    assert shares == pytest.approx(counts / counts.sum(), abs=1e-5)
+    m["out"] += np.random.default_rng(0).standard_normal(m["out"].shape).astype(np.float32)
+    after = 10 ** attention.text_scores(m, tree, [np.array([2, i]) for i in range(5)])
+    assert after.sum() == pytest.approx(10 ** attention.text_scores(m, tree, [np.array([2])])[0], rel=1e-4)
+
+
+def test_language_model_tells_words_with_the_same_first_subword_apart(spark):
+    texts = ["sun a-north", "moon a-south"] * 100 + ["sun a-south", "moon a-north"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    score = {texts[r.doc_id]: r.score for r in language_model.score_texts(docs, "doc_id < 200").collect()}
+    assert score["sun a-north"] > score["sun a-south"] + 0.5 and score["moon a-south"] > score["moon a-north"] + 0.5
+
+
 def test_language_model_trains_on_all_words(spark, monkeypatch):
     seen = []
     train = language_model.train
 
     def watched(windows, *rest):
-        seen.extend(np.frombuffer(r["symbols"], np.int16).reshape(-1, attention.WINDOW + 1) for r in windows.collect())
+        seen.extend(np.frombuffer(r["symbols"], np.int32).reshape(-1, attention.WINDOW + 1) for r in windows.collect())
         return train(windows, *rest)
 
     monkeypatch.setattr(language_model, "train", watched)
