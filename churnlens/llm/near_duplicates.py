@@ -106,16 +106,16 @@ def components(links: DataFrame) -> DataFrame:
             return stored(roots, "roots")
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough."""
     common = F.size(F.array_intersect("sa", "sb")).cast("long")
     union = F.size("sa") + F.size("sb") - common
     return (pairs.join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("sb")), "b")
             .join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("sa")), "a")
-            .filter(100 * common >= SIMILARITY_PERCENT * union).select("a", "b"))
+            .filter(100 * common >= percent * union).select("a", "b"))
 
 
-def _groups(nodes: DataFrame, docs: DataFrame) -> DataFrame | None:
+def _groups(nodes: DataFrame, docs: DataFrame, percent: int) -> DataFrame | None:
     """(node, root) of the nodes that have links."""
     members = nodes.select("node", "n_shingles", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1")
@@ -132,17 +132,17 @@ def _groups(nodes: DataFrame, docs: DataFrame) -> DataFrame | None:
     hubs = members.join(central, "node").groupBy("bucket").agg(F.max_by(size, F.struct("central", "node")).alias("hub"))
     hub_n = F.col("hub.n_shingles")
     stars = (members.join(hubs, "bucket").filter(F.col("node") != F.col("hub.node"))
-             .filter(100 * F.least(n, hub_n) >= SIMILARITY_PERCENT * F.greatest(n, hub_n))
+             .filter(100 * F.least(n, hub_n) >= percent * F.greatest(n, hub_n))
              .select(F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b")).distinct())
-    links = stored(_confirmed(stars, sets), "confirmed")
+    links = stored(_confirmed(stars, sets, percent), "confirmed")
     roots = components(links)
     apart = members.filter("size > 2").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    apart = _still_possible(_still_possible(apart.withColumn("own", F.lit(0)), sets), sets)
-    more = stored(_confirmed(_possible_pairs(apart, nodes), sets), "confirmed")
+    apart = _still_possible(_still_possible(apart.withColumn("own", F.lit(0)), sets, percent), sets, percent)
+    more = stored(_confirmed(_possible_pairs(apart, nodes, percent), sets, percent), "confirmed")
     return roots if more.isEmpty() else components(links.unionByName(more))
 
 
-def _still_possible(members: DataFrame, sets: DataFrame) -> DataFrame:
+def _still_possible(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The members (bucket, node, root, n_shingles) of buckets with several roots that can still have a
     link, with `own`: their shingles that no other of these nodes has."""
     several = members.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high")
@@ -150,24 +150,25 @@ def _still_possible(members: DataFrame, sets: DataFrame) -> DataFrame:
     shingles = members.select("node").distinct().join(sets, "node").select("node", F.explode("shingles").alias("shingle"))
     alone = shingles.groupBy("shingle").agg(F.count("*").alias("n"), F.min("node").alias("node")).filter("n = 1")
     members = members.join(alone.groupBy("node").agg(F.count("*").alias("own")), "node", "left").fillna(0, ["own"])
-    return members.filter(100 * (F.col("n_shingles") - F.col("own")) >= SIMILARITY_PERCENT * F.col("n_shingles"))
+    return members.filter(100 * (F.col("n_shingles") - F.col("own")) >= percent * F.col("n_shingles"))
 
 
-def _possible_pairs(members: DataFrame, nodes: DataFrame) -> DataFrame:
+def _possible_pairs(members: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """Pairs of members of a bucket with different roots that can be similar enough, each from the
     smallest bucket number that both are in."""
     members = stored(members.select("bucket", "node", "root", "n_shingles", "own")
                      .join(nodes.select("node", "bands"), "node"), "possible")
     common = F.least(F.expr("x.n_shingles - x.own"), F.expr("y.n_shingles - y.own"))
-    similar = 100 * common >= SIMILARITY_PERCENT * (F.expr("x.n_shingles + y.n_shingles") - common)
+    similar = 100 * common >= percent * (F.expr("x.n_shingles + y.n_shingles") - common)
     once = F.expr("array_min(array_intersect(x.bands, y.bands)) = x.bucket")
     return members.alias("x").join(members.alias("y"), F.expr("x.bucket = y.bucket and x.node < y.node and x.root != y.root")
                                    & similar & once).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """`doc_id`, `n_shingles`, `component_id` (smallest doc_id that links lead to), `kept`
-    (doc_id = component_id), `group_key`, which names the component, and `text_hash` (xxhash64).
+    (doc_id = component_id), `group_key`, which names the component, and `text_hash` (xxhash64). Texts are
+    linked if they share at least `percent` of all their shingles.
 
     Null and empty texts and texts of white space have no shingles and are linked with nothing:
     their component is their own doc_id and their group_key is null. Rows that repeat a doc_id are
@@ -179,7 +180,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     nodes = stored(rows.filter("node is not null").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")),
         "nodes")
-    roots = _groups(nodes, docs)
+    roots = _groups(nodes, docs, percent)
     named = nodes.select("node", "doc_id")
     named = named.withColumn("root", F.col("node")) if roots is None else (
         named.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
@@ -193,11 +194,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         F.lower(F.hex("root")).alias("group_key"), "text_hash")
 
 
-def without_near_duplicates(docs: DataFrame) -> DataFrame:
+def without_near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """`docs` with one document of each group: that of the smallest doc_id, of equal ones any.
     Documents without words have no duplicates and stay."""
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash"))
-    chosen = near_duplicates(docs).filter("group_key is not null").groupBy("group_key").agg(first.alias("of")).select(
+    chosen = near_duplicates(docs, percent).filter("group_key is not null").groupBy("group_key").agg(first.alias("of")).select(
         F.col("of.doc_id").alias("_id"), F.col("of.text_hash").alias("_hash"))
     rows = docs.withColumn("_text_hash", F.xxhash64("text"))
     words = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))

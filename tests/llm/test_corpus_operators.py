@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from churnlens.llm import (attention, conversations, decontamination, fm_index, language_model, languages, licenses,
                            mixing, near_duplicates, sharding, toxicity, vector_search)
 from churnlens.llm.corpus import plain_words, spaced_words
@@ -67,6 +68,14 @@ def test_near_duplicates_equal_brute_force(spark):
     assert {r.doc_id: r.n_shingles for r in got} == {i: len(shingles(t)) for i, t in texts.items()}
 
 
+def test_pipeline_drops_near_duplicates_from_four_fifths_on(spark):
+    words = [f"w{i}" for i in range(104)]  # 100 shingles, of which a change of the last ten words leaves 90
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(words[:-10] + [f"x{i}" for i in range(10)]))],
+                                 "doc_id long, text string")  # 90 of 110 shingles are shared: 82%
+    assert near_duplicates.without_near_duplicates(docs).count() == 2
+    assert corpus_pipeline.drop_near_duplicates(spark, docs, "").count() == 1
+
+
 def test_near_duplicates_of_odd_rows(odd_docs):
     got = near_duplicates.near_duplicates(odd_docs).orderBy("doc_id", "n_shingles").collect()
     assert [(r.doc_id, r.n_shingles, r.component_id, r.kept) for r in got if r.n_shingles < 2] == [
