@@ -22,6 +22,8 @@ UNKNOWN = "und"
 _SPACE = 0x20
 #: N-grams are counted in a dense table if it has at most so many cells.
 _DENSE_CELLS = 1 << 22
+#: Characters whose n-grams are counted at once, and distinct n-grams whose sums a task holds.
+RUN_LETTERS, HELD_GRAMS = 1 << 20, 1 << 22
 
 
 @cache
@@ -29,37 +31,52 @@ def _letters() -> np.ndarray:
     return np.array([chr(c).isalpha() for c in range(0x110000)])
 
 
-def letters(text: str | None) -> np.ndarray:
-    """Code points in lower case, with one space for each run of other characters and at both ends.
-    Empty if there is no letter."""
-    points = np.frombuffer((text or "").lower().encode("utf-32-le"), np.uint32).astype(np.int64)
-    is_letter = _letters()[points]
-    if not is_letter.any():
-        return np.empty(0, np.int64)
-    points = np.concatenate(([_SPACE], np.where(is_letter, points, _SPACE), [_SPACE]))
-    return points[np.concatenate(([True], (points[1:] != _SPACE) | (points[:-1] != _SPACE)))]
-
-
-def ngram_counts(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct n-grams of one to three characters, ascending, and their counts. An n-gram is a number
-    with 21 bits a character."""
+def letter_runs(text: str | None) -> Iterator[tuple[np.ndarray, int]]:
+    """Code points in lower case, with one space for each run of other characters and at both ends, in runs of
+    bounded length. The number of points that a run repeats from the one before goes with it. None without letters."""
+    text = (text or "").lower()
+    if not any(map(str.isalpha, text)):
+        return
+    last, repeated = np.array([_SPACE]), 0
+    for start in range(0, len(text), RUN_LETTERS):
+        run = np.frombuffer(text[start:start + RUN_LETTERS].encode("utf-32-le"), np.uint32)
+        end = [_SPACE] if start + RUN_LETTERS >= len(text) else []
+        points = np.concatenate((last, np.where(_letters()[run], run, _SPACE), end)).astype(np.int64)
+        points = points[np.concatenate(([True], (points[1:] != _SPACE) | (points[:-1] != _SPACE)))]
+        yield points, repeated
+        last = points[-2:]
+        repeated = len(last)
+
+
+def ngram_counts(points: np.ndarray, repeated: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct n-grams of one to three characters, ascending, and their counts, without those that end in the
+    first `repeated` points. An n-gram is a number with 21 bits a character."""
     there = np.bincount(points) > 0
     alphabet = np.flatnonzero(there)
     size = len(alphabet) + 1
-    codes = np.concatenate((np.cumsum(there)[points], [0, 0]))
-    a, b, c = codes[:-2], codes[1:-1], codes[2:]
-    both = np.concatenate((a, (a * size + b)[:-1], ((a * size + b) * size + c)[:-2]))
-    if size ** 3 <= max(_DENSE_CELLS, len(both)):
-        table_ = np.bincount(both)
+    one = np.cumsum(there)[points]
+    two = one[:-1] * size + one[1:]
+    three = two[:-1] * size + one[2:]
+    grams = np.concatenate((one[repeated:], two[max(0, repeated - 1):], three[max(0, repeated - 2):]))
+    if size ** 3 <= max(_DENSE_CELLS, len(grams)):
+        table_ = np.bincount(grams)
         grams = np.flatnonzero(table_)
         counts = table_[grams]
     else:
-        grams, counts = np.unique(both, return_counts=True)
+        grams, counts = np.unique(grams, return_counts=True)
     points_of = np.concatenate(([0], alphabet))
     high, middle, low = grams // size ** 2, grams // size % size, grams % size
     return (points_of[high] << 42) | (points_of[middle] << 21) | points_of[low], counts
 
 
+def _added(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Counts of n-grams, added up."""
+    if len(parts) == 1:
+        return parts[0]
+    grams, at = np.unique(np.concatenate([g for g, _ in parts]), return_inverse=True)
+    return grams, np.bincount(at, np.concatenate([n for _, n in parts])).astype(np.int64)
+
+
 def _ranked(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The most frequent n-grams; ties go to the smaller."""
     if len(grams) > PROFILE_SIZE:
@@ -68,13 +85,51 @@ def _ranked(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return grams[np.argsort(-counts, kind="stable")[:PROFILE_SIZE]]
 
 
+class _Counts:
+    """N-grams of the texts of one language."""
+
+    def __init__(self) -> None:
+        self.waiting: list[np.ndarray] = []
+        self.n_waiting = 0
+        self.grams, self.counts = np.empty(0, np.int64), np.empty(0, np.int64)
+
+    def add(self, text: str | None) -> None:
+        for points, repeated in letter_runs(text):
+            if repeated:
+                self._add(points, repeated)
+            else:
+                self.waiting.append(points)
+                self.n_waiting += len(points)
+            if self.n_waiting >= RUN_LETTERS:
+                self.count()
+
+    def count(self) -> int:
+        if self.waiting:
+            self._add(np.concatenate(self.waiting))
+            self.waiting, self.n_waiting = [], 0
+        return len(self.grams)
+
+    def _add(self, points: np.ndarray, repeated: int = 0) -> None:
+        self.grams, self.counts = _added([(self.grams, self.counts), ngram_counts(points, repeated)])
+
+    def frame(self, lang: str) -> pd.DataFrame:
+        self.count()
+        grams, counts = self.grams, self.counts
+        # Two spaces in a row stand only between texts.
+        both, mask = _SPACE << 21 | _SPACE, (1 << 42) - 1
+        inside = (grams & mask != both) & (grams >> 21 != both)
+        return pd.DataFrame({"lang": lang, "gram": grams[inside], "n": counts[inside]})
+
+
 def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    held: dict[str, _Counts] = {}
     for batch in batches:
-        for lang, texts in batch.groupby("lang")["text"]:
-            points = np.concatenate([letters(t) for t in texts])
-            if len(points):
-                grams, counts = ngram_counts(points)
-                yield pd.DataFrame({"lang": lang, "gram": grams, "n": counts})
+        for lang, text in zip(batch["lang"], batch["text"]):
+            held.setdefault(lang, _Counts()).add(text)
+        if sum(c.count() for c in held.values()) > HELD_GRAMS:
+            yield from (c.frame(lang) for lang, c in held.items())
+            held = {}
+    yield from (c.frame(lang) for lang, c in held.items())
 
 
 def language_profiles(docs: DataFrame) -> DataFrame:
@@ -100,10 +155,10 @@ def identify_languages(docs: DataFrame, profiles: DataFrame) -> DataFrame:
           np.searchsorted(known, rows["gram"].to_numpy(np.int64))] = rows["rank"]
 
     def language(text: str | None) -> tuple[str, float]:
-        points = letters(text)
-        if not len(points) or not langs:
+        runs = [ngram_counts(*run) for run in letter_runs(text)]
+        if not runs or not langs:
             return UNKNOWN, 0.0
-        grams = _ranked(*ngram_counts(points))
+        grams = _ranked(*_added(runs))
         at = np.searchsorted(known, grams)
         at = np.where(np.append(known, -1)[at] == grams, at, len(known))
         theirs = ranks[:, at]

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from churnlens.llm import collocations, quality, ranked_search
+from churnlens.llm import collocations, languages, quality, ranked_search
 
 WORDS = [a + b for a in "ka lo mi nu pe ra so ti vu we".split() for b in "ba do fe gi ho ja".split()]
 
@@ -158,3 +158,26 @@ def test_votes_equal_brute_force():
         near = sorted(((float(row @ v), int(y)) for v, y in zip(voters.vectors, labels)), reverse=True)[:quality.NEIGHBOURS]
         weights = [math.exp(quality.SHARPNESS * (s - near[0][0])) for s, _ in near]
         assert vote == pytest.approx(sum(w * y for w, (_, y) in zip(weights, near)) / sum(weights))
+
+
+def test_language_profiles_do_not_depend_on_runs(spark, odd_docs, monkeypatch):
+    docs = odd_docs.union(odd_docs.limit(1).withColumns({"text": F.lit("Σ..ΑΣ -- x" * 200), "lang": F.lit("a")}))
+    want = Counter()
+    for r in docs.collect():
+        text = " " + "".join(c if c.isalpha() else " " for c in (r.text or "").lower()) + " "
+        text = re.sub(" +", " ", text)
+        if r.lang and text != " ":
+            want.update((r.lang, text[i:i + n]) for n in (1, 2, 3) for i in range(len(text) - n + 1))
+    for run, held, batch in ((1 << 20, 1 << 22, 10_000), (50, 100, 7)):
+        monkeypatch.setattr(languages, "RUN_LETTERS", run)
+        monkeypatch.setattr(languages, "HELD_GRAMS", held)
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)
+        try:
+            got = docs.filter("lang is not null").select("lang", "text").mapInPandas(
+                languages._count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")).collect()
+        finally:
+            spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+        text = lambda gram: "".join(chr(gram >> s & 0x1FFFFF) for s in (42, 21, 0) if gram >> s & 0x1FFFFF)
+        assert {(r.lang, text(r.gram)): r.n for r in got} == want
+        assert languages.identify_languages(docs, languages.language_profiles(docs)).filter(
+            "doc_id = 3 and language.lang_pred = 'und'").isEmpty()
