@@ -26,7 +26,7 @@ ABSORBED_PERCENT = 80
 TOP = 2000
 NO_LANGUAGE = "und"
 #: Words that a task holds at once, and pointers that it sorts at once.
-CHUNK_WORDS, TASK_POINTERS = 1_000_000, 1_000_000
+CHUNK_WORDS, TASK_POINTERS = 300_000, 1_000_000
 #: Bits of the filter of frequent hashes, whatever the size of the corpus; more bits let fewer others pass.
 FILTER_BITS = 1 << 27
 
