@@ -3,7 +3,7 @@
 A component of a vector is a term, and a block of vectors bounds what each term can add to a query's
 score. The terms whose bounds together cannot lift a vector over the current threshold are not
 essential. The essential terms are summed for the whole block; the others only for vectors that are
-still competitive. Every block gives its best, and these are merged.
+still competitive. A task carries each query's best from block to block, and the best of all tasks are merged.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,103 +20,127 @@ from churnlens.llm.corpus import stored, table
 
 TOP = 20
 SCALE = 64
-#: Larger components count as this, so that sums of products stay exact.
-LARGEST = 1 << 22
-INDEX_ROWS, QUERY_ROWS = 8192, 1024
+#: Vectors that are scored together, and vectors of one task.
+BLOCK_ROWS, TASK_ROWS = 8192, 1 << 18
+#: Components of the queries that are broadcast at once; the vectors are read for each such part.
+QUERY_COMPONENTS = 1 << 23
 #: Vectors of a block that are scored in full to find a first threshold.
 FIRST_ROWS = 512
+#: Sums of products up to this size are exact in doubles.
+_EXACT = float(1 << 53)
+_LARGEST = (1 << 63) - 1
 
-_BLOCK = "ids binary, vectors binary"
 
+def _scaled(vectors: pd.Series, width: int) -> np.ndarray:
+    """Rows of whole numbers; a shorter vector goes on with zeros."""
+    out = np.zeros((len(vectors), width))
+    for row, values in zip(out, vectors):
+        row[:len(values)] = values
+    return np.floor(SCALE * out)
 
-def _pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for block, rows in batch.groupby("block"):
-            width = max(map(len, rows["embedding"]))
-            vectors = np.zeros((len(rows), width), np.float64)
-            for out, values in zip(vectors, rows["embedding"]):
-                out[:len(values)] = values
-            vectors = np.clip(np.floor(SCALE * vectors), -LARGEST, LARGEST).astype(np.int32)
-            yield pd.DataFrame({"block": [block], "ids": [rows["vec_id"].to_numpy(np.int64).tobytes()],
-                                "vectors": [vectors.tobytes()]})
 
+def _exact_scores(query: np.ndarray, terms: np.ndarray) -> np.ndarray:
+    """Inner products of components of any size, in integers of any length."""
+    columns = [[int(x) for x in column] for column in terms.T]
+    numbers = [int(x) for x in query]
+    scores = [sum(a * b for a, b in zip(numbers, column)) for column in columns]
+    return np.array([max(-_LARGEST, min(_LARGEST, s)) for s in scores], np.int64)
 
-def _blocks(vectors: DataFrame, size: int) -> DataFrame:
-    n = vectors.count() // size + 1
-    block = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(n))
-    return vectors.select(block.alias("block"), "vec_id", "embedding").repartition("block").mapInPandas(
-        _pack, f"block long, {_BLOCK}").withColumn("blocks", F.lit(n))
 
-
-def best_of_block(query: np.ndarray, terms: np.ndarray, low: np.ndarray, high: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Columns of `terms` (component x vector) that may be among the k best, and their scores.
-    `low` and `high` are the smallest and largest values of each component."""
+def best_of_block(query: np.ndarray, terms: np.ndarray, low: np.ndarray, high: np.ndarray, k: int,
+                  least: float = -np.inf) -> tuple[np.ndarray, np.ndarray]:
+    """Columns of `terms` (component x vector) that may be among the k best with a score of `least` or more,
+    and their scores. `low` and `high` are the smallest and largest values of each component."""
     n = terms.shape[1]
+    if np.maximum(np.abs(query * low), np.abs(query * high)).sum() >= _EXACT:
+        return np.arange(n), _exact_scores(query, terms)
     scores = query @ terms[:, :FIRST_ROWS]
     if n <= FIRST_ROWS:
-        return np.arange(n), scores
-    threshold = np.partition(scores, -k)[-k]
-    most, least = np.maximum(query * low, query * high), np.minimum(query * low, query * high)
-    order = np.argsort(most - least)
-    optional = np.cumsum((most - least)[order]) < threshold - least.sum()
+        return np.arange(n), scores.astype(np.int64)
+    threshold = max(least, np.partition(scores, -k)[-k]) if k <= FIRST_ROWS else least
+    most, smallest = np.maximum(query * low, query * high), np.minimum(query * low, query * high)
+    order = np.argsort(most - smallest)
+    optional = np.cumsum((most - smallest)[order]) < threshold - smallest.sum()
     optional, essential = order[optional], order[~optional]
     partial = query[essential] @ terms[essential, FIRST_ROWS:]
     competitive = np.flatnonzero(partial + most[optional].sum() >= threshold)
     rest = partial[competitive] + query[optional] @ terms[np.ix_(optional, competitive + FIRST_ROWS)]
-    return np.concatenate((np.arange(FIRST_ROWS), competitive + FIRST_ROWS)), np.concatenate((scores, rest))
-
-
-def _search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    k = TOP + 1  # the query's own vector can be among the best
-    for batch in batches:
-        for row in batch.itertuples():
-            ids, query_ids = np.frombuffer(row.ids, np.int64), np.frombuffer(row.query_ids, np.int64)
-            terms = np.frombuffer(row.vectors, np.int32).reshape(len(ids), -1)
-            queries = np.frombuffer(row.query_vectors, np.int32).reshape(len(query_ids), -1)
-            own = (queries.astype(np.int64) ** 2).sum(axis=1)
-            width = min(terms.shape[1], queries.shape[1])
-            terms, queries = np.ascontiguousarray(terms[:, :width].T, np.float64), queries[:, :width].astype(np.float64)
-            low, high = terms.min(axis=1), terms.max(axis=1)
-            found = []
-            for i, query in enumerate(queries):
-                at, scores = best_of_block(query, terms, low, high, min(k, len(ids)))
-                if len(at) > k:
-                    enough = scores >= np.partition(scores, -k)[-k]
-                    at, scores = at[enough], scores[enough]
-                best = np.lexsort((ids[at], -scores))[:k]
-                found.append(pd.DataFrame({"query_block": row.query_block, "query_row": i, "query_id": query_ids[i],
-                                           "own_score": own[i], "vec_id": ids[at[best]], "score": scores[best].astype(np.int64)}))
-            yield pd.concat(found)
+    return (np.concatenate((np.arange(FIRST_ROWS), competitive + FIRST_ROWS)),
+            np.concatenate((scores, rest)).astype(np.int64))
+
+
+def _best_of_task(shared: Broadcast[np.ndarray], k: int):
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        queries = shared.value
+        best = [(np.empty(0, np.int64), np.empty(0, np.int64))] * len(queries)
+        for batch in batches:
+            for start in range(0, len(batch), BLOCK_ROWS):
+                rows = batch[start:start + BLOCK_ROWS]
+                new_ids = rows["vec_id"].to_numpy(np.int64)
+                terms = np.ascontiguousarray(_scaled(rows["embedding"], queries.shape[1]).T)
+                low, high = terms.min(axis=1), terms.max(axis=1)
+                for i, query in enumerate(queries):
+                    ids, scores = best[i]
+                    at, found = best_of_block(query, terms, low, high, k, scores[-1] if len(scores) == k else -np.inf)
+                    if len(scores) == k:
+                        at, found = at[found >= scores[-1]], found[found >= scores[-1]]
+                    elif len(found) > k:
+                        enough = found >= np.partition(found, -k)[-k]
+                        at, found = at[enough], found[enough]
+                    ids, scores = np.append(ids, new_ids[at]), np.append(scores, found)
+                    order = np.lexsort((ids, -scores))[:k]
+                    best[i] = ids[order], scores[order]
+        for i, (ids, scores) in enumerate(best):
+            yield pd.DataFrame({"query": i, "vec_id": ids, "score": scores})
+    return search
+
+
+def _highest(index: DataFrame, ids: np.ndarray, queries: np.ndarray) -> DataFrame:
+    """(query_id, rank, vec_id, score) for some queries."""
+    spark = index.sparkSession
+    found = index.mapInPandas(_best_of_task(spark.sparkContext.broadcast(queries), TOP + 1), "query long, vec_id long, score long")
+    query = Window.partitionBy("query")
+    place = F.row_number().over(query.orderBy(F.desc("score"), "vec_id"))
+    ranked = found.withColumn("place", place).filter(F.col("place") <= TOP + 1)
+    # The query's own vector can be among the best, and leaves its place to the next.
+    own = [min(_LARGEST, sum(int(x) ** 2 for x in q)) for q in queries]
+    names = spark.createDataFrame(pd.DataFrame({"query": np.arange(len(ids)), "query_id": ids, "own_score": own}),
+                                  "query long, query_id long, own_score long")
+    is_own = (F.col("vec_id") == F.col("query_id")) & (F.col("score") == F.col("own_score"))
+    ranked = ranked.join(F.broadcast(names), "query").withColumn(
+        "own", F.coalesce(F.min(F.when(is_own, F.col("place"))).over(query), F.lit(TOP + 2))).filter("place != own")
+    ranked = ranked.withColumn("rank", F.col("place") - (F.col("place") > F.col("own")).cast("int"))
+    return ranked.filter(F.col("rank") <= TOP).select("query_id", "rank", "vec_id", "score")
 
 
 def highest_inner_products(vectors: DataFrame, is_query: str) -> DataFrame:
     """`query_id`, `rank` (from 1), `vec_id`, `score`: the best of all other rows for each row of `vectors`
     (`vec_id`, `embedding`) that fulfils the SQL condition `is_query`. Ties go to the smaller vec_id.
 
-    Scores are inner products of components times SCALE, rounded down. Rows with a null vec_id, a null
+    Scores are inner products of components times SCALE, rounded down, and exact for components of any size; a
+    score that 64 bits cannot hold counts as the largest number they can. Rows with a null vec_id, a null
     vector, or a null or non-finite component take no part; a shorter vector goes on with zeros. Each
-    repeated row is a candidate, and a query, of its own. Other columns are ignored.
+    repeated row is a candidate, and a query, of its own. Other columns are ignored. The vectors stay where
+    they are; queries are broadcast in parts of bounded size.
     """
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     vectors = vectors.filter(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & finite)
-    index = stored(_blocks(vectors, INDEX_ROWS), "vectors")
-    # A block that spans several Arrow batches comes in several packs, so each pack has a number of its own.
-    queries = _blocks(vectors.filter(is_query), QUERY_ROWS).select(
-        F.monotonically_increasing_id().alias("query_block"), F.col("ids").alias("query_ids"),
-        F.col("vectors").alias("query_vectors"))
-    # Every block of queries meets every block of the index.
-    n = index.agg(F.max("blocks")).first()[0] or 1
-    pairs = stored(queries, "queries").withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n - 1)))).join(
-        index.hint("merge"), "block")
-    found = pairs.select("query_block", "query_ids", "query_vectors", "ids", "vectors").repartition(
-        "query_block", "ids").mapInPandas(
-        _search, "query_block long, query_row long, query_id long, own_score long, vec_id long, score long")
-    query = Window.partitionBy("query_block", "query_row")
-    ranked = found.withColumn("place", F.row_number().over(query.orderBy(F.desc("score"), "vec_id")))
-    own = F.when((F.col("vec_id") == F.col("query_id")) & (F.col("score") == F.col("own_score")), F.col("place"))
-    ranked = ranked.withColumn("own", F.coalesce(F.min(own).over(query), F.lit(TOP + 2))).filter("place != own")
-    ranked = ranked.withColumn("rank", F.col("place") - (F.col("place") > F.col("own")).cast("int"))
-    return ranked.filter(F.col("rank") <= TOP).select("query_id", "rank", "vec_id", "score")
+    size = vectors.agg(F.count("*").alias("rows"), F.count(F.when(F.expr(is_query), 1)).alias("queries"),
+                       F.max(F.size("embedding")).alias("width")).first()
+    width = max(1, size["width"] or 0)
+    parts = size["queries"] * width // QUERY_COMPONENTS + 1
+    tasks = max(vectors.sparkSession.sparkContext.defaultParallelism, size["rows"] // TASK_ROWS + 1)
+    index = stored(vectors.select("vec_id", "embedding").repartition(tasks), "vectors")
+    queries = stored(vectors.filter(is_query).select(
+        "vec_id", "embedding", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(parts)).alias("part")), "queries")
+    results = []
+    for part in range(parts):
+        rows = queries.filter(F.col("part") == part).toPandas()
+        results.append(_highest(index, rows["vec_id"].to_numpy(np.int64), _scaled(rows["embedding"], width)))
+    result = results[0]
+    for more in results[1:]:
+        result = result.unionByName(more)
+    return result
 
 
 def embeddings_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

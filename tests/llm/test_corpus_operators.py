@@ -129,7 +129,7 @@ def test_vector_search_equals_brute_force(spark):
 
 
 def test_vector_search_of_queries_in_many_batches(spark, monkeypatch):
-    monkeypatch.setattr(vector_search, "QUERY_ROWS", 40)
+    monkeypatch.setattr(vector_search, "QUERY_COMPONENTS", 160)
     rng = np.random.default_rng(2)
     values = rng.integers(-99, 99, (300, 4))
     df = spark.createDataFrame([(i, (v / 64).tolist()) for i, v in enumerate(values)], "vec_id long, embedding array<float>")
@@ -146,6 +146,19 @@ def test_vector_search_of_queries_in_many_batches(spark, monkeypatch):
     assert sorted(map(tuple, got)) == want
 
 
+def test_vector_search_with_components_of_any_size(spark):
+    vectors = [[1.0, 0.0], [70000.0, 0.0], [80000.0, 0.0], [80000.0, 1e9], [-3e38, 3e38], [1e-9, -0.5]]
+    df = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+    values = [[math.floor(64 * x) for x in v] for v in vectors]
+    largest = 2 ** 63 - 1
+    want = []
+    for i, query in enumerate(values):
+        scores = [(-max(-largest, min(largest, sum(a * b for a, b in zip(query, v)))), j) for j, v in enumerate(values) if j != i]
+        want += [(i, k + 1, j, -s) for k, (s, j) in enumerate(sorted(scores))]
+    assert want[0] == (0, 1, 2, 64 * 64 * 80000)
+    assert sorted(map(tuple, vector_search.highest_inner_products(df, "true").collect())) == want
+
+
 def test_shards_hold_all_rows(odd_docs):
     docs = odd_docs.unionByName(odd_docs).repartition(3)
     got = sharding.shuffled_shards(docs, shards=3, bucket_bytes=1000)
