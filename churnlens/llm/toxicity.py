@@ -27,8 +27,6 @@ MIN_SHARE, MIN_RATIO = 0.01, 20.0
 MIN_TERM_LETTERS, MAX_TERM_LETTERS = 4, 12
 #: Shorter terms have too many neighbours to be recognised when misspelled.
 MIN_MISSPELLED_LETTERS = 5
-#: Hits of one kind beyond this number don't change a score.
-MOST_HITS = 8
 #: Words around a hit that can mark it as reported speech, and how many of them are looked at.
 REPORTING_WORDS = {b"said", b"says", b"called", b"calling", b"quote", b"quoted", b"word", b"term", b"wrote", b"means"}
 WINDOW_WORDS = 4
@@ -201,8 +199,8 @@ def _drawn(labels: DataFrame, most: int) -> DataFrame:
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, trains_on: str = "true",
                    training_labels: int = TRAINING_LABELS) -> DataFrame:
-    """`docs` with a struct column `toxicity`: `exact`, `misspelled`, `reported` (hits of each kind, up
-    to a bound) and `score` (0 to 1).
+    """`docs` with a struct column `toxicity`: `exact`, `misspelled`, `reported` (hits of each kind)
+    and `score` (0 to 1).
 
     Learns from the rows of `docs` that fulfil the SQL condition `trains_on` and have a label (`doc_id`,
     `toxic` 0 or 1) that isn't null, of which about `training_labels` are drawn if there are more; a document
@@ -215,9 +213,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, trains_on: str = "true",
 
     @F.pandas_udf("exact int, misspelled int, reported int")
     def hits(texts: pd.Series) -> pd.DataFrame:
-        found = [hit_counts(t, lexicon.value) for t in texts]
-        return pd.DataFrame(np.minimum(np.array(found, np.int32).reshape(-1, 3), MOST_HITS),
-                            columns=["exact", "misspelled", "reported"])
+        return pd.DataFrame([hit_counts(t, lexicon.value) for t in texts], columns=["exact", "misspelled", "reported"])
 
     cells = (training.select("toxic", hits("text").alias("h")).groupBy("h")
              .agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic")).select("h.*", "n", "toxic").toPandas())
