@@ -4,8 +4,9 @@ A document is the set of its distinct word shingles. Its sketch is the smallest
 64 bins of one permutation; an empty bin takes the value of a bin chosen by a hash that is the same
 for all documents (optimal densification). Bands of the sketch name buckets. Instead of all pairs, a
 bucket proposes a star: its members against the most central one, which shares the largest buckets.
-What a star leaves apart is tried again without the members and pairs that cannot be similar enough,
-given the shingles that nothing else in question has. No pair that could be a link is left untested.
+What a star leaves apart is tried again without the members that cannot be similar enough, given the
+shingles that nothing else in question has: blocks of a bucket are compared by matrix products, and only
+the links that hold its groups together leave a task. No pair that could be a link is left untested.
 Links are confirmed on the full shingle sets. Documents with equal sets are one node throughout.
 """
 
@@ -24,6 +25,8 @@ from churnlens.llm.corpus import WordHashes, mixed, spaced_words, stored, table
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 85
 BINS, BAND_ROWS = 64, 4
+#: Shingles of a block of a large bucket, and cells of a matrix of sets and shingles.
+BLOCK_SHINGLES, MATRIX_CELLS = 100_000, 1 << 23
 
 _RNG = np.random.default_rng(20)
 _MULTIPLIERS = _RNG.integers(0, 1 << 63, BINS, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -138,7 +141,7 @@ def _groups(nodes: DataFrame, docs: DataFrame, percent: int) -> DataFrame | None
     roots = components(links)
     apart = members.filter("size > 2").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     apart = _still_possible(_still_possible(apart.withColumn("own", F.lit(0)), sets, percent), sets, percent)
-    more = stored(_confirmed(_possible_pairs(apart, nodes, percent), sets, percent), "confirmed")
+    more = stored(_links_within(apart, sets, percent), "confirmed")
     return roots if more.isEmpty() else components(links.unionByName(more))
 
 
@@ -153,16 +156,47 @@ def _still_possible(members: DataFrame, sets: DataFrame, percent: int) -> DataFr
     return members.filter(100 * (F.col("n_shingles") - F.col("own")) >= percent * F.col("n_shingles"))
 
 
-def _possible_pairs(members: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """Pairs of members of a bucket with different roots that can be similar enough, each from the
-    smallest bucket number that both are in."""
-    members = stored(members.select("bucket", "node", "root", "n_shingles", "own")
-                     .join(nodes.select("node", "bands"), "node"), "possible")
-    common = F.least(F.expr("x.n_shingles - x.own"), F.expr("y.n_shingles - y.own"))
-    similar = 100 * common >= percent * (F.expr("x.n_shingles + y.n_shingles") - common)
-    once = F.expr("array_min(array_intersect(x.bands, y.bands)) = x.bucket")
-    return members.alias("x").join(members.alias("y"), F.expr("x.bucket = y.bucket and x.node < y.node and x.root != y.root")
-                                   & similar & once).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
+def _spanning_links(percent: int):
+    """Links between some shingle sets, as few as hold the same groups together."""
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        nodes, sizes = rows["node"].to_numpy(), np.array([len(s) for s in rows["shingles"]])
+        _, shingle, n = np.unique(np.concatenate(rows["shingles"].to_numpy()), return_inverse=True, return_counts=True)
+        shared = n[shingle] > 1
+        row, column = np.repeat(np.arange(len(rows)), sizes)[shared], (np.cumsum(n > 1) - 1)[shingle[shared]]
+        common, width = np.zeros((len(rows), len(rows)), np.float32), max(1, MATRIX_CELLS // len(rows))
+        for start in range(0, int((n > 1).sum()), width):
+            here = (column >= start) & (column < start + width)
+            held = np.zeros((len(rows), width), np.float32)
+            held[row[here], column[here] - start] = 1
+            common += held @ held.T
+        linked = 100 * common.astype(np.int64) >= percent * (sizes[:, None] + sizes - common.astype(np.int64))
+        links, new = [], np.ones(len(rows), bool)
+        for first in range(len(rows)):
+            reached = [first] if new[first] else []
+            new[first] = False
+            while reached:
+                at = reached.pop()
+                found = np.flatnonzero(linked[at] & new)
+                new[found] = False
+                reached += found.tolist()
+                links += [(min(nodes[at], nodes[i]), max(nodes[at], nodes[i])) for i in found]
+        return pd.DataFrame(links, columns=["a", "b"])
+    return compare
+
+
+def _links_within(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that join all members of a bucket that links join. A large bucket is cut into blocks, and every
+    pair of blocks is compared in a group of its own, so that no task holds more than two blocks."""
+    members = stored(members.select("bucket", "node", "n_shingles"), "possible")
+    # A member counts for at least so many shingles that few members fill a block.
+    blocks = members.groupBy("bucket").agg(
+        F.expr(f"sum(n_shingles + {BLOCK_SHINGLES // 1000}) div {BLOCK_SHINGLES} + 1").alias("blocks"), F.count("*").alias("n"))
+    dealt = (members.join(blocks.filter("n > 1"), "bucket")
+             .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
+             .withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
+             .select("bucket", "node", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
+    return dealt.join(sets, "node").groupBy("bucket", "low", "high").applyInPandas(
+        _spanning_links(percent), "a binary, b binary").distinct()
 
 
 def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:

@@ -68,6 +68,21 @@ def test_near_duplicates_equal_brute_force(spark):
     assert {r.doc_id: r.n_shingles for r in got} == {i: len(shingles(t)) for i, t in texts.items()}
 
 
+@pytest.mark.parametrize("block", [100_000, 2_000])
+def test_near_duplicates_in_a_crowd_below_the_threshold(spark, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", block)
+    monkeypatch.setattr(near_duplicates, "MATRIX_CELLS", 5_000)
+    rng, base = random.Random(11), [f"w{i}" for i in range(100)]
+    texts = {}
+    for i in range(150):  # most pairs share 70 to 90% of their shingles
+        words = list(base)
+        for at in rng.sample(range(0, 100, 5), rng.choice([1, 2, 2, 3])):
+            words[at] = f"x{rng.randint(0, 3)}"
+        texts[i] = " ".join(words)
+    got = near_duplicates.near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == components(texts)
+
+
 def test_pipeline_drops_near_duplicates_from_four_fifths_on(spark):
     words = [f"w{i}" for i in range(104)]  # 100 shingles, of which a change of the last ten words leaves 90
     docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(words[:-10] + [f"x{i}" for i in range(10)]))],
