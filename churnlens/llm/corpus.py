@@ -27,7 +27,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """`df`, written once to the shared folder and read back: later steps don't repeat its work,
     and the loss of an executor doesn't lose it."""
     path = run_dir(df.sparkSession, f"{name}-{uuid.uuid4().hex[:8]}")
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -59,6 +59,14 @@ class WordHashes(dict):
         return np.fromiter(map(self.__getitem__, words), np.uint64, n)
 
 
+def added_counts(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys of several (keys, counts), ascending, and the sums of their counts."""
+    if len(parts) == 1:
+        return parts[0]
+    keys, at = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
+    return keys, np.bincount(at, np.concatenate([n for _, n in parts])).astype(np.int64)
+
+
 def mixed(x: np.ndarray) -> np.ndarray:
     """A bijective scrambling of 64-bit values."""
     x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)

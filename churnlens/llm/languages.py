@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from churnlens.llm.corpus import id_fold, table
+from churnlens.llm.corpus import added_counts, id_fold, table
 
 PROFILE_SIZE = 300
 UNKNOWN = "und"
@@ -69,14 +69,6 @@ def ngram_counts(points: np.ndarray, repeated: int = 0) -> tuple[np.ndarray, np.
     return (points_of[high] << 42) | (points_of[middle] << 21) | points_of[low], counts
 
 
-def _added(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """Counts of n-grams, added up."""
-    if len(parts) == 1:
-        return parts[0]
-    grams, at = np.unique(np.concatenate([g for g, _ in parts]), return_inverse=True)
-    return grams, np.bincount(at, np.concatenate([n for _, n in parts])).astype(np.int64)
-
-
 def _ranked(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The most frequent n-grams; ties go to the smaller."""
     if len(grams) > PROFILE_SIZE:
@@ -110,7 +102,7 @@ class _Counts:
         return len(self.grams)
 
     def _add(self, points: np.ndarray, repeated: int = 0) -> None:
-        self.grams, self.counts = _added([(self.grams, self.counts), ngram_counts(points, repeated)])
+        self.grams, self.counts = added_counts([(self.grams, self.counts), ngram_counts(points, repeated)])
 
     def frame(self, lang: str) -> pd.DataFrame:
         self.count()
@@ -158,7 +150,7 @@ def identify_languages(docs: DataFrame, profiles: DataFrame) -> DataFrame:
         runs = [ngram_counts(*run) for run in letter_runs(text)]
         if not runs or not langs:
             return UNKNOWN, 0.0
-        grams = _ranked(*_added(runs))
+        grams = _ranked(*added_counts(runs))
         at = np.searchsorted(known, grams)
         at = np.where(np.append(known, -1)[at] == grams, at, len(known))
         theirs = ranks[:, at]
