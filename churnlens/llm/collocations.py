@@ -10,6 +10,7 @@ Before that, hashes of single words and of pairs are counted, so that only point
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from churnlens.llm.corpus import WordHashes, mixed, stored, table
+from churnlens.llm.corpus import WordHashes, added_counts, mixed, stored, table
 
 LONGEST = 4
 LEAST_COUNT = 30
@@ -27,6 +28,8 @@ TOP = 2000
 NO_LANGUAGE = "und"
 #: Words that a task holds at once, and pointers that it sorts at once.
 CHUNK_WORDS, TASK_POINTERS = 300_000, 1_000_000
+#: Distinct short phrases whose counts a task adds up before it passes them on.
+HELD_PHRASES = 300_000
 #: Bits of the filter of frequent hashes, whatever the size of the corpus; more bits let fewer others pass.
 FILTER_BITS = 1 << 27
 
@@ -80,11 +83,16 @@ class _Hashes:
 
 
 def _count_hashes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    hashes = _Hashes()
+    hashes, singles = _Hashes(), (np.empty(0, np.uint64), np.empty(0, np.int64))
     for lang, words in _chunks(batches):
-        for found in hashes.of(lang, words, 2):
-            keys, n = np.unique(found[found > 0], return_counts=True)
+        one, two = (np.unique(found[found > 0], return_counts=True) for found in hashes.of(lang, words, 2))
+        # Words come again in later chunks, most pairs don't.
+        singles = added_counts([singles, one])
+        for keys, n in [two, *([singles] if len(singles[0]) >= HELD_PHRASES else [])]:
             yield pd.DataFrame({"hash": keys.view(np.int64), "n": n})
+        if len(singles[0]) >= HELD_PHRASES:
+            singles = (np.empty(0, np.uint64), np.empty(0, np.int64))
+    yield pd.DataFrame({"hash": singles[0].view(np.int64), "n": singles[1]})
 
 
 def _frequent_hashes(docs: DataFrame, least: int) -> np.ndarray:
@@ -106,8 +114,11 @@ def _pointers(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
     """(lang, w1 to w4, n): words from a place on while they may be frequent, and the places with these words."""
     bits = docs.sparkSession.sparkContext.broadcast(frequent)
 
+    def rows(pointers: dict[tuple, int]) -> pd.DataFrame:
+        return pd.DataFrame([(*p, *[None] * (LONGEST - 2), n) for p, n in pointers.items()], columns=["lang", *_WORDS, "n"])
+
     def point(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = _Hashes()
+        hashes, short = _Hashes(), Counter()
         for lang, words in _chunks(batches):
             one, two, *longer = hashes.of(lang, words, LONGEST)
             known = []
@@ -123,8 +134,16 @@ def _pointers(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
             keys, first, n = np.unique(keys[one > 0], return_index=True, return_counts=True)
             first = np.flatnonzero(one > 0)[first]
             all_words = np.array([*words, *[None] * LONGEST], object)
-            columns = {w: np.where(length[first] > i, all_words[first + i], None) for i, w in enumerate(_WORDS)}
-            yield pd.DataFrame({"lang": lang, **columns, "n": n})
+            columns = [np.where(length[first] > i, all_words[first + i], None) for i in range(LONGEST)]
+            # Short phrases come again in later chunks, most longer ones don't.
+            is_short = length[first] <= 2
+            for a, b, count in zip(columns[0][is_short], columns[1][is_short], n[is_short].tolist()):
+                short[lang, a, b] += count
+            yield pd.DataFrame({"lang": lang, **{w: c[~is_short] for w, c in zip(_WORDS, columns)}, "n": n[~is_short]})
+            if len(short) >= HELD_PHRASES:
+                yield rows(short)
+                short.clear()
+        yield rows(short)
 
     return docs.mapInPandas(point, f"lang string, {', '.join(w + ' binary' for w in _WORDS)}, n long")
 
