@@ -76,7 +76,7 @@ def segment_name(segment) -> Column:
 
 def signal_flags(signals: Sequence[Signal]) -> list[Column]:
     """One 0/1 column per signal, in priority order; null never holds."""
-    return [F.coalesce((F.col(s.attribute) == F.lit(s.value)).cast("int"), F.lit(0))
+    return [F.coalesce((F.col(s.attribute).cast("string") == F.lit(s.value)).cast("int"), F.lit(0))
             for s in signals]
 
 

@@ -119,14 +119,20 @@ class FeatureEncoding:
                                    F.lit(f in base).alias("in_base")) for f in self.full_features])
         return df.select(key, F.explode(pairs).alias("_f")).select(key, "_f.feature", "_f.value", "_f.in_base")
 
+    def to_json(self) -> str:
+        return json.dumps({"boundaries": self.boundaries, "vocabulary": self.vocabulary,
+                           "scale": {k: list(v) for k, v in self.scale.items()}})
+
     def save(self, spark, path: str) -> None:
-        doc = json.dumps({"boundaries": self.boundaries, "vocabulary": self.vocabulary,
-                          "scale": {k: list(v) for k, v in self.scale.items()}})
-        spark.createDataFrame([(doc,)], "encoding string").coalesce(1).write.mode("overwrite").text(path)
+        spark.createDataFrame([(self.to_json(),)], "encoding string").coalesce(1).write.mode("overwrite").text(path)
 
     @classmethod
     def load(cls, spark, path: str) -> FeatureEncoding:
-        doc = json.loads(spark.read.text(path).first()[0])
+        return cls.from_json(spark.read.text(path).first()[0])
+
+    @classmethod
+    def from_json(cls, text: str) -> FeatureEncoding:
+        doc = json.loads(text)
         return cls(doc["boundaries"], doc["vocabulary"], {k: tuple(v) for k, v in doc["scale"].items()})
 
 

@@ -53,34 +53,23 @@ def roc_auc_overall_and_by(df: DataFrame, group: str, score: str = "churn_prob",
     return per.unionByName(overall.select(*per.columns))
 
 
-def _with_group(df: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[str]]:
-    """Give a by-less computation one constant group key, so every step below
-    is an ordinary grouped step (the small per-group tables join on it)."""
-    if by:
-        return df, list(by)
-    return df.withColumn("_g", F.lit(0)), ["_g"]
-
-
 def pr_curve(df: DataFrame, score: str = "churn_prob", label: str = "label",
              by: Sequence[str] = ()) -> DataFrame:
     """Precision and recall at every distinct threshold (score >= t), plus the
     end point (threshold null, precision 1, recall 0). Adds ``_pos``: the
     point's position in descending threshold order, the end point at -1."""
-    src, keys = _with_group(df, by)
-    hist = score_histogram(src, score, label, keys).withColumn("n", F.col("pos") + F.col("neg"))
-    cum = ordered_cumulative(hist, "score", ["pos", "n"], by=keys, descending=True)
-    totals = hist.groupBy(*keys).agg(F.sum("pos").alias("_P"))
-    cum = cum.join(totals, keys, "left")
-    pts = cum.select(*keys, F.col("score").alias("threshold"),
-                     (F.col("cum_pos") / F.col("cum_n")).alias("precision"),
-                     F.when(F.col("_P") > 0, F.col("cum_pos") / F.col("_P"))
-                     .otherwise(F.lit(0.0)).alias("recall"),
-                     "_pos")
-    end = totals.select(*keys, F.lit(None).cast("double").alias("threshold"),
-                        F.lit(1.0).alias("precision"), F.lit(0.0).alias("recall"),
-                        F.lit(-1).cast("long").alias("_pos"))
-    out = pts.unionByName(end)
-    return out if by else out.drop("_g")
+    hist = score_histogram(df, score, label, by).withColumn("n", F.col("pos") + F.col("neg"))
+    cum = ordered_cumulative(hist, "score", ["pos", "n"], by=by, descending=True)
+    pts = cum.select(*by, F.col("score").alias("threshold"), (F.col("cum_pos") / F.col("cum_n")).alias("precision"),
+                     _recall().alias("recall"), "_pos")
+    end = [F.lit(None).cast("double").alias("threshold"), F.lit(1.0).alias("precision"), F.lit(0.0).alias("recall"),
+           F.lit(-1).cast("long").alias("_pos")]
+    groups = hist.select(*by).distinct() if by else df.sparkSession.range(1)
+    return pts.unionByName(groups.select(*by, *end))
+
+
+def _recall() -> Column:
+    return F.when(F.col("total_pos") > 0, F.col("cum_pos") / F.col("total_pos")).otherwise(F.lit(0.0))
 
 
 def pr_auc(curve: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -89,13 +78,9 @@ def pr_auc(curve: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     Points are taken in descending threshold order from the end point, which
     is recall order with equal recalls in threshold order.
     """
-    src, keys = _with_group(curve, by)
-    prev = src.select(*keys, (F.col("_pos") + 1).alias("_pos"),
-                      F.col("precision").alias("_p0"), F.col("recall").alias("_r0"))
-    j = src.join(prev, keys + ["_pos"], "inner")
-    area = (F.col("recall") - F.col("_r0")) * (F.col("precision") + F.col("_p0")) / 2.0
-    out = j.groupBy(*keys).agg(F.coalesce(F.sum(area), F.lit(0.0)).alias("pr_auc"))
-    return out if by else out.drop("_g")
+    j = shifted(curve, "_pos", by, -1, ["precision", "recall"], "last_")
+    area = (F.col("recall") - F.col("last_recall")) * (F.col("precision") + F.col("last_precision")) / 2.0
+    return j.groupBy(*by).agg(F.coalesce(F.sum(area), F.lit(0.0)).alias("pr_auc"))
 
 
 def recall_drop_threshold(df: DataFrame, score: str = "churn_prob", label: str = "label",
@@ -108,30 +93,19 @@ def recall_drop_threshold(df: DataFrame, score: str = "churn_prob", label: str =
     returned; else t[i] for the first i in 0..m-window minimising
     (r[i+window] - r[i]) / window. Returns by + threshold, n_thresholds.
     """
-    src, keys = _with_group(df, by)
-    hist = score_histogram(src, score, label, keys)
-    desc = ordered_cumulative(hist, "score", ["pos"], by=keys, descending=True, pos_col="_dpos")
-    sizes = hist.groupBy(*keys).agg(F.count(F.lit(1)).alias("_D"), F.sum("pos").alias("_P"))
-    pts = desc.join(sizes, keys, "left").select(
-        *keys, "_D", (F.col("_D") - 1 - F.col("_dpos")).alias("_i"),
-        F.col("score").alias("t"),
-        F.when(F.col("_P") > 0, F.col("cum_pos") / F.col("_P")).otherwise(F.lit(0.0)).alias("r"))
-    tail = sizes.select(*keys, "_D", F.col("_D").alias("_i"),
-                        F.lit(None).cast("double").alias("t"), F.lit(0.0).alias("r"))
-    allp = pts.unionByName(tail)
-    m = allp.groupBy(*keys).agg(F.sum((F.col("r") >= min_recall).cast("long")).alias("_m"),
-                                F.max("_D").alias("_D"))
-    lead = shifted(allp.drop("_D"), "_i", keys, window, ["r"], "w_")
-    cand = lead.join(m, keys, "left").filter(
-        (F.col("_i") <= F.col("_m") - window) & F.col("t").isNotNull())
-    slope = (F.col("w_r") - F.col("r")) / float(window)
-    best = cand.groupBy(*keys).agg(
-        F.min(F.struct(slope.alias("s"), F.col("_i").alias("i"), F.col("t").alias("t"))).alias("_b"))
-    res = m.join(best, keys, "left")
-    thr = F.when(F.col("_m") < window + 1, F.lit(default)).otherwise(
-        F.coalesce(F.col("_b.t"), F.lit(default)))
-    out = res.select(*keys, thr.alias("threshold"), F.col("_D").cast("long").alias("n_thresholds"))
-    return out if by else out.drop("_g")
+    hist = score_histogram(df, score, label, by)
+    cum = ordered_cumulative(hist, "score", ["pos"], by=by, descending=True, pos_col="_from_top")
+    # Recall falls with the threshold, so m rows from the first on reach min_recall: i + window <= m says that
+    # the recall window - 1 places later does. The appended recall of 0 stands behind the last place.
+    points = cum.select(*by, (F.col("total_rows") - 1 - F.col("_from_top")).alias("_i"), F.col("score").alias("t"),
+                        _recall().alias("r"), "total_rows")
+    later = shifted(shifted(points, "_i", by, window, ["r"], "next_"), "_i", by, window - 1, ["r"], "kept_")
+    next_r = F.when(F.col("_i") + window == F.col("total_rows"), F.lit(0.0)).otherwise(F.col("next_r"))
+    slope = F.when(F.col("kept_r") >= min_recall, (next_r - F.col("r")) / float(window))
+    best = F.min(F.when(slope.isNotNull(), F.struct(slope.alias("s"), F.col("_i").alias("i"), F.col("t").alias("t"))))
+    m = F.count_if(F.col("r") >= min_recall) + F.lit(int(min_recall <= 0))
+    out = later.groupBy(*by).agg(F.when(m > window, best)["t"].alias("t"), F.count("*").alias("n_thresholds"))
+    return out.select(*by, F.coalesce("t", F.lit(default)).alias("threshold"), "n_thresholds")
 
 
 def confusion_metrics(df: DataFrame, threshold: Column | float, score: str = "churn_prob",

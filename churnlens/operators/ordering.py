@@ -1,11 +1,12 @@
 """Global order without a single-partition window.
 
 Ranks, running sums, and lag/lead over a whole table (or over a few large
-groups) would otherwise need a window with no partition key, which runs in
-one task. Instead rows are cut into value ranges by approximate quantiles,
-each range is totalled, the small table of range totals gets exclusive
-prefix offsets, and the exact window runs inside each range in parallel.
-Lag and lead across ranges become equi-joins on the global position.
+groups) would otherwise need a window with no partition key, or with a key
+that few values share, which runs in few tasks. Instead rows are cut into value
+ranges by approximate quantiles of all rows, so that no range holds many rows
+whatever their groups. Each range is totalled, the small table of range totals
+gets exclusive prefix offsets, and the exact window runs inside each range in
+parallel. Lag and lead across ranges become equi-joins on the global position.
 """
 
 from __future__ import annotations
@@ -15,53 +16,49 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 64
 
-
-def _bucket_bounds(df: DataFrame, key: str, by: Sequence[str], n_buckets: int) -> DataFrame:
-    qs = [i / n_buckets for i in range(1, n_buckets)]
-    expr = F.percentile_approx(F.col(key), qs, 10000).alias("_bounds")
-    return df.groupBy(*by).agg(expr) if by else df.agg(expr)
+def _ranges(df: DataFrame) -> int:
+    """As many value ranges as the session has shuffle partitions: the setting that follows the size of the data."""
+    return max(2, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def ordered_cumulative(df: DataFrame, order_col: str, sum_cols: Sequence[str] = (),
                        by: Sequence[str] = (), descending: bool = False,
-                       tiebreak: Sequence[str] = (), n_buckets: int = DEFAULT_BUCKETS,
+                       tiebreak: Sequence[str] = (), n_ranges: int | None = None,
                        pos_col: str = "_pos") -> DataFrame:
-    """Add a 0-based position in (order_col, *tiebreak) order within ``by``,
-    and inclusive running sums ``cum_<c>`` for each of ``sum_cols``.
+    """Add a 0-based position in (order_col, *tiebreak) order within ``by``, the number of rows ``total_rows``
+    of the group, and for each of ``sum_cols`` the inclusive running sum ``cum_<c>`` and the sum ``total_<c>``.
 
     ``order_col`` must be numeric; ``descending`` orders it from the largest.
-    The result is exact; the buckets only decide how the work is spread.
+    The result is exact; the ranges only decide how the work is spread.
     """
-    if not by:
-        grouped = ordered_cumulative(df.withColumn("_g0", F.lit(0)), order_col, sum_cols, ["_g0"],
-                                     descending, tiebreak, n_buckets, pos_col)
-        return grouped.drop("_g0")
-    key = "_okey"
-    base = df.withColumn(key, (-F.col(order_col) if descending else F.col(order_col)).cast("double"))
-    bounds = _bucket_bounds(base, key, by, n_buckets)
-    # one row of bucket bounds per group: a small table, joined back on the group keys
-    base = base.join(F.broadcast(bounds) if len(by) == 1 and by[0] == "_g0" else bounds, list(by), "left")
-    base = base.withColumn(
-        "_bucket", F.size(F.filter(F.col("_bounds"), lambda b: b < F.col(key)))).drop("_bounds")
-    groups = list(by) + ["_bucket"]
-    totals = base.groupBy(*groups).agg(F.count(F.lit(1)).alias("_bn"),
-                                       *[F.sum(c).alias(f"_bs_{c}") for c in sum_cols])
-    w_off = (Window.partitionBy(*by).orderBy("_bucket")
-             .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = totals.select(
-        *groups,
-        F.coalesce(F.sum("_bn").over(w_off), F.lit(0)).alias("_off__rows"),
-        *[F.coalesce(F.sum(f"_bs_{c}").over(w_off), F.lit(0)).alias(f"_off_{c}") for c in sum_cols])
-    joined = base.join(offsets, groups, "left")
-    order = [F.col(key)] + [F.col(c) for c in tiebreak]
-    w_in = Window.partitionBy(*groups).orderBy(*order)
-    w_run = w_in.rowsBetween(Window.unboundedPreceding, 0)
-    out = joined.withColumn(pos_col, F.row_number().over(w_in) - 1 + F.col("_off__rows"))
-    for c in sum_cols:
-        out = out.withColumn(f"cum_{c}", F.sum(c).over(w_run) + F.col(f"_off_{c}"))
-    return out.drop(key, "_bucket", "_off__rows", *[f"_off_{c}" for c in sum_cols])
+    n = n_ranges or _ranges(df)
+    key = F.col("_okey")
+    base = df.withColumn("_okey", (-F.col(order_col) if descending else F.col(order_col)).cast("double"))
+    # One row of bounds for all groups, so no join brings the rows of a group together.
+    bounds = base.agg(F.percentile_approx(key, [i / n for i in range(1, n)], 100 * n)).scalar()
+    base = base.withColumn("_bounds", bounds).withColumn(
+        "_range", F.coalesce(F.size(F.filter("_bounds", lambda b: b < key)), F.lit(0))).drop("_bounds")
+    groups = [*by, "_range"]
+    sums = base.groupBy(*groups).agg(F.count("*").alias("_n_rows"), *[F.sum(c).alias(f"_n_{c}") for c in sum_cols])
+    group = Window.partitionBy(*by)
+    before = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select(
+        *[F.col(c).alias(f"_g{i}") for i, c in enumerate(groups)],
+        *[F.coalesce(F.sum(f"_n_{c}").over(before), F.lit(0)).alias(f"_before_{c}") for c in ("rows", *sum_cols)],
+        *[F.sum(f"_n_{c}").over(group).alias(f"total_{c}") for c in ("rows", *sum_cols)])
+    same = F.lit(True)
+    for i, c in enumerate(groups):
+        same = same & F.col(c).eqNullSafe(F.col(f"_g{i}"))
+    inside = Window.partitionBy(*groups).orderBy(key, *tiebreak)
+    running = inside.rowsBetween(Window.unboundedPreceding, 0)
+    placed = base.withColumn(pos_col, F.row_number().over(inside) - 1).withColumns(
+        {f"cum_{c}": F.sum(c).over(running) for c in sum_cols})
+    # The offsets are so few that Spark, which looks at their size, can mostly send them to the rows.
+    added = {pos_col: F.col(pos_col) + F.col("_before_rows")} | {
+        f"cum_{c}": F.col(f"cum_{c}") + F.col(f"_before_{c}") for c in sum_cols}
+    return placed.join(offsets, same).withColumns(added).drop(
+        "_okey", "_range", *[f"_g{i}" for i in range(len(groups))], *[f"_before_{c}" for c in ("rows", *sum_cols)])
 
 
 def shifted(df: DataFrame, pos_col: str, by: Sequence[str], offset: int,
@@ -72,20 +69,18 @@ def shifted(df: DataFrame, pos_col: str, by: Sequence[str], offset: int,
     return df.join(other, list(by) + [pos_col], "left")
 
 
-def top_k_sum(hist: DataFrame, value_col: str, count_col: str, k: Column | str,
-              by: Sequence[str] = ()) -> DataFrame:
-    """Sum of the k largest values, from a (value, count) histogram per group.
+def top_share(hist: DataFrame, value_col: str, count_col: str, frac: float, by: Sequence[str] = ()) -> DataFrame:
+    """Sum of the k = max(1, round_half_even(n * frac)) largest of n values, from a (value, count) histogram per group.
 
     Only the part of the value that straddles the k-th position is counted,
-    so ties at the cut never change the sum. ``k`` is a column of ``hist``.
-    Returns ``by`` + ``top_sum``.
+    so ties at the cut never change the sum. Returns ``by``, ``k``, ``top_sum`` and ``total_sum``; a group
+    without values has no row, and neither has an empty histogram.
     """
-    kcol = F.col(k) if isinstance(k, str) else k
-    h = hist.withColumn("_k", kcol).withColumn("_vc", F.col(value_col) * F.col(count_col))
-    cum = ordered_cumulative(h, value_col, [count_col, "_vc"], by=by, descending=True)
-    before_n = F.col(f"cum_{count_col}") - F.col(count_col)
-    take = F.greatest(F.lit(0), F.least(F.col(count_col), F.col("_k") - before_n))
-    contrib = F.when(F.col(f"cum_{count_col}") <= F.col("_k"), F.col("_vc")) \
-        .when(before_n < F.col("_k"), take * F.col(value_col)).otherwise(F.lit(0.0))
-    agg = F.sum(contrib).alias("top_sum")
-    return cum.groupBy(*by).agg(agg) if by else cum.agg(agg)
+    cum = ordered_cumulative(hist.withColumn("_vc", F.col(value_col) * F.col(count_col)), value_col, [count_col, "_vc"],
+                             by=by, descending=True)
+    k = F.greatest(F.lit(1), F.bround(F.col(f"total_{count_col}") * F.lit(frac), 0)).cast("long")
+    before = F.col(f"cum_{count_col}") - F.col(count_col)
+    take = F.greatest(F.lit(0), F.least(F.col(count_col), k - before))
+    part = F.when(take == F.col(count_col), F.col("_vc")).otherwise(take * F.col(value_col))
+    return cum.groupBy(*by).agg(F.max(k).alias("k"), F.sum(part).alias("top_sum"),
+                                F.max("total__vc").alias("total_sum")).filter("k is not null")

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlens.functions.columns import risk_count, segment_name, segment_of, signal_flags
-from churnlens.operators.ordering import top_k_sum
+from churnlens.operators.ordering import top_share
 from churnlens.schema import Rules, Signal
 
 # Overlapping risk conditions of the overview page, in display order.
@@ -93,11 +93,14 @@ def enrich_scored(accounts: DataFrame, rules: Rules, prob: str = "churn_prob",
     The high-charge cut is the q-th percentile over all the given accounts,
     computed before any scope filter.
     """
-    t = charge_percentile(accounts, q)
-    return with_segments(accounts, rules).withColumns({
-        "expected_loss": F.col("MonthlyCharges") * F.col(prob),
-        "high_charge": F.when(F.col("MonthlyCharges") >= t, F.lit("High")).otherwise(F.lit("Low")),
-    })
+    return with_high_charge(with_segments(accounts, rules).withColumn(
+        "expected_loss", F.col("MonthlyCharges") * F.col(prob)), q)
+
+
+def with_high_charge(accounts: DataFrame, q: float = 0.7) -> DataFrame:
+    """Add ``high_charge``: 'High' at or above the q-th percentile of all given accounts, else 'Low'."""
+    high = F.col("MonthlyCharges") >= charge_percentile(accounts, q)
+    return accounts.withColumn("high_charge", F.when(high, F.lit("High")).otherwise(F.lit("Low")))
 
 
 def overview_stats(scored: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -287,20 +290,10 @@ def loss_concentration(scored: DataFrame, frac: float = 0.2, by: Sequence[str] =
     Works on the histogram of distinct loss values, so the top-k cut never
     sorts the rows. Returns by + k, top_loss, total_loss, share.
     """
-    vals = scored.filter(F.col("expected_loss").isNotNull())
-    keys = list(by) if by else ["_g"]
-    if not by:
-        vals = vals.withColumn("_g", F.lit(0))
-    hist = vals.groupBy(*keys, "expected_loss").agg(F.count(F.lit(1)).alias("cnt"))
-    sizes = hist.groupBy(*keys).agg(F.sum("cnt").alias("n"),
-                                    F.sum(F.col("expected_loss") * F.col("cnt")).alias("total_loss"))
-    k = F.greatest(F.lit(1), F.bround(F.col("n") * F.lit(frac), 0)).cast("long")
-    sizes = sizes.withColumn("k", k)
-    top = top_k_sum(hist.join(sizes.select(*keys, "k"), keys), "expected_loss", "cnt", "k", by=keys)
-    res = sizes.join(top, keys, "left")
-    share = F.when(F.col("total_loss") != 0, F.col("top_sum") / F.col("total_loss"))
-    out = res.select(*keys, "k", F.col("top_sum").alias("top_loss"), "total_loss", share.alias("share"))
-    return out if by else out.drop("_g")
+    hist = scored.filter(F.col("expected_loss").isNotNull()).groupBy(*by, "expected_loss").agg(F.count("*").alias("cnt"))
+    top = top_share(hist, "expected_loss", "cnt", frac, by=by)
+    share = F.when(F.col("total_sum") != 0, F.col("top_sum") / F.col("total_sum"))
+    return top.select(*by, "k", F.col("top_sum").alias("top_loss"), F.col("total_sum").alias("total_loss"), share.alias("share"))
 
 
 def loss_concentration_total(scored: DataFrame, frac: float = 0.2) -> DataFrame:
@@ -411,19 +404,25 @@ def target_customers(scored: DataFrame, prob: float = 0.5) -> DataFrame:
 
 def customer_risk_detail(scored: DataFrame, rules: Rules) -> DataFrame:
     """Held signals split into core risks (drivers of the account's segment) and others."""
-    flags = signal_flags(rules.signals)
-    spark = scored.sparkSession
-    drivers = spark.createDataFrame([(s, list(d)) for s, d in rules.drivers.items()],
-                                    "segment int, _drivers array<string>")
-    held = F.filter(F.array(*[F.when(f == 1, F.lit(s.attribute)) for s, f in zip(rules.signals, flags)]),
-                    lambda x: x.isNotNull())
-    j = scored.join(F.broadcast(drivers), "segment", "left").withColumn(
-        "_drivers", F.coalesce(F.col("_drivers"), F.array().cast("array<string>"))).withColumn("_held", held)
-    core = F.filter(F.col("_held"), lambda x: F.array_contains(F.col("_drivers"), x))
-    core = F.when(F.array_contains(F.col("_drivers"), "MonthlyCharges") & (F.col("high_charge") == "High"),
-                  F.concat(core, F.array(F.lit("MonthlyCharges")))).otherwise(core)
-    other = F.filter(F.col("_held"), lambda x: ~F.array_contains(F.col("_drivers"), x))
-    return j.select("customerID", "segment", core.alias("core_risks"), other.alias("other_risks"))
+    core, other = risk_lists(rules)
+    return scored.select("customerID", "segment", core.alias("core_risks"), other.alias("other_risks"))
+
+
+def _texts(values: Sequence[str]) -> Column:
+    return F.array(*[F.lit(v) for v in values]).cast("array<string>")
+
+
+def risk_lists(rules: Rules) -> tuple[Column, Column]:
+    """Attributes of the held signals: the drivers of the account's segment, then a high charge if it is one of
+    them; and the others. Both in the order of the signals, over rows with ``segment`` and ``high_charge``."""
+    drivers = _texts([])
+    for segment, names in rules.drivers.items():
+        drivers = F.when(F.col("segment") == segment, _texts(names)).otherwise(drivers)
+    held = F.filter(F.array(*[F.when(f == 1, F.lit(s.attribute)) for s, f in zip(rules.signals, signal_flags(rules.signals))])
+                    .cast("array<string>"), lambda x: x.isNotNull())
+    high = F.array_contains(drivers, "MonthlyCharges") & (F.col("high_charge") == "High")
+    return (F.concat(F.array_intersect(held, drivers), F.when(high, _texts(["MonthlyCharges"])).otherwise(_texts([]))),
+            F.array_except(held, drivers))
 
 
 def campaign_roi(economics: DataFrame, offers: DataFrame, default_conversion: float = 0.3) -> DataFrame:

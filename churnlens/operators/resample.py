@@ -385,13 +385,13 @@ def gap_observations(results: DataFrame, statistic_type: Column | str) -> DataFr
                           gap.alias("observed_gap"), st.alias("statistic_type"))
 
 
-def append_to_log(log: DataFrame, observations: DataFrame, logged_at: Column | None = None) -> DataFrame:
-    """The log with the observations appended under new increasing ``seq`` numbers."""
+def log_rows(log: DataFrame, observations: DataFrame, logged_at: Column | None = None) -> DataFrame:
+    """The observations as rows that continue the ``seq`` numbers of the log."""
     start = log.agg(F.coalesce(F.max("seq"), F.lit(0)).alias("m")).first()["m"]
     w = Window.orderBy("statistic_type", "n")
     new = observations.withColumn("seq", start + F.row_number().over(w)).withColumn(
         "logged_at", logged_at if logged_at is not None else F.current_timestamp())
-    return log.unionByName(new.select(*log.columns))
+    return new.select(*log.columns)
 
 
 def adaptive_gap(log: DataFrame, requests: DataFrame, min_observations: int = 8,

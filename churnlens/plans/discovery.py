@@ -9,7 +9,6 @@ replicates are fitted on those tables in grouped tasks.
 from __future__ import annotations
 
 import json
-import os
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
@@ -22,10 +21,13 @@ from churnlens.operators import discovery as D
 from churnlens.operators import features as FE
 from churnlens.operators import metrics as M
 from churnlens.operators import resample as RS
-from churnlens.plans.accounts import current_accounts
 from churnlens.plans import validation as V
+from churnlens.plans.accounts import current_accounts, table_path
+from churnlens.plans.rules import compare_rules, default_rules_dir, publish_document
 from churnlens.schema import CATEGORICAL_COLUMNS, REPORT_RULES, SEED, Rules, Signal
-from churnlens.session import cut_lineage, run_dir
+from churnlens.session import cut_lineage
+from churnlens.sources.commits import CommitLog
+from churnlens.sources.rules import usable_rules
 
 P_THRESHOLD = 0.05
 CI_WIDTH_THRESHOLD = 0.1
@@ -189,7 +191,7 @@ def sequential_bootstrap_batches(spark: SparkSession, draw, ceilings: DataFrame,
     return RS.sequential_bootstrap(reps, ceilings, [key], max_iter=start - 1)
 
 
-def _attribute_sequential(spark, data_dir, acc: DataFrame, drivers: DataFrame) -> DataFrame:
+def _attribute_sequential(spark, data_dir, acc: DataFrame, drivers: DataFrame, gaps: V.GapSettings) -> DataFrame:
     values = _driver_inputs(acc, drivers)
     cells = cut_lineage(D.driver_cells(values, fold=None))
     point = cut_lineage(_attribute_point(values).filter(F.col("attribute_auc").isNotNull()))
@@ -200,22 +202,22 @@ def _attribute_sequential(spark, data_dir, acc: DataFrame, drivers: DataFrame) -
                       (F.col("n_pos") + F.col("n_neg")).cast("long").alias("n"),
                       F.lit(V.FALLBACK_GAP["auc_hanley_mcneil"]).alias("fallback"), theory.alias("theory_width"),
                       F.col("attribute_auc").alias("point_estimate"))
-    gaps = V._gaps(spark, data_dir, req.select("statistic_type", "n", "fallback").distinct())
-    req = cut_lineage(req.join(gaps, ["statistic_type", "n"], "left")
+    found = V.gaps_for(spark, data_dir, req.select("statistic_type", "n", "fallback").distinct(), gaps)
+    req = cut_lineage(req.join(found, ["statistic_type", "n"], "left")
                       .withColumn("ceiling", F.col("theory_width") * F.col("gap")))
 
     def draw(keys, start, end):
         return D.attribute_bootstrap(cells.join(keys, "segment", "left_semi"), _rep_table(spark, keys, start, end))
 
     seq = sequential_bootstrap_batches(spark, draw, req.select("segment", "ceiling"))
-    return req.drop("ceiling").join(seq, "segment")
+    return V.logged(spark, data_dir, req.drop("ceiling").join(seq, "segment"), gaps)
 
 
-def attribute_auc_sequential_ci(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Driver-forest AUC bootstrap per segment under the sequential stopping rule."""
+def attribute_auc_sequential_ci(spark: SparkSession, data_dir: str, gaps: V.GapSettings = V.GapSettings()) -> DataFrame:
+    """Driver-forest AUC bootstrap per segment under the sequential stopping rule; logs the gap of each segment."""
     acc = _segmented(spark, data_dir)
     drivers = cut_lineage(D.segment_drivers(acc))
-    return _attribute_sequential(spark, data_dir, acc, drivers).select("segment", *V.SEQ_COLUMNS)
+    return _attribute_sequential(spark, data_dir, acc, drivers, gaps).select("segment", *V.SEQ_COLUMNS)
 
 
 # --- clusters ------------------------------------------------------------------------
@@ -256,10 +258,10 @@ def clusters(acc: DataFrame, k: int = KMEANS_K, starts: int = KMEANS_STARTS, see
 
 # --- validated reports ----------------------------------------------------------------
 
-def _validate_boundaries(spark, data_dir, acc: DataFrame, boundaries: Sequence[float]) -> dict:
+def _validate_boundaries(spark, data_dir, acc: DataFrame, boundaries: Sequence[float], gaps: V.GapSettings) -> dict:
     seg = acc.withColumn("segment", segment_of("tenure", boundaries)).persist()
     perm = V.group_auc_test(seg, "segment").first()
-    ci = V.segment_auc_sequential(spark, data_dir, seg).first()
+    ci = V.segment_auc_sequential(spark, data_dir, seg, gaps).first()
     return {"p_value": perm["p_value"], "n_permutations": perm["n_permutations"], "cv_auc": perm["observed"],
             "n_bootstrap": ci["n_used"], "ci_low": ci["ci_low"], "ci_high": ci["ci_high"],
             "ci_width": ci["ci_width"]}
@@ -267,7 +269,7 @@ def _validate_boundaries(spark, data_dir, acc: DataFrame, boundaries: Sequence[f
 
 def validate_segmentation(spark: SparkSession, data_dir: str, acc: DataFrame,
                           p_threshold: float = P_THRESHOLD, width_threshold: float = CI_WIDTH_THRESHOLD,
-                          max_rounds: int = MAX_ROUNDS) -> dict:
+                          max_rounds: int = MAX_ROUNDS, gaps: V.GapSettings = V.GapSettings()) -> dict:
     """Boundaries that pass the permutation test and the interval width, with
     retries asking the pruned tree for fewer boundaries each round."""
     curve = D.tenure_curve(acc).persist()
@@ -280,7 +282,7 @@ def validate_segmentation(spark: SparkSession, data_dir: str, acc: DataFrame,
         rounds += 1
         b_row = D.lifecycle_boundaries(curve, max_boundaries=max_b).first()
         boundaries = list(b_row["boundaries"])
-        stats = _validate_boundaries(spark, data_dir, acc, boundaries)
+        stats = _validate_boundaries(spark, data_dir, acc, boundaries, gaps)
         agree = D.boundary_agreement(spark.createDataFrame([(boundaries,)], "boundaries array<double>"), votes).first()
         p = stats["p_value"]
         passed = p is not None and p < p_threshold and stats["ci_width"] is not None \
@@ -310,7 +312,8 @@ def validated_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
     return _segmentation_frame(spark, validate_segmentation(spark, data_dir, acc))
 
 
-def validate_drivers(spark: SparkSession, data_dir: str, seg: DataFrame) -> DataFrame:
+def validate_drivers(spark: SparkSession, data_dir: str, seg: DataFrame,
+                     gaps: V.GapSettings = V.GapSettings()) -> DataFrame:
     """Per segment with at least 50 rows and both classes: drivers, forest AUC,
     permutation p-value and sequential bootstrap interval."""
     drivers = D.segment_drivers(seg).persist()
@@ -323,7 +326,7 @@ def validate_drivers(spark: SparkSession, data_dir: str, seg: DataFrame) -> Data
                            .filter(F.col("observed").isNotNull() & ~F.isnan("observed")))
     cells = cut_lineage(D.driver_cells(values, fold=None))
     perm = sequential_permutation_test(spark, cells, observed) if not observed.isEmpty() else None
-    ci = _attribute_sequential(spark, data_dir, seg, eligible) if not observed.isEmpty() else None
+    ci = _attribute_sequential(spark, data_dir, seg, eligible, gaps) if not observed.isEmpty() else None
     out = eligible.join(point, "segment", "left")
     if perm is not None:
         out = out.join(perm.select("segment", "p_value", "n_permutations"), "segment", "left")
@@ -342,13 +345,14 @@ def validated_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate_drivers(spark, data_dir, cut_lineage(_segmented(spark, data_dir)))
 
 
-def validate_risk_count(spark: SparkSession, data_dir: str, acc: DataFrame, rules: Rules) -> dict:
+def validate_risk_count(spark: SparkSession, data_dir: str, acc: DataFrame, rules: Rules,
+                        gaps: V.GapSettings = V.GapSettings()) -> dict:
     """Signal-count AUC, permutation p-value of the rate variance, top-group interval and clusters."""
     from churnlens.operators import reports as R
     scored = R.with_segments(acc, rules).persist()
     auc = V.observed_fold_auc(scored, "risk_count")
     perm = V.rate_variance_test(scored, "risk_count").first()
-    top = V.top_group_sequential(spark, data_dir, scored).first()
+    top = V.top_group_sequential(spark, data_dir, scored, gaps).first()
     return {"risk_count_auc": auc, "observed_variance": perm["observed"], "p_value": perm["p_value"],
             "n_permutations": perm["n_permutations"], "top_risk_count": top["top_risk_count"],
             "top_n": top["n"], "top_rate": top["point_estimate"], "ci_low": top["ci_low"],
@@ -397,22 +401,36 @@ def rules_document(seg_result: dict, drivers: DataFrame, signals: list[Signal],
     return json.dumps(doc, default=float)
 
 
-def discover_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split, find and validate boundaries, drivers and risk signals, and publish a rules document.
-
-    The document is appended to a rules folder under the shared location and
-    returned as (rule_id, published_at, doc), the layout of published rules.
-    """
+def discovered_document(spark: SparkSession, data_dir: str, gaps: V.GapSettings = V.GapSettings()) -> str:
+    """Find and validate boundaries, drivers and risk signals on the training part, as a rules document."""
     acc = cut_lineage(training_accounts(spark, data_dir))
-    seg_result = validate_segmentation(spark, data_dir, acc)
+    seg_result = validate_segmentation(spark, data_dir, acc, gaps=gaps)
     boundaries = seg_result["boundaries"]
     seg = cut_lineage(acc.withColumn("segment", segment_of("tenure", boundaries)))
-    drivers = cut_lineage(validate_drivers(spark, data_dir, seg))
+    drivers = cut_lineage(validate_drivers(spark, data_dir, seg, gaps))
     signals = risk_signals(seg, drivers, boundaries)
-    risk = validate_risk_count(spark, data_dir, acc, Rules(tuple(boundaries), tuple(signals)))
-    doc = rules_document(seg_result, drivers, signals, risk)
-    out = spark.createDataFrame([(doc,)], "doc string").select(
-        F.lit(1).cast("long").alias("rule_id"), F.current_timestamp().alias("published_at"), "doc")
-    path = os.path.join(run_dir(spark, "rules"), "rule_docs")
-    out.write.mode("append").parquet(path)
-    return spark.read.parquet(path)
+    risk = validate_risk_count(spark, data_dir, acc, Rules(tuple(boundaries), tuple(signals)), gaps)
+    return rules_document(seg_result, drivers, signals, risk)
+
+
+def discover_rules(spark: SparkSession, data_dir: str, rules_dir: str | None = None,
+                   gaps: V.GapSettings = V.GapSettings()) -> DataFrame:
+    """Discover rules and publish them; returns the new document as (rule_id, published_at, doc).
+
+    All runs publish in ``rules_dir``, by default one lasting place in the shared folder, and keep what is there.
+    """
+    rules_dir = rules_dir or default_rules_dir(spark, data_dir)
+    rule_id = publish_document(spark, data_dir, discovered_document(spark, data_dir, gaps), rules_dir)
+    return CommitLog(spark, rules_dir).read(rule_id)
+
+
+def refresh_published_rules(spark: SparkSession, data_dir: str, rules_dir: str | None = None,
+                            gaps: V.GapSettings = V.GapSettings()) -> DataFrame:
+    """Discover and publish rules, and say for them and for every given usable document how well its segments and
+    its signals set churned accounts apart."""
+    new = discover_rules(spark, data_dir, rules_dir, gaps)
+    given = spark.read.parquet(table_path(data_dir, "rule_docs")).select(*new.columns)
+    new_id = new.first()["rule_id"]
+    compared = compare_rules(current_accounts(spark, data_dir), usable_rules(given.unionByName(new)))
+    return compared.select("rule_id", (F.col("rule_id") == new_id).alias("is_new"), "n_segments", "n_signals",
+                           "segment_auc", "signal_auc")

@@ -7,7 +7,7 @@ cost does not depend on the number of accounts.
 
 from __future__ import annotations
 
-import os
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,12 +19,46 @@ from churnlens.operators import resample as RS
 from churnlens.plans.accounts import current_accounts, table_path
 from churnlens.plans.reports import RULE_COLUMNS
 from churnlens.schema import REPORT_RULES
-from churnlens.session import run_dir
+from churnlens.session import cut_lineage
+from churnlens.sources.commits import CommitLog, lasting_dir
 
 RULES = REPORT_RULES
 FALLBACK_GAP = {"auc_hanley_mcneil": 1.3, "proportion_wilson": 1.1}
 
 
+@dataclass(frozen=True)
+class GapSettings:
+    """How a sequential bootstrap gets the gap between interval widths and theory, and what it leaves for later runs.
+
+    The gap is ``given`` or follows from the logged ones: those of the calibration log that came with the data and
+    those of earlier runs. The run's own gap is logged in ``log_dir``, by default a lasting place in the shared
+    folder, unless ``log`` is off.
+    """
+    given: float | None = None
+    log: bool = True
+    log_dir: str | None = None
+
+    def commits(self, spark: SparkSession, data_dir: str) -> CommitLog:
+        return CommitLog(spark, self.log_dir or lasting_dir(spark, "calibration_log", data_dir))
+
+
+def calibration_log(spark: SparkSession, data_dir: str, gaps: GapSettings = GapSettings()) -> DataFrame:
+    """The given log with the gaps of all runs so far."""
+    given = spark.read.parquet(table_path(data_dir, "calibration_log"))
+    logged = gaps.commits(spark, data_dir).read()
+    return given if logged is None else given.unionByName(logged)
+
+
+def logged(spark: SparkSession, data_dir: str, result: DataFrame, gaps: GapSettings) -> DataFrame:
+    """The intervals of a sequential bootstrap, after their gaps went into the log as one commit."""
+    if not gaps.log:
+        return result
+    result = cut_lineage(result)
+    rows = RS.log_rows(calibration_log(spark, data_dir, gaps), RS.gap_observations(result, F.col("statistic_type")))
+    gaps.commits(spark, data_dir).append(rows.coalesce(1))
+    return result
+
+
 def _accounts(spark, data_dir) -> DataFrame:
     return R.with_segments(current_accounts(spark, data_dir, RULE_COLUMNS), RULES)
 
@@ -121,26 +155,30 @@ def segment_auc_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("observed").alias("point_auc"), "n_valid", "mean", "ci_low", "ci_high")
 
 
-def _gaps(spark, data_dir, requests: DataFrame) -> DataFrame:
-    log = spark.read.parquet(table_path(data_dir, "calibration_log"))
-    return RS.adaptive_gap(log, requests)
+def gaps_for(spark: SparkSession, data_dir: str, requests: DataFrame, gaps: GapSettings) -> DataFrame:
+    """(statistic_type, n, gap, source) of the requested sample sizes."""
+    if gaps.given is not None:
+        return requests.select("statistic_type", "n", F.lit(float(gaps.given)).alias("gap"), F.lit("given").alias("source"))
+    return RS.adaptive_gap(calibration_log(spark, data_dir, gaps), requests)
 
 
-def top_group_sequential(spark: SparkSession, data_dir: str, acc: DataFrame | None = None) -> DataFrame:
+def top_group_sequential(spark: SparkSession, data_dir: str, acc: DataFrame | None = None,
+                         gaps: GapSettings = GapSettings()) -> DataFrame:
     acc = acc if acc is not None else _accounts(spark, data_dir)
     grp = _top_group(acc).persist()
     theory = 3.92 * M.wald_se(F.col("rate"), F.col("n"))
     req = grp.select("test", F.lit("proportion_wilson").alias("statistic_type"), F.col("n").cast("long").alias("n"),
                      F.lit(FALLBACK_GAP["proportion_wilson"]).alias("fallback"), theory.alias("theory_width"),
                      F.col("rate").alias("point_estimate"), "top_risk_count")
-    gaps = _gaps(spark, data_dir, req.select("statistic_type", "n", "fallback"))
-    req = req.join(gaps, ["statistic_type", "n"], "left").withColumn("ceiling", F.col("theory_width") * F.col("gap"))
+    found = gaps_for(spark, data_dir, req.select("statistic_type", "n", "fallback"), gaps)
+    req = req.join(found, ["statistic_type", "n"], "left").withColumn("ceiling", F.col("theory_width") * F.col("gap"))
     reps = RS.proportion_bootstrap(grp.select("test", "n", "pos"), ["test"], n_reps=RS.MAX_BOOTSTRAP)
     seq = RS.sequential_bootstrap(reps, req.select("test", "ceiling"), ["test"])
-    return req.drop("ceiling").join(seq, "test")
+    return logged(spark, data_dir, req.drop("ceiling").join(seq, "test"), gaps)
 
 
-def segment_auc_sequential(spark: SparkSession, data_dir: str, acc: DataFrame | None = None) -> DataFrame:
+def segment_auc_sequential(spark: SparkSession, data_dir: str, acc: DataFrame | None = None,
+                           gaps: GapSettings = GapSettings()) -> DataFrame:
     acc = acc if acc is not None else _accounts(spark, data_dir)
     cells = group_cells(acc, "segment").persist()
     point = _segment_point_auc(acc)
@@ -150,28 +188,25 @@ def segment_auc_sequential(spark: SparkSession, data_dir: str, acc: DataFrame |
     req = base.select("test", F.lit("auc_hanley_mcneil").alias("statistic_type"), F.col("n").cast("long").alias("n"),
                       F.lit(FALLBACK_GAP["auc_hanley_mcneil"]).alias("fallback"), theory.alias("theory_width"),
                       F.col("observed").alias("point_estimate"))
-    gaps = _gaps(spark, data_dir, req.select("statistic_type", "n", "fallback"))
-    req = req.join(gaps, ["statistic_type", "n"], "left").withColumn("ceiling", F.col("theory_width") * F.col("gap"))
+    found = gaps_for(spark, data_dir, req.select("statistic_type", "n", "fallback"), gaps)
+    req = req.join(found, ["statistic_type", "n"], "left").withColumn("ceiling", F.col("theory_width") * F.col("gap"))
     reps = RS.group_auc_bootstrap(cells.select("test", "group", "pos", "neg"), ["test"], n_reps=RS.MAX_BOOTSTRAP)
     seq = RS.sequential_bootstrap(reps, req.select("test", "ceiling"), ["test"])
-    return req.drop("ceiling").join(seq, "test")
+    return logged(spark, data_dir, req.drop("ceiling").join(seq, "test"), gaps)
 
 
 SEQ_COLUMNS = ["n", "point_estimate", "theory_width", "gap", "source", "ceiling", "n_used", "ci_low", "ci_high",
                "ci_width", "reason", "history"]
 
 
-def top_group_sequential_ci(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Top-group rate bootstrap under the sequential rule (ceiling 3.92 x Wald SE x gap)."""
-    return top_group_sequential(spark, data_dir).select("top_risk_count", *SEQ_COLUMNS)
+def top_group_sequential_ci(spark: SparkSession, data_dir: str, gaps: GapSettings = GapSettings()) -> DataFrame:
+    """Top-group rate bootstrap under the sequential rule (ceiling 3.92 x Wald SE x gap); logs its gap."""
+    return top_group_sequential(spark, data_dir, gaps=gaps).select("top_risk_count", *SEQ_COLUMNS)
 
 
-def segment_auc_sequential_ci(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Segment-AUC bootstrap under the sequential rule, ceiling from the adaptive gap;
-    the observed gap is appended to a copy of the calibration log."""
-    res = segment_auc_sequential(spark, data_dir).persist()
-    _append_gaps(spark, data_dir, [res])
-    return res.select(*SEQ_COLUMNS)
+def segment_auc_sequential_ci(spark: SparkSession, data_dir: str, gaps: GapSettings = GapSettings()) -> DataFrame:
+    """Segment-AUC bootstrap under the sequential rule, ceiling from the adaptive gap; logs its gap."""
+    return segment_auc_sequential(spark, data_dir, gaps=gaps).select(*SEQ_COLUMNS)
 
 
 def sequential_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,25 +217,12 @@ def sequential_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     return a.unionByName(b)
 
 
-def _append_gaps(spark, data_dir, results: list[DataFrame]) -> str:
-    log = spark.read.parquet(table_path(data_dir, "calibration_log"))
-    obs = None
-    for res in results:
-        o = RS.gap_observations(res, F.col("statistic_type"))
-        obs = o if obs is None else obs.unionByName(o)
-    path = os.path.join(run_dir(spark, "calibration_log"), "log")
-    RS.append_to_log(log, obs).write.mode("overwrite").parquet(path)
-    return path
-
-
-def gap_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run both sequential bootstraps and append their observed gaps to a copy of the log."""
+def gap_observations(spark: SparkSession, data_dir: str, gaps: GapSettings = GapSettings()) -> DataFrame:
+    """Run both sequential bootstraps, log their gaps and return the whole log."""
     acc = _accounts(spark, data_dir).persist()
-    a = segment_auc_sequential(spark, data_dir, acc)
-    b = top_group_sequential(spark, data_dir, acc)
-    cols = ["n", "point_estimate", "ci_width", "theory_width", "statistic_type"]
-    path = _append_gaps(spark, data_dir, [a.select(*cols), b.select(*cols)])
-    return spark.read.parquet(path)
+    segment_auc_sequential(spark, data_dir, acc, gaps)
+    top_group_sequential(spark, data_dir, acc, gaps)
+    return calibration_log(spark, data_dir, gaps)
 
 
 def observed_fold_auc(acc: DataFrame, grouping: str) -> float:

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from churnlens.functions.columns import canonical_text, churn_label, parse_charges, trimmed_text
 from churnlens.schema import CLEAN_COLUMNS, DOMAINS, SNAPSHOT_SCHEMA
+from churnlens.sources.commits import complete_folders
 
 QUARANTINE_COLUMNS = [f.name for f in SNAPSHOT_SCHEMA.fields] + ["reason"]
 
@@ -107,6 +108,18 @@ def newest_key(columns: Sequence[str] = CLEAN_COLUMNS) -> F.Column:
     return F.struct("as_of", "loaded_at", *[c for c in columns if c not in ("customerID", "as_of", "loaded_at")])
 
 
+def latest_loads(raw: DataFrame, columns: Sequence[str] = CLEAN_COLUMNS) -> DataFrame:
+    """Cleaned rows of every month: per account and month those that were loaded last, so that a correction
+    replaces what it corrects. Different rows that were loaded at the same time all stay, repeats count once.
+
+    The rows are matched on the time of loading too, which deals the many rows of one busy account over tasks.
+    """
+    rows = normalize_values(raw).filter(usable_tenure()).dropDuplicates()
+    key = ["customerID", "as_of", "loaded_at"]
+    last = normalize_values(raw).filter(usable_tenure()).groupBy("customerID", "as_of").agg(F.max("loaded_at").alias("loaded_at"))
+    return rows.join(last, key, "left_semi").select(*columns)
+
+
 def latest_state(cleaned: DataFrame, columns: Sequence[str] = CLEAN_COLUMNS) -> DataFrame:
     """One row per customerID: newest ``as_of``, then newest ``loaded_at``.
 
@@ -155,20 +168,7 @@ class StateTable:
         return os.path.join(self.path, f"version={version:012d}")
 
     def versions(self) -> list[int]:
-        jvm = self.spark.sparkContext._jvm
-        hconf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        root = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = root.getFileSystem(hconf)
-        if not fs.exists(root):
-            return []
-        found = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith("version="):
-                marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-                if fs.exists(marker):
-                    found.append(int(name.split("=", 1)[1]))
-        return sorted(found)
+        return [int(v) for v in complete_folders(self.spark, self.path, "version=")]
 
     def read(self) -> DataFrame | None:
         versions = self.versions()
@@ -208,7 +208,8 @@ def read_customer_csv(spark: SparkSession, path: str, required: list[str] | None
     file lacks (such as load metadata) are null.
     """
     required = required or [c for c in CLEAN_COLUMNS if c not in ("as_of", "loaded_at", "label")]
-    lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"),
+    # The first line of a file starts its first block. File paths come percent-encoded.
+    lines = spark.read.text(path).select("value", F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("file"),
                                          F.monotonically_increasing_id().alias("at"))
     headers = lines.groupBy("file").agg(F.min_by("value", "at").alias("header"))
     files = [r["files"] for r in headers.groupBy("header").agg(F.collect_list("file").alias("files")).collect()]

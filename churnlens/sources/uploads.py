@@ -60,22 +60,22 @@ def parse_uploaded_rows(uploads: DataFrame, required: list[str] = REQUIRED_COLUM
     plain number); SeniorCitizen and tenure integers, MonthlyCharges a double
     (null when unparsable). Empty cells are null.
     """
-    checked = uploads.join(validate_uploads(uploads, required).filter("accepted").select("upload_id"),
-                           "upload_id", "left_semi")
     lines = _lines(F.col("content"))
+    checked = uploads.filter(F.forall(F.array(*[F.lit(c) for c in required]), lambda c: F.array_contains(_header(lines), c)))
     exploded = checked.select("upload_id", _header(lines).alias("_header"),
                               F.posexplode(F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(0))))
                               .alias("_p", "_line"))
     rows = exploded.filter(F.col("_line") != "").select(
         "upload_id", (F.col("_p") + 1).cast("int").alias("line_no"), "_header",
-        F.split(F.col("_line"), CSV_SPLIT).alias("_values"))
+        # Looking for quotes ahead of every comma takes long, and few lines have any.
+        F.when(F.col("_line").contains('"'), F.split("_line", CSV_SPLIT)).otherwise(F.split("_line", ",")).alias("_values"))
     cols = {}
     for name in CUSTOMER_COLUMNS:
         v = _field(F.col("_values"), F.col("_header"), name)
         if name in DOMAINS:
             cols[name] = canonical_text(v, DOMAINS[name])
         elif name in ("SeniorCitizen", "tenure"):
-            cols[name] = F.when(v.rlike(PLAIN_INT), v.cast("int"))
+            cols[name] = F.when(v.rlike(PLAIN_INT), v.try_cast("int"))
         elif name == "MonthlyCharges":
             cols[name] = F.when(v.rlike(PLAIN_NUMBER), v.cast("double"))
         elif name == "TotalCharges":

@@ -14,7 +14,7 @@ from churnlens.operators import metrics as M
 from churnlens.operators import reports as R
 from churnlens.operators import resample as RS
 from churnlens.operators import trees as TR
-from churnlens.operators.ordering import ordered_cumulative, top_k_sum
+from churnlens.operators.ordering import ordered_cumulative, top_share
 from churnlens.schema import DOMAINS, Rules, Signal
 from churnlens.sources import snapshots as snap
 
@@ -130,9 +130,18 @@ def test_pr_curve_auc_and_threshold_brute_force(spark):
     assert M.recall_drop_threshold(df).first()["threshold"] == pytest.approx(expected)
 
 
-def test_top_k_sum_takes_part_of_tied_values(spark):
-    hist = spark.createDataFrame([(5.0, 3, 4), (3.0, 2, 4), (1.0, 10, 4)], "v double, c long, k long")
-    assert top_k_sum(hist, "v", "c", "k").first()["top_sum"] == pytest.approx(5 * 3 + 3 * 1)
+def test_top_share_takes_part_of_tied_values(spark):
+    hist = spark.createDataFrame([(5.0, 3), (3.0, 2), (1.0, 10)], "v double, c long")
+    top = top_share(hist, "v", "c", 4 / 15).first()
+    assert (top["k"], top["top_sum"], top["total_sum"]) == (4, pytest.approx(5 * 3 + 3 * 1), pytest.approx(31))
+
+
+def test_ranks_of_large_groups_are_exact(spark):
+    df = spark.range(20_000).selectExpr("id", "cast(id % 3 > 0 as int) as label", "cast(id * 7919 % 20000 as double) as u")
+    ranked = ordered_cumulative(df, "u", by=["label"], n_ranges=16)
+    for label, n in ((0, 6667), (1, 13333)):
+        ranks = [r["_pos"] for r in ranked.filter(F.col("label") == label).orderBy("u").collect()]
+        assert ranks == list(range(n))
 
 
 def test_loss_concentration_brute_force(spark):

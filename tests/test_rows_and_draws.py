@@ -23,7 +23,7 @@ def test_each_csv_file_has_its_own_header(spark, tmp_path):
     names = list(CUSTOMER_COLUMNS)
     values = {n: "1" for n in names} | {"SeniorCitizen": "0", "tenure": "7"}
     for i, order in enumerate((names, names[::-1])):
-        (tmp_path / f"{i}.csv").write_text(",".join(order) + "\n" + ",".join(values[n] for n in order) + "\n")
+        (tmp_path / f"my export+{i}%20.csv").write_text(",".join(order) + "\n" + ",".join(values[n] for n in order) + "\n")
     rows = read_customer_csv(spark, str(tmp_path)).select("SeniorCitizen", "tenure").collect()
     assert [tuple(r) for r in rows] == [(0, 7), (0, 7)]
 
