@@ -27,7 +27,7 @@ ABSORBED_PERCENT = 80
 TOP = 2000
 NO_LANGUAGE = "und"
 #: Words that a task holds at once, and pointers that it sorts at once.
-CHUNK_WORDS, TASK_POINTERS = 300_000, 1_000_000
+CHUNK_WORDS, TASK_POINTERS = 200_000, 1_000_000
 #: Distinct short phrases whose counts a task adds up before it passes them on.
 HELD_PHRASES = 300_000
 #: Bits of the filter of frequent hashes, whatever the size of the corpus; more bits let fewer others pass.

@@ -16,7 +16,7 @@ from churnlens.session import run_dir
 _LETTERS_AND_DIGITS = bytes(
     c if c >= 0x80 or chr(c).isalnum() else 0x20 for c in bytes(range(256)).lower())
 #: Words whose hashes a Python worker remembers; the memo starts again when it is full.
-MEMO_WORDS = 1_000_000
+MEMO_WORDS = 250_000
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
