@@ -70,16 +70,21 @@ def model_ids(nodes: DataFrame) -> list[int]:
 
 def load_model(nodes: DataFrame, model_id: int, max_nodes: int = MAX_MODEL_NODES) -> TreeModel:
     """Read one model's node table into a small in-memory structure."""
-    rows = model_nodes(nodes, model_id)
+    return load_models(nodes.filter(F.col("model_id") == model_id), max_nodes).get(model_id, TreeModel(model_id, {}))
+
+
+def load_models(nodes: DataFrame, max_nodes: int = MAX_MODEL_NODES) -> dict[int, TreeModel]:
+    """Every model of a node table, by id."""
+    rows = nodes.dropDuplicates(["model_id", "tree_id", "node_id"]).select("model_id", *NODE_COLUMNS)
     n = rows.count()
     if n > max_nodes:
-        raise ValueError(f"model {model_id} has {n} nodes, above the limit of {max_nodes}")
-    trees: dict[int, dict[int, Node]] = {}
+        raise ValueError(f"{n} nodes of tree models, above the limit of {max_nodes}")
+    models: dict[int, dict[int, dict[int, Node]]] = {}
     for r in rows.collect():
-        trees.setdefault(r["tree_id"], {})[r["node_id"]] = Node(
+        models.setdefault(r["model_id"], {}).setdefault(r["tree_id"], {})[r["node_id"]] = Node(
             r["node_id"], r["feature"], r["threshold"], r["left_child"], r["right_child"],
             r["missing_left"], r["gain"], r["cover"], r["leaf_value"])
-    return TreeModel(model_id, {t: normalized_tree(nodes_) for t, nodes_ in trees.items()})
+    return {m: TreeModel(m, {t: normalized_tree(tree) for t, tree in trees.items()}) for m, trees in models.items()}
 
 
 def normalized_tree(tree: Mapping[int, Node]) -> dict[int, Node]:
