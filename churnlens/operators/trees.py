@@ -58,12 +58,6 @@ class TreeModel:
         return sorted({n.feature for t in self.trees.values() for n in t.values() if n.feature})
 
 
-def model_nodes(nodes: DataFrame, model_id: int) -> DataFrame:
-    """The node rows of one model, one per (tree_id, node_id)."""
-    return (nodes.filter(F.col("model_id") == model_id)
-            .dropDuplicates(["model_id", "tree_id", "node_id"]).select(*NODE_COLUMNS))
-
-
 def model_ids(nodes: DataFrame) -> list[int]:
     return sorted(r["model_id"] for r in nodes.select("model_id").distinct().collect())
 

@@ -63,6 +63,8 @@ def monthly_drift(rows: DataFrame, texts: Sequence[str] = CATEGORICAL_COLUMNS, n
     values = F.array(*[value(c, F.col(c), none) for c in texts], *[value(c, none, F.col(c)) for c in numbers])
     counts = cut_lineage(rows.select("as_of", F.inline(values)).groupBy("as_of", "attribute", "text", "number").agg(F.count("*").alias("n")))
     months = [r["as_of"] for r in counts.select("as_of").distinct().orderBy("as_of").collect()]
+    if len(months) < 2:
+        return rows.sparkSession.createDataFrame([], DRIFT)
     upto = [f"upto_{i}" for i in range(len(months))]
     cells = counts.groupBy("attribute", "text", "number").agg(
         *[F.sum(F.when(F.col("as_of") <= m, F.col("n")).otherwise(0)).alias(c) for c, m in zip(upto, months)])
@@ -80,8 +82,6 @@ def monthly_drift(rows: DataFrame, texts: Sequence[str] = CATEGORICAL_COLUMNS, n
         new, all_new = F.col(part + now) - F.col(part + last), F.col(whole + now) - F.col(whole + last)
         return F.abs(F.try_divide(new, all_new) - F.try_divide(F.col(part + last), F.col(whole + last)))
 
-    if not pairs:
-        return rows.sparkSession.createDataFrame([], DRIFT)
     sizes = by_month(cells, n=lambda now, last: F.sum(F.col(now) - F.col(last)),
                      nulls=lambda now, last: F.sum(F.when(is_null, F.col(now) - F.col(last)).otherwise(0)),
                      new_values=lambda now, last: F.array_sort(F.collect_set(F.when((F.col(now) > 0) & (F.col(last) == 0), F.col("text")))))

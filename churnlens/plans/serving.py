@@ -3,34 +3,26 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.functions.columns import risk_count, segment_of
 from churnlens.operators import features as FE
 from churnlens.operators import trees as TR
-from churnlens.operators.boosting import fit_node_table
 from churnlens.plans import training
 from churnlens.plans.accounts import current_accounts, table_path
 from churnlens.plans.models import stage_metrics
 from churnlens.plans.rules import published_docs
-from churnlens.schema import SEED, Rules
+from churnlens.schema import Rules
 from churnlens.session import cut_lineage, run_dir
 from churnlens.sources import rules as RD
 from churnlens.sources.commits import CommitLog, lasting_dir
 from churnlens.sources.runs import RUN_SCHEMA, RunHistory, run_timestamp
 from churnlens.sources.uploads import parse_uploaded_rows
 
-#: Labelled accounts that a served model is fitted on, about; of more, a random part is drawn.
-TRAINING_ROWS = 200_000
-NODES = ("tree_id int, node_id int, feature string, threshold double, left_child int, right_child int, "
-         "missing_left boolean, gain double, cover double, leaf_value double")
-
 
 @dataclass(frozen=True)
 class ServedModel:
@@ -40,10 +32,8 @@ class ServedModel:
     encoding: FE.FeatureEncoding
 
     def score(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """The columns ``keep`` and ``churn_prob``; every row is scored by its own values, and unknown ones set no
-        feature. Tasks walk the trees on Arrow batches, as large models would make too long an SQL expression."""
-        return TR.margins_by_tree_count(rows, self.trees, self.encoding.boundaries, [len(self.trees.trees)], keep,
-                                        missing_binary_as_zero=True).drop("n_trees")
+        """The columns ``keep`` and ``churn_prob``."""
+        return training.boosted_scores(rows, self.trees, self.encoding.boundaries, keep)
 
 
 class ModelStore:
@@ -68,28 +58,6 @@ class ModelStore:
         return ServedModel(version, TR.load_model(nodes, version), encoding)
 
 
-def fit_served_model(train: DataFrame, encoding: FE.FeatureEncoding, depth: int, n_trees: int, rate: float,
-                     most_rows: int = TRAINING_ROWS) -> DataFrame:
-    """Node table of an unweighted boosted model on all features of the encoding.
-
-    At most about ``most_rows`` accounts, which their ids choose, are fitted in one task by the method of the
-    grid search. A missing number counts as 0.
-    """
-    share = min(1.0, most_rows / max(1, train.count()))
-    drawn = F.pmod(F.xxhash64("customerID", F.lit(SEED)), F.lit(1_000_000)) < share * 1_000_000
-    features, columns = encoding.full_features, encoding.columns()
-    values = F.array(*[F.coalesce(columns[f], F.lit(0.0)) for f in features])
-    rows = train.filter(drawn).select("customerID", "label", values.alias("features")).coalesce(1)
-
-    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        data = pd.concat([pd.DataFrame(columns=["customerID", "label", "features"]), *batches]).sort_values("customerID")
-        if len(data):
-            nodes = fit_node_table(np.stack(data["features"]), data["label"].to_numpy(float), features, depth, rate, n_trees)
-            yield pd.DataFrame(nodes, columns=[c.split()[0] for c in NODES.split(", ")])
-
-    return cut_lineage(rows.mapInPandas(fit, NODES))
-
-
 def retrain(spark: SparkSession, data_dir: str, rules: Rules, models_dir: str, runs_dir: str,
             setting: tuple[int, int, float] | None = None) -> int:
     """Fit the served model on the training part, publish it as a new version and append the run, with its quality
@@ -101,7 +69,8 @@ def retrain(spark: SparkSession, data_dir: str, rules: Rules, models_dir: str, r
         best = training.tune(spark, split, encoding).filter("is_best").first()
         setting = best["max_depth"], best["n_trees"], best["learning_rate"]
     store = ModelStore(spark, models_dir)
-    version = store.publish(fit_served_model(train, encoding, *setting), encoding)
+    nodes = training.fit_boosted(train, encoding, {1: encoding.full_features}, *setting)
+    version = store.publish(nodes.drop("model_id"), encoding)
     scores = store.load(version).score(test, ["label"]).withColumn("stage", F.lit("full"))
     quality = stage_metrics(cut_lineage(scores)).select(F.col("f2").alias("main_model_f2"), F.col("model_auc").alias("main_model_auc"))
     now = F.current_timestamp()

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnlens.operators import trees as TR
-from churnlens.operators.boosting import binned, boosted_trees, fit_node_table
+from churnlens.operators.boosting import NODES, binned, boosted_trees, fit_node_table
 from churnlens.plans import discovery, monitoring, rules, serving, training, validation
 from churnlens.schema import CUSTOMER_COLUMNS, SNAPSHOT_SCHEMA, Rules, Signal
 from churnlens.sources.commits import CommitLog
@@ -160,7 +160,7 @@ def test_node_table_scores_like_the_fitted_trees(spark):
     y = (rng.random(900) < 0.2 + 0.5 * (x[:, 0] < 9) * x[:, 2]).astype(float)
     names = ["tenure", "MonthlyCharges", "SeniorCitizen"]
     nodes = fit_node_table(x, y, names, 3, 0.1, 20)
-    schema = "model_id long, " + serving.NODES
+    schema = "model_id long, " + NODES
     table = spark.createDataFrame([tuple({"model_id": 1, **n}.get(c.split()[0]) for c in schema.split(", ")) for n in nodes], schema)
     *_, (_, margin) = boosted_trees(binned(x), y, np.ones(900, bool), 3, 0.1, 20)
     assert TR.tree_margins(x, TR.load_model(table, 1), names, [21])[:, 0] == pytest.approx(margin)

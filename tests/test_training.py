@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from churnlens.operators import features as FE
 from churnlens.operators import trees as TR
+from churnlens.operators.boosting import binned, boosted_trees, fit_node_table
 from churnlens.plans import training as T
 from churnlens.schema import DOMAINS, REPORT_RULES
 
@@ -32,20 +33,32 @@ def _accounts(spark, n=400, seed=3):
     return df
 
 
-def test_exported_nodes_reproduce_mllib_probabilities(spark):
-    acc = _accounts(spark).withColumn("part", F.lit("train"))
+def test_boosted_models_are_fitted_together_and_score_as_they_were_fitted(spark):
+    acc = _accounts(spark)
     enc = FE.fit_encoding(acc, REPORT_RULES.boundaries)
-    feats = enc.full_features
-    data = T.vectors(enc, acc, feats, scaled=False)
-    model = T.gbt(3, 12, 0.3).fit(data)
-    nodes = T.export_nodes(spark, model, feats, model_id=7)
-    tm = TR.load_model(nodes, 7)
-    mllib = T.positive_prob(model.transform(data)).select("customerID", F.col("churn_prob").alias("want"))
-    ours = TR.score_with_model(acc, tm, REPORT_RULES.boundaries,
-                               missing_binary_as_zero=True).select("customerID", "churn_prob")
-    j = ours.join(mllib, "customerID").collect()
-    assert len(j) == acc.count()
-    assert max(abs(r["churn_prob"] - r["want"]) for r in j) < 1e-9
+    stages = {1: enc.base_features, 2: enc.full_features}
+    models = TR.load_models(T.fit_boosted(acc, enc, stages, 3, 12, 0.3))
+    rows = acc.orderBy("customerID").toPandas()
+    for model_id, features in stages.items():
+        x = enc.transform(acc.fillna(0.0), keep=["customerID"]).orderBy("customerID").toPandas()[features].to_numpy(float)
+        x = x[:, x.min(axis=0) < x.max(axis=0)]  # columns that don't vary take no part
+        *_, (_, margin) = boosted_trees(binned(x), rows["label"].to_numpy(float), np.ones(len(x), bool), 3, 0.3, 12)
+        got = T.boosted_scores(acc, models[model_id], enc.boundaries, ["customerID"]).orderBy("customerID").toPandas()["churn_prob"]
+        sql = TR.score_with_model(acc, models[model_id], enc.boundaries, missing_binary_as_zero=True).orderBy("customerID").toPandas()["churn_prob"]
+        assert np.allclose(got, 1 / (1 + np.exp(-margin)), atol=1e-9) and np.allclose(got, sql, atol=1e-9)
+    assert len({n.feature for t in models[2].trees.values() for n in t.values()}) > 3
+
+
+def test_a_weight_counts_like_repeated_rows():
+    rng = np.random.default_rng(5)
+    x = rng.integers(0, 9, (300, 3)).astype(float)
+    y = (rng.random(300) < x[:, 0] / 12).astype(float)
+    repeated = np.repeat(np.arange(300), np.where(y == 1, 2, 1))
+    names = ["a", "b", "c"]
+    weighted = fit_node_table(x, y, names, 2, 0.1, 10, np.where(y == 1, 2.0, 1.0))
+    plain = fit_node_table(x[repeated], y[repeated], names, 2, 0.1, 10)
+    assert [(n.get("feature"), n.get("threshold")) for n in weighted] == [(n.get("feature"), n.get("threshold")) for n in plain]
+    assert np.allclose([n.get("leaf_value", 0) for n in weighted], [n.get("leaf_value", 0) for n in plain])
 
 
 def test_logistic_regularisation_matches_unit_strength(spark):
