@@ -8,6 +8,7 @@ index, because no occurrence can lie elsewhere.
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import repeat
@@ -26,6 +27,7 @@ SHARD_WORDS = 1_000_000
 #: Words of the items that are searched at once, which bounds what is broadcast.
 BLOCK_WORDS = 1_000_000
 
+_WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
 HITS = "n_words long, n_hit long, starts array<long>, ends array<long>, item_ids array<long>"
 
 
@@ -148,6 +150,28 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
     return docs
 
 
+def _cut(text: str, spans: Iterable[tuple[int, int]]) -> str:
+    data, at, kept = text.encode(), 0, []
+    words = [m.span() for m in _WORD.finditer(data)]
+    for start, end in spans:
+        kept.append(data[at:words[start][0]])
+        at = words[end - 1][1]
+    return b"".join([*kept, data[at:]]).decode()
+
+
+def without_passages(found: DataFrame) -> DataFrame:
+    """What `find_benchmark_passages` returned, with the text of every passage cut out and all other text as it was.
+    Null texts stay null. Words that only meet by the cut aren't searched again."""
+
+    @F.pandas_udf("string")
+    def cut(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
+        return pd.Series([t if t is None else _cut(t, zip(s, e)) for t, s, e in zip(texts, starts, ends)], dtype=object)
+
+    # Only texts with passages travel to Python.
+    hit = F.when(F.col("benchmark_hits.n_hit") > 0, F.col("text"))
+    return found.withColumn("text", F.coalesce(cut(hit, "benchmark_hits.starts", "benchmark_hits.ends"), "text"))
+
+
 #: A document is contaminated if at least one word in twenty lies in a benchmark passage.
 CONTAMINATED = "benchmark_hits.n_hit > 0 and 20 * benchmark_hits.n_hit >= benchmark_hits.n_words"
 

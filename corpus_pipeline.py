@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.llm.corpus import stored, table
-from churnlens.llm.decontamination import CONTAMINATED, find_benchmark_passages
+from churnlens.llm.decontamination import CONTAMINATED, find_benchmark_passages, without_passages
 from churnlens.llm.languages import UNKNOWN, identify_languages, language_profiles
 from churnlens.llm.mixing import mixed_documents
 from churnlens.llm.near_duplicates import without_near_duplicates
@@ -28,9 +28,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents of which less than one word in twenty lies in a passage of the benchmark."""
-    found = find_benchmark_passages(docs, table(spark, data_dir, "benchmark"))
-    return found.filter(f"not ({CONTAMINATED})").drop("benchmark_hits")
+    """Documents of which less than one word in twenty lies in a passage of the benchmark, without these passages."""
+    found = find_benchmark_passages(docs, table(spark, data_dir, "benchmark")).filter(f"not ({CONTAMINATED})")
+    length = F.when(F.col("benchmark_hits.n_hit") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
+    return without_passages(found).withColumn("n_chars", length).drop("benchmark_hits")
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
