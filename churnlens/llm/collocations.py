@@ -5,7 +5,8 @@ leading words, and each task sorts its own by a multikey quicksort: a pivot word
 and greater ones, and the equal ones go on with the next word. The weight of an equal part is the count of its
 phrase; a part below the least count is abandoned at once, with all phrases in it.
 
-Before that, hashes of single words and of pairs are counted, so that only pointers to frequent words travel.
+Before that, hashes of words and pairs are counted, and then of triples of frequent pairs, so that only pointers
+to frequent phrases travel.
 """
 
 from __future__ import annotations
@@ -28,8 +29,8 @@ TOP = 2000
 NO_LANGUAGE = "und"
 #: Words that a task holds at once, and pointers that it sorts at once.
 CHUNK_WORDS, TASK_POINTERS = 200_000, 1_000_000
-#: Distinct short phrases whose counts a task adds up before it passes them on.
-HELD_PHRASES = 300_000
+#: Distinct phrases whose counts a task adds up before it passes them on.
+HELD_PHRASES = 200_000
 #: Bits of the filter of frequent hashes, whatever the size of the corpus; more bits let fewer others pass.
 FILTER_BITS = 1 << 27
 
@@ -82,31 +83,48 @@ class _Hashes:
             yield np.where(inside, mixed(phrase), 0)
 
 
-def _count_hashes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    hashes, singles = _Hashes(), (np.empty(0, np.uint64), np.empty(0, np.int64))
-    for lang, words in _chunks(batches):
-        one, two = (np.unique(found[found > 0], return_counts=True) for found in hashes.of(lang, words, 2))
-        # Words come again in later chunks, most pairs don't.
-        singles = added_counts([singles, one])
-        for keys, n in [two, *([singles] if len(singles[0]) >= HELD_PHRASES else [])]:
+def _may_be_frequent(phrase: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    bit = phrase.view(np.int64) % (8 * len(bits))
+    return (phrase > 0) & (bits[bit >> 3] >> (bit & 7) & 1 > 0)
+
+
+def _counter(size: int, bits):
+    """Function that counts the hashes of all phrases of `size` words whose parts may be frequent; for pairs, of all
+    pairs and words."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hashes, none = _Hashes(), (np.empty(0, np.uint64), np.empty(0, np.int64))
+        singles = none
+        for lang, words in _chunks(batches):
+            *_, parts, phrases = hashes.of(lang, words, size)
+            if size == 2:
+                # Words come again in later chunks, most pairs don't.
+                singles = added_counts([singles, np.unique(parts[parts > 0], return_counts=True)])
+            else:
+                known = _may_be_frequent(parts, bits.value)
+                phrases = phrases[known & _following(known, 1)]
+            keys, n = np.unique(phrases[phrases > 0], return_counts=True)
             yield pd.DataFrame({"hash": keys.view(np.int64), "n": n})
-        if len(singles[0]) >= HELD_PHRASES:
-            singles = (np.empty(0, np.uint64), np.empty(0, np.int64))
-    yield pd.DataFrame({"hash": singles[0].view(np.int64), "n": singles[1]})
+            if len(singles[0]) >= HELD_PHRASES:
+                yield pd.DataFrame({"hash": singles[0].view(np.int64), "n": singles[1]})
+                singles = none
+        yield pd.DataFrame({"hash": singles[0].view(np.int64), "n": singles[1]})
+    return count
 
 
 def _frequent_hashes(docs: DataFrame, least: int) -> np.ndarray:
-    """Bytes of a bit set that holds the hash of every word and pair with at least `least` occurrences."""
-    counts = docs.mapInPandas(_count_hashes, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
-    # The bitmap functions count bits and parts from 1.
-    bit = F.pmod("hash", F.lit(FILTER_BITS)) + 1
-    parts = (counts.filter(F.col("n") >= least).select(bit.alias("bit"))
-             .groupBy(F.bitmap_bucket_number("bit").alias("part"))
-             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")).collect())
+    """Bytes of a bit set that holds the hash of every phrase of one to three words with at least `least` occurrences."""
     bits = np.zeros(FILTER_BITS // 8, np.uint8)
-    for row in parts:
-        part = np.frombuffer(row["bits"], np.uint8)
-        bits[(row["part"] - 1) * len(part):][:len(part)] = part
+    for size in (2, 3):
+        known = docs.sparkSession.sparkContext.broadcast(bits)
+        counts = docs.mapInPandas(_counter(size, known), "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
+        # The bitmap functions count bits and parts from 1.
+        bit = F.pmod("hash", F.lit(FILTER_BITS)) + 1
+        parts = (counts.filter(F.col("n") >= least).select(bit.alias("bit"))
+                 .groupBy(F.bitmap_bucket_number("bit").alias("part"))
+                 .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")).collect())
+        for row in parts:
+            part = np.frombuffer(row["bits"], np.uint8)
+            bits[(row["part"] - 1) * len(part):][:len(part)] |= part
     return bits
 
 
@@ -115,35 +133,29 @@ def _pointers(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
     bits = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def rows(pointers: dict[tuple, int]) -> pd.DataFrame:
-        return pd.DataFrame([(*p, *[None] * (LONGEST - 2), n) for p, n in pointers.items()], columns=["lang", *_WORDS, "n"])
+        return pd.DataFrame([(*p, n) for p, n in pointers.items()], columns=["lang", *_WORDS, "n"])
 
     def point(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes, short = _Hashes(), Counter()
+        hashes, held = _Hashes(), Counter()
         for lang, words in _chunks(batches):
-            one, two, *longer = hashes.of(lang, words, LONGEST)
-            known = []
-            for found in (one, two):
-                bit = found.view(np.int64) % FILTER_BITS
-                known.append((found > 0) & (bits.value[bit >> 3] >> (bit & 7) & 1 > 0))
-            # A phrase goes on while its last two words may be a frequent pair.
-            length, goes_on = known[0].astype(np.int64), known[0]
-            for n in range(LONGEST - 1):
-                goes_on = goes_on & _following(known[1], n)
+            phrases = list(hashes.of(lang, words, LONGEST))
+            known = [_may_be_frequent(found, bits.value) for found in phrases[:3]]
+            # A phrase goes on while its last words, up to three, may be a frequent phrase.
+            goes_on = np.ones(len(words), bool)
+            length = np.zeros(len(words), np.int64)
+            for n in range(LONGEST):
+                goes_on = goes_on & _following(known[min(n, 2)], max(0, n - 2))
                 length += goes_on
-            keys = np.choose(length, [np.zeros_like(one), one, two, *longer])
-            keys, first, n = np.unique(keys[one > 0], return_index=True, return_counts=True)
-            first = np.flatnonzero(one > 0)[first]
-            all_words = np.array([*words, *[None] * LONGEST], object)
-            columns = [np.where(length[first] > i, all_words[first + i], None) for i in range(LONGEST)]
-            # Short phrases come again in later chunks, most longer ones don't.
-            is_short = length[first] <= 2
-            for a, b, count in zip(columns[0][is_short], columns[1][is_short], n[is_short].tolist()):
-                short[lang, a, b] += count
-            yield pd.DataFrame({"lang": lang, **{w: c[~is_short] for w, c in zip(_WORDS, columns)}, "n": n[~is_short]})
-            if len(short) >= HELD_PHRASES:
-                yield rows(short)
-                short.clear()
-        yield rows(short)
+            keys = np.choose(length, [np.zeros_like(phrases[0]), *phrases])
+            places = np.flatnonzero(phrases[0] > 0)
+            _, first, counts = np.unique(keys[places], return_index=True, return_counts=True)
+            for at, n in zip(places[first].tolist(), counts.tolist()):
+                found = words[at:at + length[at]]
+                held[lang, *found, *[None] * (LONGEST - len(found))] += n
+            if len(held) >= HELD_PHRASES:
+                yield rows(held)
+                held.clear()
+        yield rows(held)
 
     return docs.mapInPandas(point, f"lang string, {', '.join(w + ' binary' for w in _WORDS)}, n long")
 
