@@ -23,7 +23,7 @@ _SPACE = 0x20
 #: N-grams are counted in a dense table if it has at most so many cells.
 _DENSE_CELLS = 1 << 22
 #: Characters whose n-grams are counted at once, and distinct n-grams whose sums a task holds.
-RUN_LETTERS, HELD_GRAMS = 1 << 20, 1 << 22
+RUN_LETTERS, HELD_GRAMS = 1 << 18, 1 << 20
 
 
 @cache

@@ -72,12 +72,15 @@ def _set_key(shingles: np.ndarray) -> bytes:
 
 def _sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     hashes = WordHashes()
+
+    def row(text: str | None) -> tuple[int, bytes | None, np.ndarray | None]:
+        shingles = shingle_set(text, hashes)
+        return (len(shingles), _set_key(shingles), band_keys(sketch(shingles))) if len(shingles) else (0, None, None)
+
     for batch in batches:
-        sets = [shingle_set(text, hashes) for text in batch["text"]]
-        yield pd.DataFrame({
-            "doc_id": batch["doc_id"], "text_hash": batch["text_hash"], "n_shingles": [len(s) for s in sets],
-            "node": [_set_key(s) if len(s) else None for s in sets],
-            "bands": [band_keys(sketch(s)) if len(s) else None for s in sets]})
+        # Only one set of shingles is held at a time.
+        rows = pd.DataFrame(map(row, batch["text"]), columns=["n_shingles", "node", "bands"])
+        yield pd.concat([batch[["doc_id", "text_hash"]].reset_index(drop=True), rows], axis=1)
 
 
 def _full_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
