@@ -5,8 +5,8 @@ leading words, and each task sorts its own by a multikey quicksort: a pivot word
 and greater ones, and the equal ones go on with the next word. The weight of an equal part is the count of its
 phrase; a part below the least count is abandoned at once, with all phrases in it.
 
-Before that, hashes of words and pairs are counted, and then of triples of frequent pairs, so that only pointers
-to frequent phrases travel.
+Before that, hashes are counted: of words and pairs, then of triples whose pairs are frequent, then of four words
+whose triples are. So only pointers to frequent phrases travel.
 """
 
 from __future__ import annotations
@@ -31,8 +31,10 @@ NO_LANGUAGE = "und"
 CHUNK_WORDS, TASK_POINTERS = 200_000, 1_000_000
 #: Distinct phrases whose counts a task adds up before it passes them on.
 HELD_PHRASES = 200_000
-#: Bits of the filter of frequent hashes, whatever the size of the corpus; more bits let fewer others pass.
+#: Bits of the filter of frequent hashes, whatever the size of the corpus; more bits let fewer others pass. A power of two.
 FILTER_BITS = 1 << 27
+#: Hashes are counted in equal parts of their range, with one for about so many characters of text.
+PART_CHARS = 1 << 24
 
 _BREAK = b"."
 #: Turns the marks that end a piece, line ends among them, into one mark.
@@ -83,48 +85,76 @@ class _Hashes:
             yield np.where(inside, mixed(phrase), 0)
 
 
+def _leading(hashes: np.ndarray, values: int, skipped: int = 1) -> np.ndarray:
+    """The leading bits of 64-bit hashes that tell `values` apart, a power of two, after those that tell `skipped`."""
+    return (hashes << np.uint64(skipped.bit_length() - 1)) >> np.uint64(65 - values.bit_length())
+
+
 def _may_be_frequent(phrase: np.ndarray, bits: np.ndarray) -> np.ndarray:
-    bit = phrase.view(np.int64) % (8 * len(bits))
+    bit = _leading(phrase, 8 * len(bits)).view(np.int64)
     return (phrase > 0) & (bits[bit >> 3] >> (bit & 7) & 1 > 0)
 
 
-def _counter(size: int, bits):
+def _packed(hashes: np.ndarray, counts: np.ndarray, parts: int) -> pd.DataFrame:
+    """A row for each part of the range of hashes that has any: 32 bits of each of its hashes, and their counts.
+    `hashes` ascend."""
+    found, first = np.unique(_leading(hashes, parts), return_index=True)
+    columns = {"hashes": _leading(hashes, 1 << 32, parts), "counts": counts}
+    ends = np.append(first[1:], len(hashes))
+    return pd.DataFrame({"part": found.astype(np.int64)} | {
+        name: [x[i:j].tobytes() for i, j in zip(first, ends)]
+        for name, x in ((name, x.astype(np.uint32)) for name, x in columns.items())})
+
+
+def _counter(size: int, bits, parts: int):
     """Function that counts the hashes of all phrases of `size` words whose parts may be frequent; for pairs, of all
     pairs and words."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes, none = _Hashes(), (np.empty(0, np.uint64), np.empty(0, np.int64))
         singles = none
         for lang, words in _chunks(batches):
-            *_, parts, phrases = hashes.of(lang, words, size)
+            *_, shorter, phrases = hashes.of(lang, words, size)
             if size == 2:
                 # Words come again in later chunks, most pairs don't.
-                singles = added_counts([singles, np.unique(parts[parts > 0], return_counts=True)])
+                singles = added_counts([singles, np.unique(shorter[shorter > 0], return_counts=True)])
             else:
-                known = _may_be_frequent(parts, bits.value)
+                known = _may_be_frequent(shorter, bits.value)
                 phrases = phrases[known & _following(known, 1)]
-            keys, n = np.unique(phrases[phrases > 0], return_counts=True)
-            yield pd.DataFrame({"hash": keys.view(np.int64), "n": n})
+            yield _packed(*np.unique(phrases[phrases > 0], return_counts=True), parts)
             if len(singles[0]) >= HELD_PHRASES:
-                yield pd.DataFrame({"hash": singles[0].view(np.int64), "n": singles[1]})
+                yield _packed(*singles, parts)
                 singles = none
-        yield pd.DataFrame({"hash": singles[0].view(np.int64), "n": singles[1]})
+        yield _packed(*singles, parts)
     return count
 
 
+def _marked(least: int, bits: int):
+    """Function that adds up the counts of a part, and marks the frequent hashes in its `bits` bits of the filter."""
+    def mark(rows: pd.DataFrame) -> pd.DataFrame:
+        hashes, counts = (np.frombuffer(b"".join(rows[c]), np.uint32) for c in ("hashes", "counts"))
+        order = np.argsort(hashes, kind="stable")
+        hashes = hashes[order]
+        first = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
+        frequent = hashes[first][np.add.reduceat(counts[order], first, dtype=np.int64) >= least]
+        marks = np.zeros(bits, bool)
+        marks[_leading(frequent.astype(np.uint64) << np.uint64(32), bits).view(np.int64)] = True
+        return pd.DataFrame({"part": rows["part"].iloc[:1], "bits": [np.packbits(marks, bitorder="little").tobytes()]})
+    return mark
+
+
 def _frequent_hashes(docs: DataFrame, least: int) -> np.ndarray:
-    """Bytes of a bit set that holds the hash of every phrase of one to three words with at least `least` occurrences."""
+    """Bytes of a bit set that holds the hash of every phrase of one to four words with at least `least` occurrences."""
+    chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    parts = min(2 << (chars // PART_CHARS).bit_length(), FILTER_BITS // 8)
     bits = np.zeros(FILTER_BITS // 8, np.uint8)
-    for size in (2, 3):
+    for size in range(2, LONGEST + 1):
         known = docs.sparkSession.sparkContext.broadcast(bits)
-        counts = docs.mapInPandas(_counter(size, known), "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
-        # The bitmap functions count bits and parts from 1.
-        bit = F.pmod("hash", F.lit(FILTER_BITS)) + 1
-        parts = (counts.filter(F.col("n") >= least).select(bit.alias("bit"))
-                 .groupBy(F.bitmap_bucket_number("bit").alias("part"))
-                 .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")).collect())
-        for row in parts:
+        counts = docs.mapInPandas(_counter(size, known, parts), "part long, hashes binary, counts binary")
+        found = counts.groupBy("part").applyInPandas(_marked(least, FILTER_BITS // parts), "part long, bits binary").collect()
+        bits = bits.copy()
+        for row in found:
             part = np.frombuffer(row["bits"], np.uint8)
-            bits[(row["part"] - 1) * len(part):][:len(part)] |= part
+            bits[row["part"] * len(part):][:len(part)] |= part
     return bits
 
 
@@ -139,12 +169,10 @@ def _pointers(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
         hashes, held = _Hashes(), Counter()
         for lang, words in _chunks(batches):
             phrases = list(hashes.of(lang, words, LONGEST))
-            known = [_may_be_frequent(found, bits.value) for found in phrases[:3]]
-            # A phrase goes on while its last words, up to three, may be a frequent phrase.
             goes_on = np.ones(len(words), bool)
             length = np.zeros(len(words), np.int64)
-            for n in range(LONGEST):
-                goes_on = goes_on & _following(known[min(n, 2)], max(0, n - 2))
+            for found in phrases:
+                goes_on = goes_on & _may_be_frequent(found, bits.value)
                 length += goes_on
             keys = np.choose(length, [np.zeros_like(phrases[0]), *phrases])
             places = np.flatnonzero(phrases[0] > 0)
