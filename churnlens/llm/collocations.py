@@ -11,6 +11,7 @@ whose triples are. So only pointers to frequent phrases travel.
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 
@@ -29,8 +30,8 @@ TOP = 2000
 NO_LANGUAGE = "und"
 #: Words that a task holds at once, and pointers that it sorts at once.
 CHUNK_WORDS, TASK_POINTERS = 200_000, 1_000_000
-#: Distinct phrases whose counts a task adds up before it passes them on.
-HELD_PHRASES = 200_000
+#: Distinct words whose counts a task adds up before it passes them on.
+HELD_WORDS = 200_000
 #: Bits of the filter of frequent hashes, whatever the size of the corpus; more bits let fewer others pass. A power of two.
 FILTER_BITS = 1 << 27
 #: Hashes are counted in equal parts of their range, with one for about so many characters of text.
@@ -95,15 +96,18 @@ def _may_be_frequent(phrase: np.ndarray, bits: np.ndarray) -> np.ndarray:
     return (phrase > 0) & (bits[bit >> 3] >> (bit & 7) & 1 > 0)
 
 
-def _packed(hashes: np.ndarray, counts: np.ndarray, parts: int) -> pd.DataFrame:
-    """A row for each part of the range of hashes that has any: 32 bits of each of its hashes, and their counts.
-    `hashes` ascend."""
+def _parts(hashes: np.ndarray, parts: int) -> tuple[np.ndarray, list[slice]]:
+    """The parts of the range of hashes that have any, and the places of theirs. `hashes` ascend."""
     found, first = np.unique(_leading(hashes, parts), return_index=True)
-    columns = {"hashes": _leading(hashes, 1 << 32, parts), "counts": counts}
-    ends = np.append(first[1:], len(hashes))
-    return pd.DataFrame({"part": found.astype(np.int64)} | {
-        name: [x[i:j].tobytes() for i, j in zip(first, ends)]
-        for name, x in ((name, x.astype(np.uint32)) for name, x in columns.items())})
+    return found.astype(np.int64), [slice(i, j) for i, j in zip(first, np.append(first[1:], len(hashes)))]
+
+
+def _packed(hashes: np.ndarray, counts: np.ndarray, parts: int) -> pd.DataFrame:
+    """A row for each part: 32 bits of each of its hashes, and their counts."""
+    found, places = _parts(hashes, parts)
+    rest, counts = _leading(hashes, 1 << 32, parts).astype(np.uint32), counts.astype(np.uint32)
+    return pd.DataFrame({"part": found, "hashes": [rest[at].tobytes() for at in places],
+                         "counts": [counts[at].tobytes() for at in places]})
 
 
 def _counter(size: int, bits, parts: int):
@@ -121,7 +125,7 @@ def _counter(size: int, bits, parts: int):
                 known = _may_be_frequent(shorter, bits.value)
                 phrases = phrases[known & _following(known, 1)]
             yield _packed(*np.unique(phrases[phrases > 0], return_counts=True), parts)
-            if len(singles[0]) >= HELD_PHRASES:
+            if len(singles[0]) >= HELD_WORDS:
                 yield _packed(*singles, parts)
                 singles = none
         yield _packed(*singles, parts)
@@ -142,10 +146,8 @@ def _marked(least: int, bits: int):
     return mark
 
 
-def _frequent_hashes(docs: DataFrame, least: int) -> np.ndarray:
+def _frequent_hashes(docs: DataFrame, least: int, parts: int) -> np.ndarray:
     """Bytes of a bit set that holds the hash of every phrase of one to four words with at least `least` occurrences."""
-    chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
-    parts = min(2 << (chars // PART_CHARS).bit_length(), FILTER_BITS // 8)
     bits = np.zeros(FILTER_BITS // 8, np.uint8)
     for size in range(2, LONGEST + 1):
         known = docs.sparkSession.sparkContext.broadcast(bits)
@@ -158,15 +160,15 @@ def _frequent_hashes(docs: DataFrame, least: int) -> np.ndarray:
     return bits
 
 
-def _pointers(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """(lang, w1 to w4, n): words from a place on while they may be frequent, and the places with these words."""
-    bits = docs.sparkSession.sparkContext.broadcast(frequent)
+def _pointers(docs: DataFrame, frequent: np.ndarray, parts: int) -> DataFrame:
+    """(lang, w1 to w4, n): words from a place on while they may be frequent, and the number of places with these words.
 
-    def rows(pointers: dict[tuple, int]) -> pd.DataFrame:
-        return pd.DataFrame([(*p, n) for p, n in pointers.items()], columns=["lang", *_WORDS, "n"])
+    Pointers travel in compressed blocks, dealt by the hashes of their words.
+    """
+    bits = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def point(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes, held = _Hashes(), Counter()
+        hashes = _Hashes()
         for lang, words in _chunks(batches):
             phrases = list(hashes.of(lang, words, LONGEST))
             goes_on = np.ones(len(words), bool)
@@ -176,16 +178,24 @@ def _pointers(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
                 length += goes_on
             keys = np.choose(length, [np.zeros_like(phrases[0]), *phrases])
             places = np.flatnonzero(phrases[0] > 0)
-            _, first, counts = np.unique(keys[places], return_index=True, return_counts=True)
-            for at, n in zip(places[first].tolist(), counts.tolist()):
-                found = words[at:at + length[at]]
-                held[lang, *found, *[None] * (LONGEST - len(found))] += n
-            if len(held) >= HELD_PHRASES:
-                yield rows(held)
-                held.clear()
-        yield rows(held)
-
-    return docs.mapInPandas(point, f"lang string, {', '.join(w + ' binary' for w in _WORDS)}, n long")
+            keys, first, counts = np.unique(keys[places], return_index=True, return_counts=True)
+            first, counts = places[first], counts.astype(np.uint32)
+            texts = [b" ".join(words[at:at + n]) for at, n in zip(first.tolist(), length[first].tolist())]
+            part, blocks = _parts(keys, parts)
+            yield pd.DataFrame({"lang": lang, "part": part, "counts": [counts[at].tobytes() for at in blocks],
+                                "phrases": [zlib.compress(b"\n".join(texts[at]), 1) for at in blocks]})
+
+    def add(rows: pd.DataFrame) -> pd.DataFrame:
+        held = Counter()
+        for phrases, counts in zip(rows["phrases"], rows["counts"]):
+            for phrase, n in zip(zlib.decompress(phrases).split(b"\n"), np.frombuffer(counts, np.uint32).tolist()):
+                held[phrase] += n
+        lang = rows["lang"].iloc[0]
+        words = ((phrase.split(), n) for phrase, n in held.items())
+        return pd.DataFrame([(lang, *w, *[None] * (LONGEST - len(w)), n) for w, n in words], columns=["lang", *_WORDS, "n"])
+
+    blocks = docs.mapInPandas(point, "lang string, part long, counts binary, phrases binary")
+    return blocks.groupBy("lang", "part").applyInPandas(add, f"lang string, {', '.join(w + ' binary' for w in _WORDS)}, n long")
 
 
 def equal_parts(words: list[np.ndarray], weights: np.ndarray, least: int, keep: np.ndarray) -> Iterator[tuple[int, int, int]]:
@@ -240,7 +250,9 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
     Parts that end at the border of a task are added up, so a phrase of any weight can be dealt over many tasks.
     """
     docs = docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), "text")
-    pointers = stored(_pointers(docs, _frequent_hashes(docs, least)), "pointers")
+    chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    parts = min(2 << (chars // PART_CHARS).bit_length(), FILTER_BITS // 8)
+    pointers = stored(_pointers(docs, _frequent_hashes(docs, least, parts), parts), "pointers")
     tasks = pointers.count() // TASK_POINTERS + 1
     parts = pointers.repartitionByRange(tasks, "lang", *_WORDS).mapInPandas(
         _sort(least), "lang string, size int, phrase string, n long")

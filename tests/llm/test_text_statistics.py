@@ -97,7 +97,7 @@ def test_collocations_equal_brute_force(spark, odd_docs, monkeypatch, chunk, poi
     monkeypatch.setattr(collocations, "CHUNK_WORDS", chunk)
     monkeypatch.setattr(collocations, "TASK_POINTERS", pointers)  # equal phrases are cut apart by the borders of tasks
     monkeypatch.setattr(collocations, "FILTER_BITS", bits)
-    monkeypatch.setattr(collocations, "HELD_PHRASES", chunk)
+    monkeypatch.setattr(collocations, "HELD_WORDS", chunk)
     rng = random.Random(4)
     more = [(i, "a b\tc d. " * 40 + "Ä  b" + prose(rng, 30, WORDS[:9]).replace(" ", "; ", 3), None) for i in range(5)]
     docs = odd_docs.select("doc_id", "text", "lang").union(spark.createDataFrame(more, "doc_id long, text string, lang string"))
