@@ -87,7 +87,7 @@ def test_ordered_cumulative_matches_sorting(spark):
     rnd = random.Random(7)
     rows = [(rnd.choice([0, 1]), float(rnd.randint(0, 50)), i, rnd.randint(1, 4)) for i in range(400)]
     df = spark.createDataFrame(rows, "g int, v double, k int, w int")
-    out = ordered_cumulative(df, "v", ["w"], by=["g"], tiebreak=["k"], n_buckets=8).collect()
+    out = ordered_cumulative(df, "v", ["w"], by=["g"], tiebreak=["k"], n_ranges=8).collect()
     for g in (0, 1):
         exp = sorted([r for r in rows if r[0] == g], key=lambda r: (r[1], r[2]))
         got = sorted([r for r in out if r["g"] == g], key=lambda r: r["_pos"])
