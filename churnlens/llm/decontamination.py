@@ -8,14 +8,13 @@ index, because no occurrence can lie elsewhere.
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import repeat
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.llm.corpus import plain_words, stored, table
@@ -27,7 +26,6 @@ SHARD_WORDS = 1_000_000
 #: Words of the items that are searched at once, which bounds what is broadcast.
 BLOCK_WORDS = 1_000_000
 
-_WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
 HITS = "n_words long, n_hit long, starts array<long>, ends array<long>, item_ids array<long>"
 
 
@@ -117,7 +115,8 @@ def _scan(phrases):
                              sorted(owners[i]) if i in owners else []))
         return pd.DataFrame(rows, columns=["n_words", "n_hit", "starts", "ends", "item_ids"])
 
-    return scan
+    # Spark searches again for each use of a result that it takes for a repeatable one.
+    return scan.asNondeterministic()
 
 
 def _blocks(items: DataFrame) -> Iterator[list[tuple[int | None, list[bytes]]]]:
@@ -150,26 +149,25 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
     return docs
 
 
-def _cut(text: str, spans: Iterable[tuple[int, int]]) -> str:
-    data, at, kept = text.encode(), 0, []
-    words = [m.span() for m in _WORD.finditer(data)]
-    for start, end in spans:
-        kept.append(data[at:words[start][0]])
-        at = words[end - 1][1]
-    return b"".join([*kept, data[at:]]).decode()
+#: A word after all that stands between it and the one before. Each match starts where the last has ended, so a long
+#: run of other characters is read once.
+_TOKEN = r"\G[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]*+[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+_LAST_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+$"
 
 
 def without_passages(found: DataFrame) -> DataFrame:
     """What `find_benchmark_passages` returned, with the text of every passage cut out and all other text as it was.
     Null texts stay null. Words that only meet by the cut aren't searched again."""
+    tokens = F.regexp_extract_all("text", F.lit(_TOKEN), F.lit(0))
+    starts, ends = F.col("benchmark_hits.starts"), F.col("benchmark_hits.ends")
 
-    @F.pandas_udf("string")
-    def cut(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
-        return pd.Series([t if t is None else _cut(t, zip(s, e)) for t, s, e in zip(texts, starts, ends)], dtype=object)
+    def left(token: Column, at: Column) -> Column:
+        inside = F.exists(F.arrays_zip(starts.alias("start"), ends.alias("end")), lambda s: (s["start"] <= at) & (at < s["end"]))
+        return F.when(F.array_contains(starts, at.cast("long")), F.regexp_replace(token, _LAST_WORD, "")).when(inside, "").otherwise(token)
 
-    # Only texts with passages travel to Python.
-    hit = F.when(F.col("benchmark_hits.n_hit") > 0, F.col("text"))
-    return found.withColumn("text", F.coalesce(cut(hit, "benchmark_hits.starts", "benchmark_hits.ends"), "text"))
+    rest = F.substr("text", F.length(F.array_join(tokens, "")) + 1)
+    cut = F.concat(F.array_join(F.transform(tokens, left), ""), rest)
+    return found.withColumn("text", F.when(F.col("benchmark_hits.n_hit") > 0, cut).otherwise(F.col("text")))
 
 
 #: A document is contaminated if at least one word in twenty lies in a benchmark passage.
