@@ -1,5 +1,7 @@
 """Feature encoding, ordinal codes, risk values and scopes with fixed values on small made-up rows."""
 
+import hashlib
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -63,3 +65,23 @@ def test_scope_narrows_a_report(spark):
     assert reports.in_scope(df).count() == 4
     assert [r.customerID for r in reports.in_scope(df, [1]).orderBy("customerID").collect()] == ["b", "c"]
     assert reports.in_scope(df, [0, 1], "c").count() == 1 and reports.in_scope(df, [0], "c").count() == 0
+
+
+def test_split_takes_the_smallest_hashes_where_the_rows_are(spark):
+    keys = [f"k{i}" for i in range(400)]
+    df = spark.createDataFrame([(k, int(i % 5 == 0)) for i, k in enumerate(keys)], "customerID string, label int")
+    split = FE.stratified_split(df)
+    assert "Exchange" not in split._jdf.queryExecution().executedPlan().toString()
+    first = sorted(keys, key=lambda k: (hashlib.md5(f"42:split:{k}".encode()).hexdigest()[:8], k))
+    for label, n in ((0, 96), (1, 24)):
+        own = [k for k in first if (keys.index(k) % 5 == 0) == label]
+        assert {r.customerID for r in split.filter(f"label = {label} and part = 'test'").collect()} == set(own[:n])
+
+
+def test_split_is_exact_with_repeated_and_missing_keys(spark):
+    df = spark.createDataFrame([(k, i % 2) for i, k in enumerate([None] * 10 + ["a"] * 50 + ["b"] * 40)], "customerID string, label int")
+    assert {tuple(r) for r in FE.stratified_split(df).groupBy("label", "part").count().collect()} == {
+        (0, "test", 15), (0, "train", 35), (1, "test", 15), (1, "train", 35)}
+    single = spark.createDataFrame([(None, 0), ("a", 0), ("b", 0), ("c", 0)], "customerID string, label int")
+    assert FE.stratified_split(single, test_frac=0.25).filter("part = 'test'").first().customerID is None
+    assert FE.stratified_split(single.limit(0)).count() == 0
