@@ -157,6 +157,20 @@ def test_loss_concentration_brute_force(spark):
     assert tuple(R.loss_concentration_total(empty).first()) == (0, 0.0, 0.0, 0.0)
 
 
+def test_ordering_works_out_a_costly_value_once_a_row(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def costly(x):
+        calls.add(1)
+        return float(-x)
+
+    df = spark.range(100).select("id", costly("id").alias("v"))
+    assert [r.id for r in ordered_cumulative(df, "v", n_ranges=50).orderBy("_pos").collect()] == list(range(99, -1, -1))
+    plan = ordered_cumulative(spark.range(100), "id", n_ranges=50)._jdf.queryExecution().optimizedPlan().toString()
+    assert calls.value <= 300 and "lambda" not in plan
+
+
 def test_stratified_split_and_folds_are_exact(spark):
     rows = [(f"c{i:04d}", 1 if i % 7 < 2 else 0) for i in range(1003)]
     df = spark.createDataFrame(rows, "customerID string, label int")
