@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from churnlens.operators import features as FE
 from churnlens.operators import shap as SH
 from churnlens.operators import trees as TR
-from churnlens.plans.accounts import current_accounts, table_path
+from churnlens.plans.accounts import stored_accounts, table_path
 from churnlens.schema import REPORT_RULES
 
 RULES = REPORT_RULES
@@ -21,7 +21,7 @@ def _served(spark: SparkSession, data_dir: str) -> tuple[DataFrame, TR.TreeModel
 
 
 def test_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    split = FE.stratified_split(current_accounts(spark, data_dir))
+    split = FE.stratified_split(stored_accounts(spark, data_dir))
     return split.filter(F.col("part") == "test")
 
 
