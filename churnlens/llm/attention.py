@@ -16,6 +16,8 @@ WIDTH = 16
 #: Windows that are computed at once; their arrays fit into a processor's cache.
 BATCH = 32
 LEARNING_RATE = 0.01
+#: Windows of one step of training.
+STEP_WINDOWS = 64
 
 _MASK = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
 
@@ -139,25 +141,32 @@ def windows_of(symbols: np.ndarray) -> np.ndarray:
     return padded[np.arange(n)[:, None] * WINDOW + np.arange(WINDOW + 1)]
 
 
-def trained(m: dict[str, np.ndarray], tree: Tree, windows: np.ndarray, steps: int, rate: float,
-            seed: int) -> dict[str, np.ndarray]:
-    """The model after as many passes over all `windows` as make up `steps` steps of Adam, at least one."""
-    rng, m = np.random.default_rng(seed), {k: v.copy() for k, v in m.items()}
-    mean, square = {k: np.zeros_like(v) for k, v in m.items()}, {k: np.zeros_like(v) for k, v in m.items()}
-    size = 64
-    order = np.concatenate([rng.permutation(len(windows)) for _ in range(-(-steps * size // len(windows)))])
-    for step, first in enumerate(range(0, len(order), size), 1):
-        batch = windows[order[first:first + size]].astype(np.int64)
-        _, g = gradients(m, tree, np.maximum(batch[:, :-1], 0), batch[:, 1:])
-        for k, (at, values) in g.items():
-            mean[k][at] += 0.1 * (values - mean[k][at])
-            square[k][at] += 0.001 * (values ** 2 - square[k][at])
-            m[k][at] -= rate * (mean[k][at] / (1 - 0.9 ** step)) / (np.sqrt(square[k][at] / (1 - 0.999 ** step)) + 1e-8)
-    return m
-
-
-def text_scores(m: dict[str, np.ndarray], tree: Tree, texts: list[np.ndarray]) -> np.ndarray:
-    """Log10 probability of each text's symbols. Windows overlap, and every symbol is scored in one."""
+class Training:
+    """Adam on one window batch after another. Rows of the weights that a batch doesn't touch stay as they are, and each
+    row has its own number of steps, so that seldom seen symbols don't start with too large ones."""
+
+    def __init__(self, m: dict[str, np.ndarray], tree: Tree, rate: float):
+        self.m, self.tree, self.rate, self.steps = {k: v.copy() for k, v in m.items()}, tree, rate, 0
+        self.mean, self.square = ({k: np.zeros_like(v) for k, v in m.items()} for _ in range(2))
+        self.turns = {k: np.zeros((len(v), *[1] * (v.ndim - 1)), np.float32) for k, v in m.items()}
+
+    def learn(self, windows: np.ndarray) -> None:
+        """One pass over the windows, in random order."""
+        order = np.random.default_rng(self.steps).permutation(len(windows))
+        for first in range(0, len(order), STEP_WINDOWS):
+            batch = windows[order[first:first + STEP_WINDOWS]].astype(np.int64)
+            self.steps += 1
+            for k, (at, values) in gradients(self.m, self.tree, np.maximum(batch[:, :-1], 0), batch[:, 1:])[1].items():
+                turns = self.turns[k][at] + 1
+                mean = self.mean[k][at] * 0.9 + 0.1 * values
+                square = self.square[k][at] * 0.999 + 0.001 * values ** 2
+                self.turns[k][at], self.mean[k][at], self.square[k][at] = turns, mean, square
+                self.m[k][at] -= self.rate * (mean / (1 - 0.9 ** turns)) / (np.sqrt(square / (1 - 0.999 ** turns)) + 1e-8)
+
+
+def symbol_scores(m: dict[str, np.ndarray], tree: Tree, texts: list[np.ndarray]) -> np.ndarray:
+    """Log10 probability of every symbol of the texts, one text after the other. Windows overlap, and every symbol is
+    scored in one."""
     start = m["symbol"].shape[0] - 1
     lengths = np.array([len(t) for t in texts])
     stream = np.concatenate([x for t in texts for x in ([start], t)]).astype(np.int64)
@@ -165,14 +174,20 @@ def text_scores(m: dict[str, np.ndarray], tree: Tree, texts: list[np.ndarray]) -
     counts = 1 + np.maximum(0, -(-(lengths - WINDOW) // (WINDOW - OVERLAP)))
     text = np.repeat(np.arange(len(texts)), counts)
     first = (np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts)) * (WINDOW - OVERLAP)
-    total = np.zeros(len(texts))
+    scores = np.zeros(lengths.sum())
     for i in range(0, len(text), BATCH):
         own, begin = text[i:i + BATCH], first[i:i + BATCH, None] + np.arange(WINDOW)
         real = begin < lengths[own][:, None]
         at = offsets[own][:, None] + np.minimum(begin, lengths[own][:, None] - 1)
         real[:, :OVERLAP] &= first[i:i + BATCH, None] == 0
-        nodes, sides, steps, _ = tree.paths(stream[at + 1][real])
+        nodes, sides, steps, starts = tree.paths(stream[at + 1][real])
         ends = np.repeat(_forward(m, stream[at])[-1][real], steps, axis=0)
         losses = _losses(sides * (np.einsum("ij,ij->i", ends, m["out"][nodes]) + m["bias"][nodes]))
-        total -= np.bincount(np.repeat(np.repeat(own, real.sum(axis=1)), steps), losses, len(texts)) / np.log(10)
-    return total
+        scores[(at - own[:, None])[real]] = np.add.reduceat(losses, starts) / -np.log(10)
+    return scores
+
+
+def text_scores(m: dict[str, np.ndarray], tree: Tree, texts: list[np.ndarray]) -> np.ndarray:
+    """Log10 probability of each text's symbols."""
+    lengths = [len(t) for t in texts]
+    return np.bincount(np.repeat(np.arange(len(texts)), lengths), symbol_scores(m, tree, texts), len(texts))

@@ -4,12 +4,16 @@ A text is the sequence of all subwords of its words, and an end. The attention m
 of each from those before it. Training is data parallel: training documents are cut into windows that cover
 all their subwords, each task trains on its own, and the weights are averaged.
 
+The subwords of a word multiply to its probability under attention. Attention knows how unusual words are built,
+counts know the usual ones, so the score of a word that the training texts have is the mean of both probabilities.
+
 Counts of frequent words, at most HEAD_WORDS, are broadcast. All other words are joined to their counts.
 """
 
 from __future__ import annotations
 
 import base64
+import math
 import os
 from array import array
 from collections import Counter
@@ -22,12 +26,13 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm.attention import LEARNING_RATE, WINDOW, Tree, new_model, text_scores, trained, windows_of
+from churnlens.llm.attention import LEARNING_RATE, STEP_WINDOWS, WINDOW, Training, Tree, new_model, symbol_scores, windows_of
 from churnlens.llm.corpus import MEMO_WORDS, id_fold, spaced_words, stored, table
 
 HEAD_WORDS = 500_000
-#: Rounds of training and averaging, and the fewest steps of a task in one.
-ROUNDS, STEPS = 3, 100
+#: Short rounds of training, after which the tasks' weights are averaged, before the one over all windows. The steps of
+#: a task in a short round are the fewest of the last one too.
+SHORT_ROUNDS, STEPS = 2, 100
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 #: How the tokenizer of these ranks parts a text before it looks for subwords.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -77,11 +82,17 @@ class Subwords:
     def __init__(self, ranks: dict[bytes, int]):
         self.encoding = tiktoken.Encoding("subwords", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.end = len(ranks)
+        self.sizes = np.ones(self.end + 1, np.int64)  # bytes; one for the end
+        self.sizes[list(ranks.values())] = [len(piece) for piece in ranks]
 
     def of(self, text: str | None) -> np.ndarray:
         words = b"".join(b" " + word for word in spaced_words(text)).decode()
         return np.array([*self.encoding.encode_ordinary(words), self.end], np.int32)
 
+    def first_of_words(self, symbols: np.ndarray, words: list[bytes]) -> np.ndarray:
+        """Where the symbols of each of the words, the last of which is the end, begin in those of their text."""
+        return np.searchsorted(np.cumsum(self.sizes[symbols]), np.cumsum([0] + [len(w) + 1 for w in words[:-1]]), "right")
+
 
 def count_words(texts: DataFrame) -> DataFrame:
     """(word, n): the hash and count of each word of all texts."""
@@ -156,21 +167,28 @@ def _average(parts: pd.DataFrame) -> pd.DataFrame:
 
 
 def train(windows: DataFrame, tree: Tree, weights: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
-    """Weights after ROUNDS rounds in which each task trains on its windows and the results are
-    averaged by their numbers of windows."""
+    """Weights after rounds in which each task trains on its windows and the results are averaged by their numbers of
+    windows. Some short rounds bring the tasks onto one way; the last one passes over all windows."""
     names, shapes = list(weights), [w.shape for w in weights.values()]
     paths = windows.sparkSession.sparkContext.broadcast(tree)
-    for turn in range(ROUNDS):
+    for turn in range(SHORT_ROUNDS + 1):
         start = windows.sparkSession.sparkContext.broadcast(weights)
 
         def one(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            model, n = start.value, 0
-            for i, batch in enumerate(batches):
+            training, n = Training(start.value, paths.value, LEARNING_RATE / 2 ** turn), 0
+            first = np.empty((0, WINDOW + 1), np.int32)
+            for batch in batches:
                 symbols = _read(batch)
-                model = trained(model, paths.value, symbols, STEPS, LEARNING_RATE / 2 ** turn, i)
                 n += len(symbols)
+                first = np.concatenate((first, symbols[:STEPS * STEP_WINDOWS - len(first)]))
+                if turn == SHORT_ROUNDS:
+                    training.learn(symbols)
+                elif len(first) == STEPS * STEP_WINDOWS:
+                    break
+            while n and training.steps < STEPS:
+                training.learn(first)
             if n:
-                parts = np.array_split(np.concatenate([model[k].ravel() for k in names]), PARTS)
+                parts = np.array_split(np.concatenate([training.m[k].ravel() for k in names]), PARTS)
                 yield pd.DataFrame({"part": range(PARTS), "weights": [p.tobytes() for p in parts], "n": n})
 
         parts = windows.mapInPandas(one, "part int, weights binary, n long").groupBy("part").applyInPandas(
@@ -183,6 +201,11 @@ def train(windows: DataFrame, tree: Tree, weights: dict[str, np.ndarray]) -> dic
     return weights
 
 
+def mean_log(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Log10 of the means of probabilities that are given by their logarithms."""
+    return np.logaddexp2(a * np.log2(10), b * np.log2(10)) / np.log2(10) - np.log10(2)
+
+
 def _score(ranks, model):
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         vocabulary, subwords, m = Vocabulary(), Subwords(ranks.value), model.value
@@ -190,7 +213,8 @@ def _score(ranks, model):
         for batch in batches:
             for i in range(0, len(batch), 256):
                 rows = batch.iloc[i:i + 256]
-                texts = [vocabulary.of(_tokens(text)) for text in rows["text"]]
+                words = [_tokens(text) for text in rows["text"]]
+                texts, symbols = [vocabulary.of(w) for w in words], [subwords.of(text) for text in rows["text"]]
                 new, hashes = np.concatenate(texts), vocabulary.hash_array()
                 lengths = np.array([len(t) for t in texts])
                 owner = np.repeat(np.arange(len(texts)), lengths)
@@ -201,12 +225,16 @@ def _score(ranks, model):
                 counts = known[new]
                 logs = np.where(counts > 0, np.log10(counts + 0.5), 0)
                 rare = counts == 0
+                before = np.cumsum([0] + [len(s) for s in symbols[:-1]])
+                starts = np.concatenate([n + subwords.first_of_words(s, w) for n, s, w in zip(before, symbols, words)])
+                attention = np.add.reduceat(symbol_scores(m.weights, m.tree, symbols), starts)
+                parts = np.cumsum(np.bincount(owner[rare], minlength=len(texts)))[:-1]
                 yield pd.DataFrame({
                     "row": rows["row"].to_numpy(), "doc_id": rows["doc_id"].to_numpy(), "n_tokens": lengths,
                     "known": np.bincount(owner, counts > 0, len(texts)).astype(np.int64),
                     "logs": np.bincount(owner, logs, len(texts)),
-                    "score": text_scores(m.weights, m.tree, [subwords.of(text) for text in rows["text"]]),
-                    "rare": np.split(hashes[new][rare], np.cumsum(np.bincount(owner[rare], minlength=len(texts)))[:-1])})
+                    "score": np.bincount(owner, np.where(rare, 0, mean_log(attention, np.log10(counts + 0.5) - m.size)), len(texts)),
+                    "rare": np.split(hashes[new][rare], parts), "attention": np.split(attention[rare], parts)})
                 if vocabulary.full():
                     vocabulary.clear()
                     known = np.empty(0, np.int64)
@@ -217,7 +245,7 @@ def _score(ranks, model):
 def score_texts(docs: DataFrame, trains_on: str = "true", tokenizer_dir: str | None = None) -> DataFrame:
     """`doc_id`, `n_tokens`, `n_known` (tokens that the training texts have), `train_tokens`, `base_score`
     (log10 probability from smoothed word counts) and `score` (that from attention over all subwords of the
-    same words) for each row of `docs`.
+    same words and, for words that the training texts have, from both) for each row of `docs`.
 
     Learns from the rows that fulfil the SQL condition `trains_on`. Tokens are the words and one end, so a
     null or empty text has one. Repeated rows stay apart; other columns are ignored. Without training
@@ -247,16 +275,22 @@ def score_texts(docs: DataFrame, trains_on: str = "true", tokenizer_dir: str | N
 
     scored = stored(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInPandas(
         _score(ranks, spark.sparkContext.broadcast(model)),
-        "row long, doc_id long, n_tokens long, known long, logs double, score double, rare array<long>"), "scored")
-    rare = scored.select("row", F.explode("rare").alias("word")).groupBy("row", "word").agg(F.count("*").alias("times"))
+        "row long, doc_id long, n_tokens long, known long, logs double, score double, rare array<long>, attention array<double>"),
+                    "scored")
+    rare = scored.select("row", F.inline(F.arrays_zip(F.col("rare").alias("word"), "attention")))
     rare = rare.join(words.filter(~frequent).select("word", "n"), "word", "left")
-    rare = rare.groupBy("row").agg(F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("rare_known"),
-                                   F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare_logs"))
+    # The larger probability stays outside the logarithm, so the smaller one cannot become nothing.
+    a, b = F.col("attention"), F.log10(F.col("n") + 0.5) - float(model.size)
+    both = F.greatest(a, b) + F.log10((1 + F.pow(F.lit(10.0), -F.abs(a - b))) / 2)
+    rare = rare.groupBy("row").agg(F.count("n").alias("rare_known"),
+                                   F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare_logs"),
+                                   F.sum(F.coalesce(both, a - math.log10(2))).alias("rare_score"))
     logs = F.col("logs") + F.coalesce("rare_logs", F.lit(0.0))
-    return scored.drop("rare").join(rare, "row", "left").select(
+    return scored.drop("rare", "attention").join(rare, "row", "left").select(
         "doc_id", "n_tokens", (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(model.tokens).cast("long").alias("train_tokens"),
-        (logs - F.col("n_tokens") * float(model.size)).alias("base_score"), "score")
+        (logs - F.col("n_tokens") * float(model.size)).alias("base_score"),
+        (F.col("score") + F.coalesce("rare_score", F.lit(0.0))).alias("score"))
 
 
 def documents_language_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -291,6 +291,20 @@ def test_language_model_counts(spark, monkeypatch, head):
         assert r.base_score == pytest.approx(base) and r.score < 0
 
 
+def test_language_model_keeps_what_counts_know(spark, monkeypatch):
+    rng, scores = random.Random(7), []
+    # Made-up words, each of which is put together from many subwords.
+    words = ["".join(rng.choice("bcdfgxzq") for _ in range(12)) for _ in range(300)]
+    docs = spark.createDataFrame([(i, " ".join(rng.choices(words, k=40))) for i in range(60)], "doc_id long, text string")
+    for head in (0, 500_000):  # all words through the join, or none
+        monkeypatch.setattr(language_model, "HEAD_WORDS", head)
+        rows = sorted(language_model.score_texts(docs, "doc_id < 50").collect())
+        assert all(r.n_known < r.n_tokens or r.score > r.base_score - r.n_tokens * math.log10(2) - 1e-6 for r in rows)
+        assert all(-500 < r.score < 0 for r in rows)
+        scores.append([r.score for r in rows])
+    assert scores[0] == pytest.approx(scores[1], rel=0.02)
+
+
 def test_conversations_read_back(spark, monkeypatch):
     monkeypatch.setattr(conversations, "TREE_CONVERSATIONS", 4)
     # Made-up turns that imitate marks of the template.
