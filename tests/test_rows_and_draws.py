@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from churnlens.functions.columns import canonical_text, parse_charges
 from churnlens.operators import reports, resample
 from churnlens.operators.boosting import binned, boosted_margins
+from churnlens.plans import validation
 from churnlens.plans.reports import tenure_curve
 from churnlens.schema import CUSTOMER_COLUMNS
 from churnlens.sources.snapshots import read_customer_csv
@@ -60,3 +61,11 @@ def test_reports_read_only_the_columns_they_use(spark, small_dir):
     plan = tenure_curve(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "tenure" in plan and "Churn" in plan
     assert "MonthlyCharges" not in plan and "Contract" not in plan
+
+
+def test_sequential_bootstraps_dont_go_back_to_the_accounts(spark, small_dir):
+    rows = [(f"c{i}", i % 4, i % 3, int(i % 7 < i % 4)) for i in range(400)]
+    accounts = spark.createDataFrame(rows, "customerID string, segment int, risk_count int, label int")
+    for job in (validation.segment_auc_sequential, validation.top_group_sequential):
+        found = job(spark, small_dir, accounts, validation.GapSettings(given=1.2, log=False))
+        assert "customerID" not in found._jdf.queryExecution().analyzed().toString() and found.count() == 1
