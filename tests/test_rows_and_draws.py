@@ -4,12 +4,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from churnlens.functions.columns import canonical_text, parse_charges
-from churnlens.operators import reports, resample
+from churnlens.functions.columns import canonical_text, parse_charges, trimmed_text
+from churnlens.operators import discovery, reports, resample
 from churnlens.operators.boosting import binned, boosted_margins
-from churnlens.plans import validation
+from churnlens.plans import discovery as discovery_jobs, models, validation
 from churnlens.plans.reports import tenure_curve
-from churnlens.schema import CUSTOMER_COLUMNS
+from churnlens.schema import CUSTOMER_COLUMNS, SNAPSHOT_SCHEMA
+from churnlens.sources import snapshots
 from churnlens.sources.snapshots import read_customer_csv
 from churnlens.streaming.snapshots import row_hash
 
@@ -69,3 +70,21 @@ def test_sequential_bootstraps_dont_go_back_to_the_accounts(spark, small_dir):
     for job in (validation.segment_auc_sequential, validation.top_group_sequential):
         found = job(spark, small_dir, accounts, validation.GapSettings(given=1.2, log=False))
         assert "customerID" not in found._jdf.queryExecution().analyzed().toString() and found.count() == 1
+
+
+def test_code_that_cleans_a_row_can_be_compiled(spark, tmp_path):
+    path = str(tmp_path / "snapshots")
+    spark.createDataFrame([], SNAPSHOT_SCHEMA).write.parquet(path)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    cleaned = snapshots.normalize_values(snapshots.read_snapshots(session, path)).groupBy("customerID").agg(F.max(snapshots.newest_key()))
+    code = cleaned._jdf.queryExecution().debug().codegenToSeq()
+    # The JVM runs methods of more than 8,000 bytes without compiling them.
+    assert max(code.apply(i)._3().maxMethodCodeSize() for i in range(code.size())) <= 8000
+
+
+def test_text_that_is_not_spelled_right_is_cleaned(spark):
+    df = spark.createDataFrame([("Yes",), (" yes ",), ("\tNO internet service",), (None,), (" other text ",)], "v string")
+    domain = ["Yes", "No", "No internet service"]
+    assert [r[0] for r in df.select(canonical_text("v", domain)).collect()] == ["Yes", "Yes", "No", None, "other text"]
+    assert [r[0] for r in df.select(trimmed_text("v")).collect()] == ["Yes", "yes", "NO internet service", None, "other text"]
