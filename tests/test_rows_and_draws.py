@@ -88,3 +88,13 @@ def test_text_that_is_not_spelled_right_is_cleaned(spark):
     domain = ["Yes", "No", "No internet service"]
     assert [r[0] for r in df.select(canonical_text("v", domain)).collect()] == ["Yes", "Yes", "No", None, "other text"]
     assert [r[0] for r in df.select(trimmed_text("v")).collect()] == ["Yes", "yes", "NO internet service", None, "other text"]
+
+
+def test_blocks_of_replicates_run_in_several_tasks(spark):
+    cells = spark.createDataFrame([(0, float(x), None, None, 20.0 + 9 * x, 60.0) for x in range(4)],
+                                  "segment int, x0 double, x1 double, x2 double, pos double, neg double")
+    reps = spark.range(1, 61).select(F.lit(0).alias("segment"), F.col("id").cast("int").alias("rep"))
+    for draws in (discovery.attribute_bootstrap(cells, reps, n_trees=1), discovery.attribute_permutations(cells, reps, n_trees=1)):
+        rows = draws.withColumn("task", F.spark_partition_id()).collect()
+        assert sorted(r["rep"] for r in rows) == list(range(1, 61))
+        assert len({r["task"] for r in rows}) > 1
