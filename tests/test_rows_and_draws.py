@@ -98,3 +98,17 @@ def test_blocks_of_replicates_run_in_several_tasks(spark):
         rows = draws.withColumn("task", F.spark_partition_id()).collect()
         assert sorted(r["rep"] for r in rows) == list(range(1, 61))
         assert len({r["task"] for r in rows}) > 1
+
+
+def _exported_accounts(spark, path):
+    rows = [(f"c{i}", i, 20.0, "100", "Yes" if i % 2 else "No") for i in range(20)]
+    given = spark.createDataFrame(rows, "customerID string, tenure int, MonthlyCharges double, TotalCharges string, Churn string")
+    given.selectExpr("*", "date'2025-01-31' AS as_of", "timestamp'2025-02-02 00:00:00' AS loaded_at").write.parquet(
+        f"{path}/account_snapshots.parquet")
+    return str(path)
+
+
+def test_training_accounts_have_only_the_named_columns(spark, tmp_path):
+    columns = ["customerID", "tenure", "label"]
+    accounts = discovery_jobs.training_accounts(spark, _exported_accounts(spark, tmp_path), columns)
+    assert accounts.columns == columns and accounts.count() == 14
