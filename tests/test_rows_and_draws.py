@@ -112,3 +112,9 @@ def test_training_accounts_have_only_the_named_columns(spark, tmp_path):
     columns = ["customerID", "tenure", "label"]
     accounts = discovery_jobs.training_accounts(spark, _exported_accounts(spark, tmp_path), columns)
     assert accounts.columns == columns and accounts.count() == 14
+
+
+def test_scaled_numbers_need_no_other_columns(spark, tmp_path):
+    scaled = models.standardize_numerics(spark, _exported_accounts(spark, tmp_path))
+    assert scaled.count() == 20
+    assert set(spark.read.parquet(*scaled.inputFiles()).columns) == {"customerID", "tenure", "MonthlyCharges", "TotalCharges", "label"}
