@@ -8,6 +8,7 @@ from churnlens.functions.columns import canonical_text, parse_charges, trimmed_t
 from churnlens.operators import discovery, reports, resample
 from churnlens.operators.boosting import binned, boosted_margins
 from churnlens.plans import discovery as discovery_jobs, models, validation
+from churnlens.plans.accounts import stored_columns
 from churnlens.plans.reports import tenure_curve
 from churnlens.schema import CUSTOMER_COLUMNS, SNAPSHOT_SCHEMA
 from churnlens.sources import snapshots
@@ -118,3 +119,12 @@ def test_scaled_numbers_need_no_other_columns(spark, tmp_path):
     scaled = models.standardize_numerics(spark, _exported_accounts(spark, tmp_path))
     assert scaled.count() == 20
     assert set(spark.read.parquet(*scaled.inputFiles()).columns) == {"customerID", "tenure", "MonthlyCharges", "TotalCharges", "label"}
+
+
+def test_all_columns_decide_between_rows_with_equal_dates(spark, tmp_path):
+    rows = [("a", "Male", 5), ("a", "Female", 9)]
+    spark.createDataFrame(rows, "customerID string, gender string, tenure int").selectExpr(
+        "*", "date'2025-01-31' AS as_of", "timestamp'2025-02-02 00:00:00' AS loaded_at").write.parquet(
+        str(tmp_path / "account_snapshots.parquet"))
+    accounts = stored_columns(spark, str(tmp_path), ["customerID", "tenure"])
+    assert [tuple(r) for r in accounts.collect()] == [("a", 5)]
