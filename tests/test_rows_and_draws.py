@@ -128,3 +128,15 @@ def test_all_columns_decide_between_rows_with_equal_dates(spark, tmp_path):
         str(tmp_path / "account_snapshots.parquet"))
     accounts = stored_columns(spark, str(tmp_path), ["customerID", "tenure"])
     assert [tuple(r) for r in accounts.collect()] == [("a", 5)]
+
+
+def test_tasks_that_read_exports_get_small_splits(spark, tmp_path):
+    spark.createDataFrame([], SNAPSHOT_SCHEMA).write.parquet(str(tmp_path / "exports"))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for given, expected in (("128m", str(16 << 20)), ("134217728b", str(16 << 20)), ("1m", "1m"), ("4096", "4096")):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", given)
+            snapshots.read_snapshots(spark, str(tmp_path / "exports"))
+            assert spark.conf.get("spark.sql.files.maxPartitionBytes") == expected
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
