@@ -138,6 +138,12 @@ def test_only_the_last_load_of_a_month_counts(spark):
     assert sorted(map(tuple, got)) == [("a", 6), ("a", 7), ("a", 8), ("b", 9)]
 
 
+def test_last_loads_are_found_with_one_shuffle(spark):
+    rows = latest_loads(spark.createDataFrame([account("a", 5, 1, 0)], SNAPSHOT_SCHEMA))
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.count("WindowGroupLimit") == 2
+
+
 def test_monthly_quality_by_pairs(spark):
     rng = np.random.default_rng(3)
     rows = [(dt.date(2026, 1 + i % 3, 1), float(rng.integers(0, 9)) / 8, rng.choice(["Yes", "No", "?"]).item()) for i in range(200)]
